@@ -151,7 +151,7 @@ def merge_fact(fact: DataFrame, staged: DataFrame, ctx: RunContext, hash_only: b
     first = t.join(s.select("order_item_id", "_sig", "_r1", "_s"), ["order_item_id", "_sig", "_r1"], "full_outer")
     t_left = first.where(F.col("_s").isNull()).select("order_item_id", "sales_key")
     s_left = first.where(F.col("_t").isNull()).select("order_item_id", "_sig", "_r1") \
-                  .join(s, ["order_item_id", "_sig", "_r1"]).drop("_s", "_r1")
+                  .join(s, ["order_item_id", "_sig", "_r1"]).drop("_r1")
     t_left = t_left.withColumn("_r2", F.row_number().over(Window.partitionBy("order_item_id").orderBy("sales_key")))
     s_left = s_left.withColumn("_r2", F.row_number().over(
         Window.partitionBy("order_item_id").orderBy("_sig", *[F.col(c).asc_nulls_first() for c in payload])))

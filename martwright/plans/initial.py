@@ -129,11 +129,21 @@ def initial_load(spark: SparkSession, folder: str, ctx: RunContext = INITIAL_LOA
 
 # ---- reuse of a completed load -------------------------------------------------------
 
+def code_fingerprint() -> str:
+    """Digest of this library's source, so a build made by other code is never reused."""
+    import pathlib
+    root = pathlib.Path(__file__).resolve().parents[1]
+    digest = hashlib.sha256()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:16]
+
+
 def source_signature(spark: SparkSession, folder: str, names, ctx: RunContext, label: str) -> str:
-    """Identity of a load's inputs: file sizes and modification times, plus the run context."""
+    """Identity of a load's inputs: file sizes and modification times, the run context and code."""
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
-    parts = [label, folder.rstrip("/"), ctx.run_id, ctx.now.isoformat(), ctx.batch]
+    parts = [label, folder.rstrip("/"), ctx.run_id, ctx.now.isoformat(), ctx.batch, code_fingerprint()]
     for name in names:
         p = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
         fs = p.getFileSystem(conf)
