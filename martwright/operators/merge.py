@@ -97,7 +97,7 @@ def replace_by_key(target: DataFrame, rows: DataFrame, keys) -> DataFrame:
     """
     ks = _keys(keys)
     fresh = rows.select(*target.columns).distinct()
-    kept = target.join(fresh.select(*ks).distinct(), ks, "left_anti")
+    kept = target.join(fresh.select(*ks).distinct(), ks, "left_anti").select(*target.columns)
     return kept.unionByName(fresh)
 
 

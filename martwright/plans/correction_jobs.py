@@ -93,3 +93,52 @@ def append_conformed(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "conformed")
     lines = read_table(spark, folder, "order_items")
     return conform_and_append(lines, wh.path("conformed", "order_lines"), ORDER_LINE_TARGET)
+
+
+# DuckDB statements of what the correction jobs return, over the source tables as views.
+DELETE_EXPIRED_PROMOTIONS_SQL = """
+SELECT promotion_id, product_id, start_date, end_date, discount_pct, channel
+FROM promotions
+WHERE NOT coalesce(end_date < DATE '2024-01-01', false)
+"""
+
+REPLACE_ORDER_LINES_SQL = """
+SELECT order_item_id, order_id, product_id, quantity, unit_price, line_amount
+FROM order_items
+WHERE order_id NOT IN (SELECT DISTINCT order_id FROM order_item_batch WHERE order_id IS NOT NULL)
+UNION ALL
+SELECT DISTINCT order_item_id, order_id, product_id, quantity, unit_price, line_amount
+FROM order_item_batch
+"""
+
+PRICE_NEW_LINES_SQL = """
+WITH b AS (SELECT DISTINCT * FROM order_item_batch),
+     p AS (SELECT product_id, any_value(price) AS price FROM products GROUP BY product_id)
+SELECT b.order_item_id, b.order_id, b.product_id, b.quantity,
+       CAST(p.price AS DECIMAL(12,2)) AS unit_price, CAST(0 AS DECIMAL(12,2)) AS discount,
+       CAST(b.quantity * p.price AS DECIMAL(14,2)) AS line_amount
+FROM b LEFT JOIN p ON b.product_id = p.product_id
+"""
+
+RECOMPUTE_ORDER_TOTALS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM order_batch),
+     s AS (SELECT order_id, sum(line_amount) AS total FROM (SELECT DISTINCT * FROM order_item_batch) GROUP BY order_id)
+SELECT o.order_id, o.order_date,
+       CASE WHEN o.order_date >= TIMESTAMPTZ '2026-01-01 00:00:00+00' THEN CAST(s.total AS DECIMAL(14,2))
+            ELSE o.total_amount END AS total_amount,
+       o.order_status
+FROM o LEFT JOIN s ON o.order_id = s.order_id
+"""
+
+BACKFILL_UPDATE_STAMP_SQL = """
+SELECT order_id, order_date, coalesce(source_updated_at, TIMESTAMPTZ '2026-01-01 00:00:00+00') AS source_updated_at
+FROM shop_orders
+"""
+
+INSERT_NEW_CUSTOMERS_SQL = """
+SELECT customer_id, customer_code, customer_name, country, source_updated_at FROM customers
+UNION ALL
+SELECT customer_id, customer_code, customer_name, country, source_updated_at
+FROM (SELECT DISTINCT * FROM customer_batch) b
+WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = b.customer_id)
+"""

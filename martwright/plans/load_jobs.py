@@ -200,3 +200,99 @@ def unknown_member_counts(spark: SparkSession, folder: str) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+
+# DuckDB statements of what the load jobs return, over the source tables as views.
+SOURCE_CHECK_SQL = """
+SELECT 'customers' AS table_name, count(*) AS row_count FROM customers
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'stores', count(*) FROM stores
+UNION ALL SELECT 'promotions', count(*) FROM promotions
+UNION ALL SELECT 'shop_orders', count(*) FROM shop_orders
+UNION ALL SELECT 'order_items', count(*) FROM order_items
+"""
+
+PROMOTION_CANDIDATES_SQL = """
+WITH o AS (SELECT order_id, lower(trim(channel)) AS order_channel,
+                  CAST(timezone('UTC', order_date) AS DATE) AS order_date_only FROM shop_orders),
+     p AS (SELECT promotion_id, product_id, start_date, end_date, discount_pct,
+                  lower(trim(channel)) AS promotion_channel FROM promotions)
+SELECT li.order_item_id, li.order_id, li.product_id, o.order_channel, o.order_date_only,
+       p.promotion_id, p.discount_pct, p.start_date, p.end_date, p.promotion_channel
+FROM order_items li
+JOIN o ON li.order_id = o.order_id
+JOIN p ON li.product_id = p.product_id
+      AND o.order_date_only BETWEEN p.start_date AND p.end_date
+      AND (p.promotion_channel = o.order_channel OR p.promotion_channel = 'all')
+"""
+
+PROMOTION_RESOLUTION_SQL = """
+WITH o AS (SELECT order_id, lower(trim(channel)) AS order_channel,
+                  CAST(timezone('UTC', order_date) AS DATE) AS order_date_only FROM shop_orders),
+     p AS (SELECT promotion_id, trim(promotion_code) AS promotion_code, product_id, start_date, end_date,
+                  discount_pct, lower(trim(channel)) AS promotion_channel FROM promotions),
+     c AS (SELECT li.order_item_id, li.order_id, li.product_id, o.order_channel, o.order_date_only,
+                  p.promotion_id, p.promotion_code, p.discount_pct, p.start_date, p.end_date, p.promotion_channel,
+                  row_number() OVER (PARTITION BY li.order_item_id
+                                     ORDER BY p.discount_pct DESC NULLS LAST, p.start_date DESC,
+                                              p.promotion_id DESC NULLS LAST) AS rn
+           FROM order_items li
+           JOIN o ON li.order_id = o.order_id
+           JOIN p ON li.product_id = p.product_id
+                 AND o.order_date_only BETWEEN p.start_date AND p.end_date
+                 AND (p.promotion_channel = o.order_channel OR p.promotion_channel = 'all'))
+SELECT order_item_id, order_id, product_id, order_channel, order_date_only, promotion_id, promotion_code,
+       discount_pct, start_date, end_date, promotion_channel
+FROM c WHERE rn = 1
+"""
+
+DIM_CHANNEL_SQL = """
+SELECT row_number() OVER (ORDER BY channel_name) AS channel_key, channel_name
+FROM (SELECT DISTINCT lower(trim(channel)) AS channel_name FROM shop_orders
+      WHERE channel IS NOT NULL AND lower(trim(channel)) <> 'unknown')
+UNION ALL SELECT -1, 'unknown'
+"""
+
+DIM_PAYMENT_METHOD_SQL = """
+SELECT row_number() OVER (ORDER BY payment_method_name) AS payment_method_key, payment_method_name
+FROM (SELECT DISTINCT lower(trim(payment_method)) AS payment_method_name FROM shop_orders
+      WHERE payment_method IS NOT NULL AND lower(trim(payment_method)) <> 'unknown')
+UNION ALL SELECT -1, 'unknown'
+"""
+
+DIM_ORDER_STATUS_SQL = """
+SELECT row_number() OVER (ORDER BY order_status_name) AS order_status_key, order_status_name,
+       order_status_name = 'cancelled' AS is_cancelled, order_status_name = 'returned' AS is_returned
+FROM (SELECT DISTINCT lower(trim(order_status)) AS order_status_name FROM shop_orders
+      WHERE order_status IS NOT NULL AND lower(trim(order_status)) <> 'unknown')
+UNION ALL SELECT -1, 'unknown', false, false
+"""
+
+DIM_DATE_SQL = """
+WITH b AS (SELECT min(CAST(timezone('UTC', order_date) AS DATE)) AS lo,
+                  max(CAST(timezone('UTC', order_date) AS DATE)) AS hi FROM shop_orders),
+     d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS full_date FROM b
+           WHERE lo IS NOT NULL)
+SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key, full_date,
+       CAST(day(full_date) AS INTEGER) AS day_number, dayname(full_date) AS day_name,
+       CAST(weekofyear(full_date) AS INTEGER) AS week_number, CAST(month(full_date) AS INTEGER) AS month_number,
+       monthname(full_date) AS month_name, CAST(quarter(full_date) AS INTEGER) AS quarter_number,
+       CAST(year(full_date) AS INTEGER) AS year_number, dayofweek(full_date) IN (0, 6) AS is_weekend
+FROM d
+"""
+
+SURROGATE_KEYS_SQL = """
+SELECT order_item_id, order_id, product_id, quantity, unit_price,
+       row_number() OVER (ORDER BY order_item_id NULLS FIRST, order_id NULLS FIRST, product_id NULLS FIRST,
+                                   quantity NULLS FIRST, unit_price NULLS FIRST, discount NULLS FIRST,
+                                   line_amount NULLS FIRST, source_updated_at NULLS FIRST) AS row_key
+FROM order_items
+"""
+
+CLEAN_ORDER_ITEMS_SQL = """
+SELECT order_item_id, order_id, product_id, quantity, unit_price, discount AS source_discount_amount,
+       line_amount AS source_line_amount, CAST(quantity * unit_price AS DECIMAL(18,2)) AS gross_amount,
+       sha256(concat_ws('||', order_item_id, order_id, product_id, quantity, unit_price, discount,
+                        line_amount)) AS record_hash
+FROM order_items
+"""

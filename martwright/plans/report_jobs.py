@@ -142,3 +142,49 @@ def approx_line_amount_quantiles(spark: SparkSession, folder: str, accuracy: int
             .select("category", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75", "p99"])]))
 
 
+
+
+# DuckDB statement of the flagship report over the source tables as views. It restates the
+# whole initial load for the columns the report needs: cleaned orders and lines, the
+# winning promotion, separately rounded discount and net, and the row multiplication that
+# repeated customer, product and promotion ids cause in the enriched table and the fact.
+MONTHLY_CHANNEL_KPIS_SQL = """
+WITH o AS (SELECT order_id, customer_id, store_id, lower(trim(channel)) AS channel,
+                  lower(trim(order_status)) AS status,
+                  CAST(timezone('UTC', order_date) AS DATE) AS d FROM shop_orders),
+     li AS (SELECT order_item_id, order_id, product_id,
+                   CAST(quantity * unit_price AS DECIMAL(18,2)) AS gross FROM order_items),
+     p AS (SELECT promotion_id, product_id, start_date, end_date, discount_pct,
+                  lower(trim(channel)) AS ch FROM promotions),
+     cand AS (SELECT li.order_item_id, p.promotion_id, p.discount_pct,
+                     row_number() OVER (PARTITION BY li.order_item_id
+                                        ORDER BY p.discount_pct DESC NULLS LAST, p.start_date DESC,
+                                                 p.promotion_id DESC NULLS LAST) AS rn
+              FROM li JOIN o ON li.order_id = o.order_id
+              JOIN p ON li.product_id = p.product_id AND o.d BETWEEN p.start_date AND p.end_date
+                    AND (p.ch = o.channel OR p.ch = 'all')),
+     win AS (SELECT order_item_id, promotion_id, discount_pct FROM cand WHERE rn = 1),
+     enr AS (SELECT o.order_id, o.customer_id, o.channel, o.status, o.d, li.product_id, li.gross,
+                    CASE WHEN w.order_item_id IS NULL THEN -1 ELSE w.promotion_id END AS pid,
+                    CASE WHEN w.order_item_id IS NULL THEN 0 ELSE w.discount_pct END AS pct
+             FROM o JOIN li ON o.order_id = li.order_id
+             LEFT JOIN win w ON li.order_item_id = w.order_item_id
+             LEFT JOIN customers c ON o.customer_id = c.customer_id
+             LEFT JOIN products pr ON li.product_id = pr.product_id),
+     fact AS (SELECT enr.*, ROUND(gross * pct * 0.01, 2) AS discount, ROUND(gross - gross * pct * 0.01, 2) AS net
+              FROM enr
+              LEFT JOIN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL) dc
+                     ON enr.customer_id = dc.customer_id
+              LEFT JOIN (SELECT product_id FROM products WHERE product_id IS NOT NULL) dp
+                     ON enr.product_id = dp.product_id
+              LEFT JOIN (SELECT promotion_id FROM promotions WHERE promotion_id IS NOT NULL) dpr
+                     ON enr.pid = dpr.promotion_id)
+SELECT CAST(year(d) AS INTEGER) AS year_number, CAST(month(d) AS INTEGER) AS month_number,
+       coalesce(channel, 'unknown') AS channel_name, count(DISTINCT order_id) AS orders,
+       count(*) AS order_lines, CAST(sum(gross) AS DECIMAL(24,2)) AS gross_sales,
+       CAST(sum(discount) AS DECIMAL(24,2)) AS discount_amount, CAST(sum(net) AS DECIMAL(24,2)) AS net_sales,
+       count(*) FILTER (WHERE status = 'cancelled') AS cancelled_lines,
+       count(*) FILTER (WHERE status = 'returned') AS returned_lines
+FROM fact
+GROUP BY ALL
+"""
