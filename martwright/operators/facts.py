@@ -10,6 +10,7 @@ from martwright.functions.money import STORED_AMOUNT
 from martwright.functions.text import lower_trim
 from martwright.operators.dimensions import LOOKUPS, UNKNOWN_KEY, UNKNOWN_NAME
 from martwright.operators.keys import dense_keys, next_key
+from martwright.session import shared_dir
 
 FACT_KEYS = ["order_date_key", "customer_key", "product_key", "store_key", "promotion_key", "channel_key",
              "payment_method_key", "order_status_key"]
@@ -139,25 +140,33 @@ def merge_fact(fact: DataFrame, staged: DataFrame, ctx: RunContext, hash_only: b
     side, so a second run with the same input changes nothing.
     """
     now = ctx.now_lit()
+    spark = fact.sparkSession
+    shared_dir(spark)
     compare = ["source_record_hash"] if hash_only else ["source_record_hash", *FACT_MEASURES]
     payload = ["order_id", *FACT_KEYS, *FACT_MEASURES, "source_record_hash"]
-    t = incremental_defaults(fact).select(
-        "order_item_id", "sales_key", _signature(compare).alias("_sig")).withColumn("_t", F.lit(True))
-    s = staged.select("order_item_id", *payload).withColumn("_sig", _signature(compare)) \
-              .withColumn("_s", F.lit(True))
-    t = t.withColumn("_r1", F.row_number().over(Window.partitionBy("order_item_id", "_sig").orderBy("sales_key")))
-    s = s.withColumn("_r1", F.row_number().over(
-        Window.partitionBy("order_item_id", "_sig").orderBy(*[F.col(c).asc_nulls_first() for c in payload])))
-    first = t.join(s.select("order_item_id", "_sig", "_r1", "_s"), ["order_item_id", "_sig", "_r1"], "full_outer")
-    t_left = first.where(F.col("_s").isNull()).select("order_item_id", "sales_key")
-    s_left = first.where(F.col("_t").isNull()).select("order_item_id", "_sig", "_r1") \
-                  .join(s, ["order_item_id", "_sig", "_r1"]).drop("_r1")
-    t_left = t_left.withColumn("_r2", F.row_number().over(Window.partitionBy("order_item_id").orderBy("sales_key")))
-    s_left = s_left.withColumn("_r2", F.row_number().over(
-        Window.partitionBy("order_item_id").orderBy("_sig", *[F.col(c).asc_nulls_first() for c in payload])))
-    pairs = t_left.withColumn("_t", F.lit(True)).join(s_left, ["order_item_id", "_r2"], "full_outer")
-    rewrites = pairs.where(F.col("_t") & F.col("_s")).select("order_item_id", "sales_key", *payload)
-    inserts = pairs.where(F.col("_t").isNull()).select("order_item_id", *payload)
+    # Staged rows get a stable row id: checkpointing fixes their partitions and order.
+    s = staged.select("order_item_id", *payload).withColumn("_sig", _signature(compare)).checkpoint(eager=True) \
+              .withColumn("_sid", F.monotonically_increasing_id())
+    t = incremental_defaults(fact).select("order_item_id", "sales_key", _signature(compare).alias("_sig"))
+
+    # Round 1: pair rows of equal content; round 2: pair the rest by position within the id.
+    # Both rounds work on narrow (id, signature, row reference) rows.
+    t1 = t.withColumn("_r1", F.row_number().over(Window.partitionBy("order_item_id", "_sig").orderBy("sales_key")))
+    s1 = s.select("order_item_id", "_sig", "_sid").withColumn(
+        "_r1", F.row_number().over(Window.partitionBy("order_item_id", "_sig").orderBy("_sid")))
+    first = t1.join(s1, ["order_item_id", "_sig", "_r1"], "full_outer")
+    t_left = first.where(F.col("_sid").isNull()).select("order_item_id", "sales_key")
+    s_left = first.where(F.col("sales_key").isNull()).select("order_item_id", "_sig", "_sid")
+    t2 = t_left.withColumn("_r2", F.row_number().over(Window.partitionBy("order_item_id").orderBy("sales_key")))
+    s2 = s_left.withColumn("_r2", F.row_number().over(Window.partitionBy("order_item_id").orderBy("_sig", "_sid")))
+    pairs = t2.join(s2.drop("_sig"), ["order_item_id", "_r2"], "full_outer").select("sales_key", "_sid") \
+              .where(F.col("_sid").isNotNull())
+    # Only unmatched rows remain here; they are read twice (new-key numbering and the
+    # final union), so they are checkpointed once.
+    pairs = pairs.checkpoint(eager=True)
+    staged_rows = s.select("_sid", "order_item_id", *payload)
+    rewrites = pairs.where(F.col("sales_key").isNotNull()).join(staged_rows, "_sid").drop("_sid", "order_item_id")
+    inserts = pairs.where(F.col("sales_key").isNull()).join(staged_rows, "_sid").select("order_item_id", *payload)
 
     base = fact.join(rewrites.select("sales_key", *[F.col(c).alias(f"_new_{c}") for c in payload],
                                      F.lit(True).alias("_hit")), "sales_key", "left")

@@ -23,7 +23,7 @@ from martwright.operators.promotions import order_lines, promotion_candidates, r
 from martwright.operators.sales import sales_enriched
 from martwright.session import shared_dir, use_utc
 from martwright.sources.bronze import with_lineage
-from martwright.sources.tables import SOURCES, read_sources, table_path
+from martwright.sources.tables import SOURCE_KEYS, SOURCES, read_sources, table_path
 from martwright.sources.warehouse import Warehouse
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -66,9 +66,23 @@ class Mart:
         return out
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a source by its key when it arrives in fewer splits than the cluster has cores.
+
+    Large extracts arrive as many files and are written as read; a source delivered as one
+    big file would otherwise keep every later stage in a single task.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def ingest_bronze(wh: Warehouse, sources: dict[str, DataFrame], ctx: RunContext) -> dict:
     """Copy every source in full with lineage columns; a failed copy is logged, then raised."""
-    return {(BRONZE, name): wh.write(with_lineage(df, ctx), BRONZE, name, ctx, "bronze_ingest")
+    return {(BRONZE, name): wh.write(spread(with_lineage(df, ctx), SOURCE_KEYS[name]), BRONZE, name, ctx,
+                                     "bronze_ingest")
             for name, df in sources.items()}
 
 
