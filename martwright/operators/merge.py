@@ -34,39 +34,60 @@ def reject_duplicate_keys(rows: DataFrame, keys) -> None:
 
 
 def upsert(target: DataFrame, source: DataFrame, keys, stamps: dict[str, Column] | None = None,
-           marker: str | None = None) -> DataFrame:
+           marker: str | None = None, conflicts: str = "fail") -> DataFrame:
     """Merge a change batch into a table by key.
 
     Over the columns both sides share: every target row whose key is in the batch takes the
     batch row (several target rows of one key are each replaced), batch rows with new keys
     are inserted, and target rows with keys absent from the batch stay unchanged, so
-    deletions do not propagate. Exact repeated batch rows count once; two different batch
-    rows for one key raise. ``stamps`` are set on updated and inserted rows. ``marker`` names
-    an optional column holding 'kept', 'updated' or 'inserted'.
+    deletions do not propagate. Exact repeated batch rows count once. ``stamps`` are set on
+    updated and inserted rows. ``marker`` names an optional column holding 'kept',
+    'updated' or 'inserted'.
+
+    Two different batch rows for one key raise with ``conflicts='fail'``. With
+    ``conflicts='replace'`` (for sources whose keys are not promised unique) the target
+    rows of such a key are dropped and every distinct batch row of the key is inserted.
     """
     ks = _keys(keys)
     shared = [c for c in target.columns if c in source.columns]
     src = source.select(*shared).distinct()
-    reject_duplicate_keys(src, ks)
-    stamps = stamps or {}
+    stamps = {c: v for c, v in (stamps or {}).items() if c in target.columns}
+    if conflicts == "fail":
+        reject_duplicate_keys(src, ks)
+        return _merge_unique(target, src, ks, shared, stamps, marker)
+    clashing = (src.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in ks]))
+                .groupBy(*ks).count().where(F.col("count") > 1).select(*ks))
+    unique_src = src.join(clashing, ks, "left_anti")
+    merged = _merge_unique(target.join(clashing, ks, "left_anti").select(*target.columns), unique_src, ks, shared,
+                           stamps, marker)
+    replaced = _as_target_rows(src.join(clashing, ks, "left_semi"), target, shared, stamps, marker, "updated")
+    return merged.unionByName(replaced)
+
+
+def _as_target_rows(rows: DataFrame, target: DataFrame, shared: list[str], stamps: dict, marker: str | None,
+                    label: str) -> DataFrame:
+    extra = dict(stamps)
+    for c in target.columns:
+        if c not in shared and c not in extra:
+            extra[c] = F.lit(None).cast(target.schema[c].dataType)
+    if marker:
+        extra[marker] = F.lit(label)
+    return rows.withColumns(extra).select(*target.columns, *([marker] if marker else []))
+
+
+def _merge_unique(target: DataFrame, src: DataFrame, ks: list[str], shared: list[str], stamps: dict,
+                  marker: str | None) -> DataFrame:
     payload = [c for c in shared if c not in ks]
     renamed = src.select(*ks, *[F.col(c).alias(f"_new_{c}") for c in payload], F.lit(True).alias("_hit"))
     joined = target.join(renamed, ks, "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     cols = {c: F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in payload}
-    cols.update({c: F.when(hit, v).otherwise(F.col(c)) for c, v in stamps.items() if c in target.columns})
+    cols.update({c: F.when(hit, v).otherwise(F.col(c)) for c, v in stamps.items()})
     if marker:
         cols[marker] = F.when(hit, F.lit("updated")).otherwise(F.lit("kept"))
     matched = joined.withColumns(cols).select(*target.columns, *([marker] if marker else []))
     inserted = src.join(target.select(*ks).distinct(), ks, "left_anti")
-    extra = {c: v for c, v in stamps.items() if c in target.columns}
-    for c in target.columns:
-        if c not in shared and c not in extra:
-            extra[c] = F.lit(None).cast(target.schema[c].dataType)
-    if marker:
-        extra[marker] = F.lit("inserted")
-    inserted = inserted.withColumns(extra).select(*target.columns, *([marker] if marker else []))
-    return matched.unionByName(inserted)
+    return matched.unionByName(_as_target_rows(inserted, target, shared, stamps, marker, "inserted"))
 
 
 def insert_if_absent(target: DataFrame, rows: DataFrame, keys) -> DataFrame:

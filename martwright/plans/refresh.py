@@ -25,7 +25,7 @@ from martwright.operators.sales import sales_enriched
 from martwright.plans.initial import (BRONZE, GOLD, SILVER, Mart, code_fingerprint, initial_mart,
                                       reusable, source_signature)
 from martwright.session import use_utc
-from martwright.sources.tables import BATCH_OF, SOURCE_KEYS, SOURCES, read_batches
+from martwright.sources.tables import BATCH_OF, KEY_CONFLICTS, SOURCE_KEYS, SOURCES, read_batches
 from martwright.sources.warehouse import Warehouse
 
 STEPS = ("bronze", "silver", "dimensions", "fact")
@@ -72,7 +72,7 @@ def refresh(spark: SparkSession, initial: Mart, batches: dict[str, DataFrame],
         tables[(BRONZE, name)] = run.table(
             BRONZE, name, "bronze_upsert",
             lambda n=name: upsert(initial.get(BRONZE, n), batches[n], SOURCE_KEYS[n], bronze_stamps(ctx),
-                                  marker="_change"),
+                                  marker="_change", conflicts=KEY_CONFLICTS[n]),
             marker="_change")
     _checkpoint(stop_after, "bronze")
 

@@ -16,6 +16,11 @@ SOURCE_KEYS = {
 }
 SOURCES = tuple(SOURCE_KEYS)
 
+# What an upsert does with two different batch rows for one key: sources whose keys are
+# promised unique reject such a batch; promotion ids are not, so their rows replace the key.
+KEY_CONFLICTS = {name: "fail" for name in SOURCE_KEYS}
+KEY_CONFLICTS["promotions"] = "replace"
+
 # Change batch delivered for each source; same columns as the source.
 BATCH_OF = {
     "customers": "customer_batch",

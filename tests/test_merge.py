@@ -100,3 +100,10 @@ def test_scd1_stand_ins_and_channel_case(spark):
     assert out[1].updated_at == out[1].created_at  # only stand-in and case differences
     assert out[2].discount_pct == D("20.00") and out[2].promotion_key == 2 and out[2].updated_at > out[2].created_at
     assert out[7].promotion_key == 3 and out[-1].promotion_key == -1
+
+
+def test_upsert_replace_policy_for_keys_without_uniqueness(spark):
+    target = spark.createDataFrame([(1, "a", "t"), (2, "b", "t")], T)
+    batch = spark.createDataFrame([(1, "x", "s"), (1, "y", "s"), (2, "z", "s")], T)
+    out = upsert(target, batch, "id", marker="chg", conflicts="replace").collect()
+    assert sorted((r.id, r.v, r.chg) for r in out) == [(1, "x", "updated"), (1, "y", "updated"), (2, "z", "updated")]
