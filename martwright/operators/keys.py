@@ -27,13 +27,17 @@ SINGLE_TASK_ROWS = 200_000
 
 
 def dense_keys(df: DataFrame, order_by, name: str, start: int = 1,
-               single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+               single_task_rows: int = SINGLE_TASK_ROWS, materialize: bool = False) -> DataFrame:
     """Add ``name`` = start, start+1, ... with no gaps, following ``order_by`` ascending.
 
     NULLs sort first. Rows equal in ``order_by`` are ordered by their remaining columns,
     so equal rows get consecutive keys and the result does not depend on how the input
-    is split or ordered.
+    is split or ordered. The input is read up to three times (count, range sampling,
+    sort); ``materialize`` checkpoints an expensive input first so it is computed once.
     """
+    if materialize:
+        shared_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
     named = [c for c in order_by if isinstance(c, str)]
     rest = [c for c in df.columns if c not in named]
     sort_cols = [c.asc_nulls_first() for c in _cols(order_by)] + \

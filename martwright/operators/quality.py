@@ -124,8 +124,51 @@ RULE_TABLES = {
 }
 
 
-def quality_suite(star: dict[str, DataFrame], tolerance: float = 0.01) -> DataFrame:
-    """The twelve rules: rule_name, check_status, failed_records."""
+# The rule registry: id, name, layer, checked table, description, severity, active flag.
+RULES = [
+    ("DQ001", "fact_sales_not_empty", "gold", "fact_sales", "The sales fact must not be empty", "CRITICAL"),
+    ("DQ002", "fact_sales_no_null_keys", "gold", "fact_sales", "No fact row may have a NULL dimension key",
+     "CRITICAL"),
+    ("DQ003", "net_amount_calculation", "gold", "fact_sales", "Net amount equals gross minus discount", "HIGH"),
+    ("DQ004", "referential_integrity_gold_model", "gold", "fact_sales", "Every fact key exists in its dimension",
+     "CRITICAL"),
+    ("DQ005", "fact_duplicated_order_item", "gold", "fact_sales", "Each order line appears once in the fact",
+     "HIGH"),
+    ("DQ006", "fact_unknown_customer", "gold", "fact_sales", "Fact customers resolve to a known member", "MEDIUM"),
+    ("DQ007", "fact_unknown_product", "gold", "fact_sales", "Fact products resolve to a known member", "MEDIUM"),
+    ("DQ008", "negative_quantity", "gold", "fact_sales", "Quantities are positive", "HIGH"),
+    ("DQ009", "negative_net_amount", "gold", "fact_sales", "Net amounts are not negative", "HIGH"),
+    ("DQ010", "discount_greater_than_gross", "gold", "fact_sales", "Discount does not exceed gross", "HIGH"),
+    ("DQ011", "current_customer_duplicates", "gold", "dim_customer", "One current version per customer", "HIGH"),
+    ("DQ012", "current_product_duplicates", "gold", "dim_product", "One current version per product", "HIGH"),
+]
+
+
+def rule_registry(spark, ctx: RunContext, existing: DataFrame | None = None) -> DataFrame:
+    """The rule table: rules are inserted by rule_id only when absent, so edits to severity or
+    the active flag made in an existing registry are kept."""
+    from martwright.operators.merge import insert_if_absent
+    fresh = spark.createDataFrame(
+        [(i, n, layer, t, d, sev, True) for i, n, layer, t, d, sev in RULES],
+        "rule_id string, rule_name string, layer_name string, target_table string, rule_description string, "
+        "severity string, is_active boolean").withColumn("created_at", ctx.now_lit())
+    return fresh if existing is None else insert_if_absent(existing, fresh, "rule_id")
+
+
+def quality_suite(star: dict[str, DataFrame], tolerance: float = 0.01,
+                  registry: DataFrame | None = None) -> DataFrame:
+    """The rules of the suite: rule_name, check_status, failed_records.
+
+    With a ``registry``, only its active rules are reported.
+    """
+    out = _all_rules(star, tolerance)
+    if registry is not None:
+        active = registry.where(F.col("is_active")).select("rule_name").distinct()
+        out = out.join(F.broadcast(active), "rule_name", "left_semi")
+    return out
+
+
+def _all_rules(star: dict[str, DataFrame], tolerance: float) -> DataFrame:
     fact = star["fact_sales"]
     ri = referential_integrity(fact, star).agg(F.sum("failed_records").cast("bigint").alias("failed_records"))
     parts = [

@@ -74,9 +74,11 @@ def dq_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _results(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
-    """Run the suite, replace this run's rows in a results table and return the table."""
+    """Run the registry's active rules, replace this run's rows in a results table and return it."""
     wh = Warehouse.fresh(spark, "quality")
-    suite = q.quality_suite(_star(spark, folder))
+    registry = wh.write(q.rule_registry(spark, INITIAL_LOAD), "audit", "data_quality_rules", INITIAL_LOAD,
+                        "dq_rule_registry")
+    suite = q.quality_suite(_star(spark, folder), registry=registry)
     results = q.quality_results(None, suite, INITIAL_LOAD)
     written = wh.write(results, "audit", "data_quality_results", INITIAL_LOAD, "dq_results")
     return wh, written
@@ -99,3 +101,12 @@ def dq_report(spark: SparkSession, folder: str) -> DataFrame:
     _, written = _results(spark, folder)
     return written.select("rule_name", "check_status", "failed_records") \
                   .orderBy(F.col("check_status").desc(), F.col("rule_name"))
+
+
+def dq_rule_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """The rule registry, each rule beside its latest result on the initial star."""
+    wh, results = _results(spark, folder)
+    registry = wh.read("audit", "data_quality_rules")
+    return registry.join(results.select("rule_name", "check_status", "failed_records"), "rule_name", "left") \
+                   .select("rule_id", "rule_name", "target_table", "severity", "is_active", "check_status",
+                           "failed_records")

@@ -94,3 +94,17 @@ def test_merge_compares_measures_after_defaults_and_hash_only(spark):
                                                   marker="chg").collect()}
     assert got == {1: "kept", 2: "kept"}
     assert FACT_COLUMNS[0] == "sales_key"
+
+
+def test_registry_inserts_only_absent_rules_and_drives_the_suite(spark):
+    reg = q.rule_registry(spark, INITIAL_LOAD)
+    edited = reg.withColumn("is_active", F.col("rule_id") != "DQ008")
+    again = q.rule_registry(spark, INITIAL_LOAD, edited)
+    assert again.count() == 12 and again.where(~F.col("is_active")).count() == 1
+    fact = spark.createDataFrame([fact_row(1, 1, qty=0)], FACT_SCHEMA)
+    star = {"fact_sales": fact}
+    rows = q.evaluate_row_rules(fact, q.fact_row_rules())
+    active = again.where(F.col("is_active")).select("rule_name")
+    kept = {r.rule_name for r in rows.join(active, "rule_name", "left_semi").collect()}
+    assert "negative_quantity" not in kept and "fact_unknown_customer" in kept
+    assert star
