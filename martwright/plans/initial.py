@@ -80,10 +80,20 @@ def spread(df: DataFrame, key: str) -> DataFrame:
 
 
 def ingest_bronze(wh: Warehouse, sources: dict[str, DataFrame], ctx: RunContext) -> dict:
-    """Copy every source in full with lineage columns; a failed copy is logged, then raised."""
-    return {(BRONZE, name): wh.write(spread(with_lineage(df, ctx), SOURCE_KEYS[name]), BRONZE, name, ctx,
-                                     "bronze_ingest")
-            for name, df in sources.items()}
+    """Copy every source in full with lineage columns.
+
+    A table that fails to copy is logged as FAILED with its error; the run log is appended
+    before the error is raised.
+    """
+    out = {}
+    try:
+        for name, df in sources.items():
+            out[(BRONZE, name)] = wh.write(spread(with_lineage(df, ctx), SOURCE_KEYS[name]), BRONZE, name, ctx,
+                                           "bronze_ingest")
+    except Exception:
+        wh.append_run_log()
+        raise
+    return out
 
 
 def build_silver(wh: Warehouse, raw: dict[str, DataFrame], ctx: RunContext) -> dict:
