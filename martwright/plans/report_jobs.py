@@ -144,15 +144,17 @@ def approx_line_amount_quantiles(spark: SparkSession, folder: str, accuracy: int
 
 
 
-# DuckDB statement of the flagship report over the source tables as views. It restates the
-# whole initial load for the columns the report needs: cleaned orders and lines, the
-# winning promotion, separately rounded discount and net, and the row multiplication that
-# repeated customer, product and promotion ids cause in the enriched table and the fact.
-MONTHLY_CHANNEL_KPIS_SQL = """
+# DuckDB statements of what the star reports return, over the source tables as views. The
+# shared part restates the whole initial load for the columns the reports need: cleaned
+# orders and lines, the winning promotion, separately rounded discount and net, the row
+# multiplication that repeated customer, product and promotion ids cause in the enriched
+# table and the fact, and the dimension attributes (title case, 'Unknown' for the unknown
+# member) each fact row reaches through its surrogate keys.
+STAR_LINES_SQL = """
 WITH o AS (SELECT order_id, customer_id, store_id, lower(trim(channel)) AS channel,
                   lower(trim(order_status)) AS status,
                   CAST(timezone('UTC', order_date) AS DATE) AS d FROM shop_orders),
-     li AS (SELECT order_item_id, order_id, product_id,
+     li AS (SELECT order_item_id, order_id, product_id, quantity,
                    CAST(quantity * unit_price AS DECIMAL(18,2)) AS gross FROM order_items),
      p AS (SELECT promotion_id, product_id, start_date, end_date, discount_pct,
                   lower(trim(channel)) AS ch FROM promotions),
@@ -164,27 +166,124 @@ WITH o AS (SELECT order_id, customer_id, store_id, lower(trim(channel)) AS chann
               JOIN p ON li.product_id = p.product_id AND o.d BETWEEN p.start_date AND p.end_date
                     AND (p.ch = o.channel OR p.ch = 'all')),
      win AS (SELECT order_item_id, promotion_id, discount_pct FROM cand WHERE rn = 1),
-     enr AS (SELECT o.order_id, o.customer_id, o.channel, o.status, o.d, li.product_id, li.gross,
+     enr AS (SELECT o.order_id, li.order_item_id, o.customer_id, o.store_id, o.channel, o.status, o.d,
+                    li.product_id, li.quantity, li.gross,
                     CASE WHEN w.order_item_id IS NULL THEN -1 ELSE w.promotion_id END AS pid,
                     CASE WHEN w.order_item_id IS NULL THEN 0 ELSE w.discount_pct END AS pct
              FROM o JOIN li ON o.order_id = li.order_id
              LEFT JOIN win w ON li.order_item_id = w.order_item_id
              LEFT JOIN customers c ON o.customer_id = c.customer_id
              LEFT JOIN products pr ON li.product_id = pr.product_id),
-     fact AS (SELECT enr.*, ROUND(gross * pct * 0.01, 2) AS discount, ROUND(gross - gross * pct * 0.01, 2) AS net
-              FROM enr
+     enriched AS (SELECT enr.*, ROUND(gross * pct * 0.01, 2) AS discount,
+                         ROUND(gross - gross * pct * 0.01, 2) AS net FROM enr),
+     fact AS (SELECT e.*, coalesce(e.channel, 'unknown') AS channel_name,
+                     coalesce(dp.product_id, -1) AS dim_product_id,
+                     CASE WHEN dp.product_id IS NULL THEN 'Unknown' ELSE
+                          array_to_string(list_transform(string_split(trim(dp.category), ' '),
+                                          lambda w: upper(w[1]) || lower(w[2:])), ' ') END AS category,
+                     CASE WHEN dp.product_id IS NULL THEN 'Unknown' ELSE
+                          array_to_string(list_transform(string_split(trim(dp.subcategory), ' '),
+                                          lambda w: upper(w[1]) || lower(w[2:])), ' ') END AS subcategory,
+                     CASE WHEN s.store_id IS NULL THEN 'Unknown' ELSE
+                          array_to_string(list_transform(string_split(trim(s.region), ' '),
+                                          lambda w: upper(w[1]) || lower(w[2:])), ' ') END AS region,
+                     coalesce(dpr.promotion_id, -1) AS dim_promotion_id
+              FROM enriched e
               LEFT JOIN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL) dc
-                     ON enr.customer_id = dc.customer_id
-              LEFT JOIN (SELECT product_id FROM products WHERE product_id IS NOT NULL) dp
-                     ON enr.product_id = dp.product_id
+                     ON e.customer_id = dc.customer_id
+              LEFT JOIN (SELECT product_id, category, subcategory FROM products WHERE product_id IS NOT NULL) dp
+                     ON e.product_id = dp.product_id
               LEFT JOIN (SELECT promotion_id FROM promotions WHERE promotion_id IS NOT NULL) dpr
-                     ON enr.pid = dpr.promotion_id)
-SELECT CAST(year(d) AS INTEGER) AS year_number, CAST(month(d) AS INTEGER) AS month_number,
-       coalesce(channel, 'unknown') AS channel_name, count(DISTINCT order_id) AS orders,
-       count(*) AS order_lines, CAST(sum(gross) AS DECIMAL(24,2)) AS gross_sales,
+                     ON e.pid = dpr.promotion_id
+              LEFT JOIN stores s ON e.store_id = s.store_id)
+"""
+
+MONTHLY_CHANNEL_KPIS_SQL = STAR_LINES_SQL + """
+SELECT CAST(year(d) AS INTEGER) AS year_number, CAST(month(d) AS INTEGER) AS month_number, channel_name,
+       count(DISTINCT order_id) AS orders, count(*) AS order_lines, CAST(sum(gross) AS DECIMAL(24,2)) AS gross_sales,
        CAST(sum(discount) AS DECIMAL(24,2)) AS discount_amount, CAST(sum(net) AS DECIMAL(24,2)) AS net_sales,
        count(*) FILTER (WHERE status = 'cancelled') AS cancelled_lines,
        count(*) FILTER (WHERE status = 'returned') AS returned_lines
-FROM fact
-GROUP BY ALL
+FROM fact GROUP BY ALL
+"""
+
+GOLD_CHANNEL_SUMMARY_SQL = STAR_LINES_SQL + """
+SELECT channel_name, count(DISTINCT order_id) AS orders, count(*) AS order_lines,
+       CAST(sum(gross) AS DECIMAL(24,2)) AS gross_sales, CAST(sum(discount) AS DECIMAL(24,2)) AS discount_amount,
+       CAST(sum(net) AS DECIMAL(24,2)) AS net_sales
+FROM fact GROUP BY ALL
+"""
+
+SALES_MEASURES_BY_MONTH_SQL = STAR_LINES_SQL + """
+SELECT CAST(year(d) AS INTEGER) AS year_number, CAST(month(d) AS INTEGER) AS month_number,
+       CAST(sum(gross) AS DECIMAL(24,2)) AS gross_sales, CAST(sum(discount) AS DECIMAL(24,2)) AS discount_amount,
+       CAST(sum(net) AS DECIMAL(24,2)) AS net_sales, count(DISTINCT order_id) AS order_count,
+       count(*) AS order_lines, CAST(sum(quantity) AS BIGINT) AS units_sold,
+       CAST(sum(net) AS DOUBLE) / CAST(count(DISTINCT order_id) AS DOUBLE) AS average_order_value,
+       CASE WHEN CAST(sum(gross) AS DOUBLE) <> 0 THEN CAST(sum(discount) AS DOUBLE) / CAST(sum(gross) AS DOUBLE)
+            END AS discount_rate,
+       count(DISTINCT order_id) FILTER (WHERE status = 'cancelled') AS cancelled_orders,
+       count(DISTINCT order_id) FILTER (WHERE status = 'returned') AS returned_orders
+FROM fact GROUP BY ALL
+"""
+
+NET_SALES_BY_DAY_SQL = STAR_LINES_SQL + """
+SELECT d AS full_date, CAST(sum(net) AS DECIMAL(24,2)) AS net_sales FROM fact GROUP BY ALL
+"""
+
+NET_SALES_BY_STORE_REGION_SQL = STAR_LINES_SQL + """
+SELECT region, CAST(sum(net) AS DECIMAL(24,2)) AS net_sales, count(DISTINCT order_id) AS order_count
+FROM fact GROUP BY ALL
+"""
+
+NET_SALES_BY_CATEGORY_SQL = STAR_LINES_SQL + """
+SELECT category, subcategory, CAST(sum(net) AS DECIMAL(24,2)) AS net_sales,
+       CAST(sum(quantity) AS BIGINT) AS units_sold, count(*) AS order_lines
+FROM fact GROUP BY ALL
+"""
+
+PROMOTION_IMPACT_SQL = STAR_LINES_SQL + """
+SELECT CAST(year(d) AS INTEGER) AS year_number, CAST(month(d) AS INTEGER) AS month_number,
+       CAST(sum(net) FILTER (WHERE dim_promotion_id <> -1) AS DECIMAL(24,2)) AS promoted_sales,
+       CAST(sum(net) FILTER (WHERE dim_promotion_id = -1) AS DECIMAL(24,2)) AS unpromoted_sales,
+       CAST(sum(discount) FILTER (WHERE dim_promotion_id <> -1) AS DECIMAL(24,2)) AS promotion_discount,
+       CASE WHEN CAST(sum(net) AS DOUBLE) <> 0
+            THEN CAST(sum(net) FILTER (WHERE dim_promotion_id <> -1) AS DOUBLE) / CAST(sum(net) AS DOUBLE)
+            END AS promoted_sales_share
+FROM fact GROUP BY ALL
+"""
+
+CANCELLATIONS_AND_RETURNS_SQL = STAR_LINES_SQL + """
+SELECT channel_name, count(DISTINCT order_id) AS order_count,
+       count(DISTINCT order_id) FILTER (WHERE status = 'cancelled') AS cancelled_orders,
+       count(DISTINCT order_id) FILTER (WHERE status = 'returned') AS returned_orders
+FROM fact GROUP BY ALL
+"""
+
+CHANNEL_SHARE_SQL = STAR_LINES_SQL + """
+, by_channel AS (SELECT channel_name, CAST(sum(net) AS DECIMAL(24,2)) AS net_sales FROM fact GROUP BY ALL)
+SELECT channel_name, net_sales,
+       CASE WHEN CAST(sum(net_sales) OVER () AS DOUBLE) <> 0
+            THEN CAST(net_sales AS DOUBLE) / CAST(sum(net_sales) OVER () AS DOUBLE) END AS share
+FROM by_channel
+"""
+
+TOP_SELLERS_SQL = STAR_LINES_SQL + """
+, by_product AS (SELECT dim_product_id AS product_id, CAST(sum(net) AS DECIMAL(24,2)) AS net_sales
+                 FROM fact GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY net_sales DESC NULLS LAST, product_id) AS INTEGER) AS rank,
+       product_id, net_sales
+FROM by_product ORDER BY net_sales DESC NULLS LAST, product_id LIMIT 10
+"""
+
+SILVER_CHANNEL_SUMMARY_SQL = STAR_LINES_SQL + """
+SELECT channel, count(*) AS order_lines, CAST(sum(gross) AS DECIMAL(28,2)) AS gross_sales,
+       CAST(sum(discount) AS DECIMAL(28,2)) AS discount_amount, CAST(sum(net) AS DECIMAL(28,2)) AS net_sales
+FROM enriched GROUP BY ALL
+"""
+
+CUSTOMER_LIFETIME_SALES_SQL = STAR_LINES_SQL + """
+SELECT customer_id, min(d) AS first_order_day, max(d) AS last_order_day,
+       count(DISTINCT order_id) AS order_count, CAST(sum(net) AS DECIMAL(28,2)) AS net_sales
+FROM enriched WHERE customer_id IS NOT NULL GROUP BY ALL
 """
