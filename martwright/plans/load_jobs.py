@@ -296,3 +296,62 @@ SELECT order_item_id, order_id, product_id, quantity, unit_price, discount AS so
                         line_amount)) AS record_hash
 FROM order_items
 """
+
+
+# Title case of one column in DuckDB: each space-separated word upper-cases its first letter.
+def _title(column: str) -> str:
+    return (f"array_to_string(list_transform(string_split(trim({column}), ' '), "
+            f"lambda w: upper(w[1]) || lower(w[2:])), ' ')")
+
+
+def _ts_text(column: str) -> str:
+    """A UTC timestamp as 'yyyy-MM-dd HH:mm:ss', with the fraction only when it is non-zero."""
+    return (f"strftime(timezone('UTC', {column}), '%Y-%m-%d %H:%M:%S') || CASE WHEN epoch_us({column}) % 1000000 <> 0 "
+            f"THEN '.' || rtrim(lpad(CAST(epoch_us({column}) % 1000000 AS VARCHAR), 6, '0'), '0') ELSE '' END")
+
+
+CLEAN_CUSTOMERS_SQL = f"""
+SELECT customer_id, trim(customer_code) AS customer_code, {_title('customer_name')} AS customer_name,
+       lower(trim(email)) AS email, {_title('country')} AS country, signup_date,
+       lower(trim(customer_status)) AS customer_status,
+       sha256(concat_ws('||', customer_code, customer_name, email, country, signup_date, customer_status))
+           AS record_hash,
+       'initial-load' AS silver_run_id
+FROM customers
+"""
+
+CLEAN_PRODUCTS_SQL = f"""
+SELECT product_id, trim(product_code) AS product_code, {_title('product_name')} AS product_name,
+       {_title('category')} AS category, {_title('subcategory')} AS subcategory, {_title('brand')} AS brand,
+       price, is_active,
+       sha256(concat_ws('||', product_code, product_name, category, subcategory, brand, price, is_active))
+           AS record_hash,
+       'initial-load' AS silver_run_id
+FROM products
+"""
+
+CLEAN_STORES_SQL = f"""
+SELECT store_id, trim(store_code) AS store_code, {_title('store_name')} AS store_name, {_title('region')} AS region,
+       {_title('country')} AS country, open_date,
+       sha256(concat_ws('||', store_code, store_name, region, country, open_date)) AS record_hash,
+       'initial-load' AS silver_run_id
+FROM stores
+"""
+
+CLEAN_PROMOTIONS_SQL = """
+SELECT promotion_id, trim(promotion_code) AS promotion_code, product_id, start_date, end_date, discount_pct,
+       lower(trim(channel)) AS channel, 'initial-load' AS silver_run_id
+FROM promotions
+"""
+
+CLEAN_ORDERS_SQL = f"""
+SELECT order_id, order_date, CAST(timezone('UTC', order_date) AS DATE) AS order_date_only,
+       CAST(strftime(timezone('UTC', order_date), '%Y%m%d') AS INTEGER) AS order_date_key, customer_id,
+       lower(trim(channel)) AS channel, store_id, lower(trim(order_status)) AS order_status,
+       lower(trim(payment_method)) AS payment_method, total_amount,
+       coalesce(lower(trim(order_status)) = 'cancelled', false) AS is_cancelled,
+       coalesce(lower(trim(order_status)) = 'returned', false) AS is_returned,
+       sha256(concat_ws('||', order_id, {_ts_text('order_date')}, customer_id, channel, store_id, order_status,
+                        payment_method, total_amount)) AS record_hash
+FROM shop_orders
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martwright.context import INITIAL_LOAD
 from martwright.operators import quality as q
 from martwright.plans.initial import initial_mart
+from martwright.plans.report_jobs import STAR_LINES_SQL
 from martwright.sources.warehouse import Warehouse
 
 
@@ -110,3 +111,32 @@ def dq_rule_registry(spark: SparkSession, folder: str) -> DataFrame:
     return registry.join(results.select("rule_name", "check_status", "failed_records"), "rule_name", "left") \
                    .select("rule_id", "rule_name", "target_table", "severity", "is_active", "check_status",
                            "failed_records")
+
+
+# DuckDB statements of what the single-rule jobs return, over the source tables as views.
+def _rule_sql(name: str, failed: str, source: str = "fact") -> str:
+    return STAR_LINES_SQL + f"""
+SELECT '{name}' AS rule_name, CASE WHEN failed = 0 THEN 'PASS' ELSE 'FAIL' END AS check_status,
+       CAST(failed AS BIGINT) AS failed_records
+FROM (SELECT {failed} AS failed FROM {source})
+"""
+
+
+DQ_FACT_UNKNOWN_CUSTOMER_SQL = _rule_sql("fact_unknown_customer", "count(*) FILTER (WHERE dim_customer_id IS NULL)")
+DQ_FACT_UNKNOWN_PRODUCT_SQL = _rule_sql("fact_unknown_product", "count(*) FILTER (WHERE known_product_id IS NULL)")
+DQ_NEGATIVE_QUANTITY_SQL = _rule_sql("negative_quantity", "count(*) FILTER (WHERE quantity <= 0)")
+DQ_NEGATIVE_NET_AMOUNT_SQL = _rule_sql("negative_net_amount", "count(*) FILTER (WHERE net < 0)")
+DQ_DISCOUNT_GREATER_THAN_GROSS_SQL = _rule_sql("discount_greater_than_gross",
+                                               "count(*) FILTER (WHERE discount > gross)")
+DQ_FACT_NOT_EMPTY_SQL = _rule_sql("fact_sales_not_empty", "CASE WHEN count(*) = 0 THEN 1 ELSE 0 END")
+DQ_NET_AMOUNT_CALCULATION_SQL = _rule_sql("net_amount_calculation",
+                                          "count(*) FILTER (WHERE abs(net - (gross - discount)) > 0.01)")
+DQ_FACT_DUPLICATED_ORDER_ITEM_SQL = _rule_sql(
+    "fact_duplicated_order_item", "count(*)",
+    "(SELECT order_item_id FROM fact GROUP BY order_item_id HAVING count(*) > 1)")
+DQ_CURRENT_CUSTOMER_DUPLICATES_SQL = _rule_sql(
+    "current_customer_duplicates", "count(*)",
+    "(SELECT customer_id FROM customers WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1)")
+DQ_CURRENT_PRODUCT_DUPLICATES_SQL = _rule_sql(
+    "current_product_duplicates", "count(*)",
+    "(SELECT product_id FROM products WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1)")

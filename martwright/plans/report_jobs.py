@@ -187,7 +187,8 @@ WITH o AS (SELECT order_id, customer_id, store_id, lower(trim(channel)) AS chann
                      CASE WHEN s.store_id IS NULL THEN 'Unknown' ELSE
                           array_to_string(list_transform(string_split(trim(s.region), ' '),
                                           lambda w: upper(w[1]) || lower(w[2:])), ' ') END AS region,
-                     coalesce(dpr.promotion_id, -1) AS dim_promotion_id
+                     coalesce(dpr.promotion_id, -1) AS dim_promotion_id,
+                     dc.customer_id AS dim_customer_id, dp.product_id AS known_product_id
               FROM enriched e
               LEFT JOIN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL) dc
                      ON e.customer_id = dc.customer_id
