@@ -123,7 +123,7 @@ FROM b LEFT JOIN p ON b.product_id = p.product_id
 RECOMPUTE_ORDER_TOTALS_SQL = """
 WITH o AS (SELECT DISTINCT * FROM order_batch),
      s AS (SELECT order_id, sum(line_amount) AS total FROM (SELECT DISTINCT * FROM order_item_batch) GROUP BY order_id)
-SELECT o.order_id, o.order_date,
+SELECT o.order_id, timezone('UTC', o.order_date) AS order_date,
        CASE WHEN o.order_date >= TIMESTAMPTZ '2026-01-01 00:00:00+00' THEN CAST(s.total AS DECIMAL(14,2))
             ELSE o.total_amount END AS total_amount,
        o.order_status
@@ -131,14 +131,16 @@ FROM o LEFT JOIN s ON o.order_id = s.order_id
 """
 
 BACKFILL_UPDATE_STAMP_SQL = """
-SELECT order_id, order_date, coalesce(source_updated_at, TIMESTAMPTZ '2026-01-01 00:00:00+00') AS source_updated_at
+SELECT order_id, timezone('UTC', order_date) AS order_date,
+       timezone('UTC', coalesce(source_updated_at, TIMESTAMPTZ '2026-01-01 00:00:00+00')) AS source_updated_at
 FROM shop_orders
 """
 
 INSERT_NEW_CUSTOMERS_SQL = """
-SELECT customer_id, customer_code, customer_name, country, source_updated_at FROM customers
+SELECT customer_id, customer_code, customer_name, country, timezone('UTC', source_updated_at) AS source_updated_at
+FROM customers
 UNION ALL
-SELECT customer_id, customer_code, customer_name, country, source_updated_at
+SELECT customer_id, customer_code, customer_name, country, timezone('UTC', source_updated_at)
 FROM (SELECT DISTINCT * FROM customer_batch) b
 WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = b.customer_id)
 """

@@ -345,7 +345,7 @@ FROM promotions
 """
 
 CLEAN_ORDERS_SQL = f"""
-SELECT order_id, order_date, CAST(timezone('UTC', order_date) AS DATE) AS order_date_only,
+SELECT order_id, timezone('UTC', order_date) AS order_date, CAST(timezone('UTC', order_date) AS DATE) AS order_date_only,
        CAST(strftime(timezone('UTC', order_date), '%Y%m%d') AS INTEGER) AS order_date_key, customer_id,
        lower(trim(channel)) AS channel, store_id, lower(trim(order_status)) AS order_status,
        lower(trim(payment_method)) AS payment_method, total_amount,
