@@ -86,14 +86,15 @@ def _merge_unique(target: DataFrame, src: DataFrame, ks: list[str], shared: list
     if marker:
         cols[marker] = F.when(hit, F.lit("updated")).otherwise(F.lit("kept"))
     matched = joined.withColumns(cols).select(*target.columns, *([marker] if marker else []))
-    inserted = src.join(target.select(*ks).distinct(), ks, "left_anti")
+    # An anti join never multiplies rows, so the target keys need no distinct (no extra aggregation).
+    inserted = src.join(target.select(*ks), ks, "left_anti")
     return matched.unionByName(_as_target_rows(inserted, target, shared, stamps, marker, "inserted"))
 
 
 def insert_if_absent(target: DataFrame, rows: DataFrame, keys) -> DataFrame:
     """Insert-only merge: append the distinct rows whose key occurs nowhere in the target."""
     ks = _keys(keys)
-    fresh = rows.select(*target.columns).distinct().join(target.select(*ks).distinct(), ks, "left_anti")
+    fresh = rows.select(*target.columns).distinct().join(target.select(*ks), ks, "left_anti")
     return target.unionByName(fresh)
 
 
@@ -118,7 +119,7 @@ def replace_by_key(target: DataFrame, rows: DataFrame, keys) -> DataFrame:
     """
     ks = _keys(keys)
     fresh = rows.select(*target.columns).distinct()
-    kept = target.join(fresh.select(*ks).distinct(), ks, "left_anti").select(*target.columns)
+    kept = target.join(fresh.select(*ks), ks, "left_anti").select(*target.columns)
     return kept.unionByName(fresh)
 
 
@@ -218,7 +219,7 @@ def scd1(dim: DataFrame, snapshot: DataFrame, key: str, bid: str, attrs: list[st
         **{a: F.when(hit, F.col(f"_new_{a}")).otherwise(F.col(a)) for a in attrs},
         "updated_at": F.when(hit, now).otherwise(F.col("updated_at")),
     }).select(*dim.columns)
-    fresh = snap.join(dim.select(F.col(bid)).distinct(), bid, "left_anti") \
+    fresh = snap.join(dim.select(F.col(bid)), bid, "left_anti") \
                 .withColumns({"created_at": now, "updated_at": now})
     fresh = dense_keys(fresh, [bid], key, start=next_key(dim, key))
     return updated.unionByName(fresh.select(*dim.columns))

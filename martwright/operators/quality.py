@@ -77,9 +77,12 @@ def referential_integrity(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFr
     Each dimension's distinct keys are anti-joined with the fact's key column; NULL keys
     count as failures.
     """
+    bounded = {"dim_date", "dim_channel", "dim_payment_method", "dim_order_status"}
     parts = []
     for rel, fkey, dim_name, dkey in RELATIONSHIPS:
-        keys = dims[dim_name].select(F.col(dkey).alias(fkey)).distinct()
+        keys = dims[dim_name].select(F.col(dkey).alias(fkey))
+        if dim_name in bounded:
+            keys = F.broadcast(keys)
         missing = fact.select(fkey).join(keys, fkey, "left_anti")
         parts.append(missing.agg(F.count(F.lit(1)).cast("bigint").alias("failed_records"))
                      .select(F.lit(rel).alias("relationship"), "failed_records"))

@@ -18,6 +18,9 @@ def build_session(master: str | None = None, app_name: str = "martwright",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # A hot product (a tenth of all lines) or a guest customer must not stay in one task.
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128MB",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
