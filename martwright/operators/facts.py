@@ -10,6 +10,7 @@ from martwright.functions.money import STORED_AMOUNT
 from martwright.functions.text import lower_trim
 from martwright.operators.dimensions import LOOKUPS, UNKNOWN_KEY, UNKNOWN_NAME
 from martwright.operators.keys import dense_keys, next_key
+from martwright.operators.skew import salted_join
 from martwright.session import shared_dir
 
 FACT_KEYS = ["order_date_key", "customer_key", "product_key", "store_key", "promotion_key", "channel_key",
@@ -36,7 +37,8 @@ def _current(dim: DataFrame, bid: str, key: str) -> DataFrame:
     return dim.where(F.col("is_current")).select(F.col(bid).alias(f"_{bid}"), key)
 
 
-def resolve_keys(sales: DataFrame, dims: dict[str, DataFrame], incremental: bool = False) -> DataFrame:
+def resolve_keys(sales: DataFrame, dims: dict[str, DataFrame], incremental: bool = False,
+                 hot_customers: list = (), hot_products: list = ()) -> DataFrame:
     """Look up the eight surrogate keys of each sales row; a miss gives -1.
 
     Customer, product and store resolve to the CURRENT version of the id; a NULL store or
@@ -46,14 +48,17 @@ def resolve_keys(sales: DataFrame, dims: dict[str, DataFrame], incremental: bool
     are broadcast; the master dimensions join by key and Spark picks the strategy.
     """
     out = sales
+    hot = {"customer_id": list(hot_customers), "product_id": list(hot_products), "store_id": []}
     for bid, key, dim in (("customer_id", "customer_key", "dim_customer"),
                           ("product_id", "product_key", "dim_product"),
                           ("store_id", "store_key", "dim_store")):
         cur = _current(dims[dim], bid, key)
         if bid == "store_id":
             cur = F.broadcast(cur)
-        out = (out.join(cur, F.coalesce(F.col(bid), F.lit(UNKNOWN_KEY)) == F.col(f"_{bid}"), "left")
-               .drop(f"_{bid}").withColumn(key, F.coalesce(F.col(key), F.lit(UNKNOWN_KEY).cast("bigint"))))
+        out = out.withColumn("_lookup", F.coalesce(F.col(bid), F.lit(UNKNOWN_KEY).cast("bigint")))
+        out = (salted_join(out, cur, "_lookup", f"_{bid}", "left", hot[bid], ["order_item_id", "order_id"])
+               .drop(f"_{bid}", "_lookup")
+               .withColumn(key, F.coalesce(F.col(key), F.lit(UNKNOWN_KEY).cast("bigint"))))
     promo = dims["dim_promotion"].select(F.col("promotion_id").alias("_promotion_id"), "promotion_key")
     out = (out.join(promo, F.coalesce(F.col("promotion_id"), F.lit(UNKNOWN_KEY)) == F.col("_promotion_id"), "left")
            .drop("_promotion_id")
@@ -89,9 +94,10 @@ def fact_rows(sales_enriched: DataFrame) -> DataFrame:
     )
 
 
-def fact_sales_initial(sales_enriched: DataFrame, dims: dict[str, DataFrame], ctx: RunContext) -> DataFrame:
+def fact_sales_initial(sales_enriched: DataFrame, dims: dict[str, DataFrame], ctx: RunContext,
+                       hot_customers: list = (), hot_products: list = ()) -> DataFrame:
     """One fact row per enriched row, sales_key 1..N dense in order_item_id order."""
-    resolved = resolve_keys(fact_rows(sales_enriched), dims)
+    resolved = resolve_keys(fact_rows(sales_enriched), dims, hot_customers=hot_customers, hot_products=hot_products)
     now = ctx.now_lit()
     staged = resolved.select("order_id", "order_item_id", *FACT_KEYS, *FACT_MEASURES, "source_record_hash") \
                      .withColumns({"created_at": now, "updated_at": now})

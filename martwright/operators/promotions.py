@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.context import RunContext
+from martwright.operators.skew import salted_join
 
 WILDCARD_CHANNEL = "all"
 
@@ -27,22 +28,24 @@ def order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return lines.select("order_item_id", "order_id", "product_id").join(o, "order_id")
 
 
-def promotion_candidates(lines_with_orders: DataFrame, promotions: DataFrame) -> DataFrame:
+def promotion_candidates(lines_with_orders: DataFrame, promotions: DataFrame, hot_products: list = ()) -> DataFrame:
     """Every (line row, promotion row) pair where the promotion applies.
 
     ``lines_with_orders`` carries order_item_id, order_id, product_id, order_channel and
     order_date_only; ``promotions`` is cleaned. NULL bounds, days and products never match;
     a NULL order channel matches only 'all'. Repeated input rows give repeated output rows.
+    Lines of ``hot_products`` are salted over several tasks.
     """
     p = (promotions
          .where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
          .select(F.col("product_id").alias("promo_product_id"), "promotion_id", "promotion_code",
                  "discount_pct", "start_date", "end_date", F.col("channel").alias("promotion_channel")))
-    cond = ((F.col("product_id") == F.col("promo_product_id"))
-            & F.col("order_date_only").between(F.col("start_date"), F.col("end_date"))
-            & ((F.col("promotion_channel") == F.col("order_channel"))
-               | (F.col("promotion_channel") == F.lit(WILDCARD_CHANNEL))))
-    return lines_with_orders.join(p, cond, "inner").select(*CANDIDATE_COLUMNS)
+    residual = (F.col("order_date_only").between(F.col("start_date"), F.col("end_date"))
+                & ((F.col("promotion_channel") == F.col("order_channel"))
+                   | (F.col("promotion_channel") == F.lit(WILDCARD_CHANNEL))))
+    joined = salted_join(lines_with_orders, p, "product_id", "promo_product_id", "inner", list(hot_products),
+                         ["order_item_id", "order_id"], residual)
+    return joined.select(*CANDIDATE_COLUMNS)
 
 
 def winner_order():

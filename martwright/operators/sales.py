@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martwright.context import RunContext
 from martwright.functions.hashing import record_hash
 from martwright.functions.money import PERCENT, promotion_discount, promotion_net
+from martwright.operators.skew import salted_join
 
 NO_PROMOTION_ID = -1
 NO_PROMOTION_CODE = "NO_PROMOTION"
@@ -19,7 +20,8 @@ STORE_MASTER_MAX_ROWS = 400
 
 
 def sales_enriched(orders: DataFrame, lines: DataFrame, resolution: DataFrame, customers: DataFrame,
-                   products: DataFrame, stores: DataFrame, ctx: RunContext) -> DataFrame:
+                   products: DataFrame, stores: DataFrame, ctx: RunContext, hot_customers: list = (),
+                   hot_products: list = ()) -> DataFrame:
     """Cleaned orders inner-joined to cleaned lines, then left-joined to the winner and masters.
 
     Lines without an order and orders without lines drop out; a missing master gives NULL
@@ -35,19 +37,22 @@ def sales_enriched(orders: DataFrame, lines: DataFrame, resolution: DataFrame, c
                           F.col("promotion_code").alias("resolved_promotion_code"),
                           F.col("discount_pct").alias("resolved_discount_pct"),
                           F.lit(True).alias("_has_winner"))
-    c = customers.select("customer_id", "customer_code", "customer_name",
+    c = customers.select(F.col("customer_id").alias("_c_id"), "customer_code", "customer_name",
                          F.col("country").alias("customer_country"), "customer_status")
-    p = products.select("product_id", "product_code", "product_name", "category", "subcategory", "brand",
-                        F.col("price").alias("product_list_price"), F.col("is_active").alias("product_is_active"))
+    p = products.select(F.col("product_id").alias("_p_id"), "product_code", "product_name", "category",
+                        "subcategory", "brand", F.col("price").alias("product_list_price"),
+                        F.col("is_active").alias("product_is_active"))
     s = stores.select("store_id", "store_code", "store_name", F.col("region").alias("store_region"),
                       F.col("country").alias("store_country"))
 
     base = o.join(li, "order_id", "inner").join(r, "order_item_id", "left")
     promoted = F.coalesce(F.col("_has_winner"), F.lit(False))
     pct = F.when(promoted, F.col("resolved_discount_pct")).otherwise(F.lit(Decimal("0.00")).cast(PERCENT))
-    enriched = (base
-                .join(c, "customer_id", "left")
-                .join(p, "product_id", "left")
+    with_customers = salted_join(base, c, "customer_id", "_c_id", "left", list(hot_customers),
+                                 ["order_item_id", "order_id"]).drop("_c_id")
+    with_products = salted_join(with_customers, p, "product_id", "_p_id", "left", list(hot_products),
+                                ["order_item_id", "order_id"]).drop("_p_id")
+    enriched = (with_products
                 .join(F.broadcast(s), "store_id", "left")
                 .withColumns({
                     "resolved_promotion_id": F.when(promoted, F.col("resolved_promotion_id"))

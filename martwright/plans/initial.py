@@ -20,6 +20,7 @@ from martwright.operators.dimensions import (lookup_initial, calendar_span, prom
 from martwright.operators.facts import fact_sales_initial
 from martwright.operators.layout import cluster_layout
 from martwright.operators.promotions import order_lines, promotion_candidates, resolve_promotions
+from martwright.operators.skew import hot_keys
 from martwright.operators.sales import sales_enriched
 from martwright.session import shared_dir, use_utc
 from martwright.sources.bronze import with_lineage
@@ -96,6 +97,12 @@ def ingest_bronze(wh: Warehouse, sources: dict[str, DataFrame], ctx: RunContext)
     return out
 
 
+def hot_lists(silver: dict) -> dict:
+    """Customers and products that hold a large share of orders and lines (a bounded list each)."""
+    return {"hot_customers": hot_keys(silver[(SILVER, "orders_clean")], "customer_id"),
+            "hot_products": hot_keys(silver[(SILVER, "order_items_clean")], "product_id")}
+
+
 def build_silver(wh: Warehouse, raw: dict[str, DataFrame], ctx: RunContext) -> dict:
     """Clean the six raw tables, resolve promotions, then enrich every order line."""
     out = {}
@@ -103,12 +110,14 @@ def build_silver(wh: Warehouse, raw: dict[str, DataFrame], ctx: RunContext) -> d
         out[(SILVER, CLEAN_TABLE[name])] = wh.write(CLEANERS[name](raw[name], ctx), SILVER, CLEAN_TABLE[name],
                                                    ctx, f"clean_{name}")
     orders, lines = out[(SILVER, "orders_clean")], out[(SILVER, "order_items_clean")]
-    candidates = promotion_candidates(order_lines(lines, orders), out[(SILVER, "promotions_clean")])
+    hot = hot_lists(out)
+    candidates = promotion_candidates(order_lines(lines, orders), out[(SILVER, "promotions_clean")],
+                                      hot["hot_products"])
     resolution = wh.write(resolve_promotions(candidates, ctx), SILVER, "promotion_resolution", ctx,
                           "promotion_resolution")
     out[(SILVER, "promotion_resolution")] = resolution
     enriched = sales_enriched(orders, lines, resolution, out[(SILVER, "customers_clean")],
-                              out[(SILVER, "products_clean")], out[(SILVER, "stores_clean")], ctx)
+                              out[(SILVER, "products_clean")], out[(SILVER, "stores_clean")], ctx, **hot)
     out[(SILVER, "sales_enriched")] = wh.write(enriched, SILVER, "sales_enriched", ctx, "sales_enriched")
     return out
 
@@ -127,7 +136,7 @@ def build_gold(wh: Warehouse, silver: dict, ctx: RunContext, cluster: bool = Tru
         "dim_order_status": lookup_initial(orders, "order_status", ctx),
     }
     dims = {name: wh.write(df, GOLD, name, ctx, f"load_{name}") for name, df in frames.items()}
-    fact = fact_sales_initial(silver[(SILVER, "sales_enriched")], dims, ctx)
+    fact = fact_sales_initial(silver[(SILVER, "sales_enriched")], dims, ctx, **hot_lists(silver))
     if cluster:
         fact = cluster_layout(fact, FACT_CLUSTER_COLUMNS)
     dims["fact_sales"] = wh.write(fact, GOLD, "fact_sales", ctx, "load_fact_sales")

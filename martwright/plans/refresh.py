@@ -22,7 +22,7 @@ from martwright.operators.facts import (FACT_KEYS, FACT_MEASURES, fact_rows, inc
 from martwright.operators.merge import scd1, scd2, upsert
 from martwright.operators.promotions import order_lines, promotion_candidates, resolve_promotions
 from martwright.operators.sales import sales_enriched
-from martwright.plans.initial import (BRONZE, GOLD, SILVER, Mart, code_fingerprint, initial_mart,
+from martwright.plans.initial import (BRONZE, GOLD, SILVER, Mart, code_fingerprint, hot_lists, initial_mart,
                                       reusable, source_signature)
 from martwright.session import use_utc
 from martwright.sources.tables import BATCH_OF, KEY_CONFLICTS, SOURCE_KEYS, SOURCES, read_batches
@@ -52,9 +52,9 @@ class _Steps:
         return self.wh.write(make(), layer, name, self.ctx, process, change_marker=marker)
 
 
-def staged_fact_rows(enriched: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def staged_fact_rows(enriched: DataFrame, dims: dict[str, DataFrame], hot: dict | None = None) -> DataFrame:
     """Refreshed sales lines with keys resolved the incremental way and refresh defaults applied."""
-    resolved = resolve_keys(fact_rows(enriched), dims, incremental=True)
+    resolved = resolve_keys(fact_rows(enriched), dims, incremental=True, **(hot or {}))
     return incremental_defaults(resolved).select("order_id", "order_item_id", *FACT_KEYS, *FACT_MEASURES,
                                                  "source_record_hash")
 
@@ -81,12 +81,14 @@ def refresh(spark: SparkSession, initial: Mart, batches: dict[str, DataFrame],
         tables[(SILVER, t)] = run.table(SILVER, t, f"clean_{name}",
                                         lambda n=name: CLEANERS[n](tables[(BRONZE, n)], ctx))
     orders, lines = tables[(SILVER, "orders_clean")], tables[(SILVER, "order_items_clean")]
+    hot = hot_lists(tables)
     resolution = run.table(SILVER, "promotion_resolution", "promotion_resolution", lambda: resolve_promotions(
-        promotion_candidates(order_lines(lines, orders), tables[(SILVER, "promotions_clean")]), ctx))
+        promotion_candidates(order_lines(lines, orders), tables[(SILVER, "promotions_clean")], hot["hot_products"]),
+        ctx))
     tables[(SILVER, "promotion_resolution")] = resolution
     tables[(SILVER, "sales_enriched")] = run.table(SILVER, "sales_enriched", "sales_enriched", lambda: sales_enriched(
         orders, lines, resolution, tables[(SILVER, "customers_clean")], tables[(SILVER, "products_clean")],
-        tables[(SILVER, "stores_clean")], ctx))
+        tables[(SILVER, "stores_clean")], ctx, **hot))
     _checkpoint(stop_after, "silver")
 
     star = initial.star()
@@ -107,7 +109,7 @@ def refresh(spark: SparkSession, initial: Mart, batches: dict[str, DataFrame],
     _checkpoint(stop_after, "dimensions")
 
     tables[(GOLD, "fact_sales")] = run.table(GOLD, "fact_sales", "merge_fact", lambda: merge_fact(
-        star["fact_sales"], staged_fact_rows(tables[(SILVER, "sales_enriched")], dims), ctx, hash_only=hash_only,
+        star["fact_sales"], staged_fact_rows(tables[(SILVER, "sales_enriched")], dims, hot), ctx, hash_only=hash_only,
         marker="_change"), marker="_change")
     wh.append_run_log()
     return Mart(wh, tables)

@@ -62,3 +62,16 @@ def test_repeated_line_rows_give_one_winner(spark):
     promos = [(100, "A", 5, date(2024, 1, 1), date(2024, 1, 31), D("10.00"), "all")] * 2
     won, cands = _resolve(spark, lines, promos)
     assert cands.count() == 6 and len(won) == 1
+
+
+def test_salting_a_hot_product_leaves_the_result_unchanged(spark):
+    from martwright.operators.skew import hot_keys
+    lines = [(i, 10 + i % 3, 5 if i % 2 else 6, "app" if i % 3 else None, date(2024, 1, 1 + i % 28)) for i in range(300)]
+    promos = [(100, "A", 5, date(2024, 1, 1), date(2024, 1, 20), D("10.00"), "all"),
+              (101, "B", 5, date(2024, 1, 10), date(2024, 1, 31), D("20.00"), "app"),
+              (102, "C", 6, date(2024, 1, 1), date(2024, 1, 31), D("5.00"), "all")]
+    ldf, pdf = spark.createDataFrame(lines, LINE), spark.createDataFrame(promos, PROMO)
+    assert sorted(hot_keys(ldf, "product_id", 0.3)) == [5, 6]
+    plain = promotion_candidates(ldf, pdf)
+    salted = promotion_candidates(ldf, pdf, hot_products=[5, 6])
+    assert sorted(plain.collect()) == sorted(salted.collect())
