@@ -103,14 +103,14 @@ def hot_lists(silver: dict) -> dict:
             "hot_products": hot_keys(silver[(SILVER, "order_items_clean")], "product_id")}
 
 
-def build_silver(wh: Warehouse, raw: dict[str, DataFrame], ctx: RunContext) -> dict:
+def build_silver(wh: Warehouse, raw: dict[str, DataFrame], ctx: RunContext, hot: dict | None = None) -> dict:
     """Clean the six raw tables, resolve promotions, then enrich every order line."""
     out = {}
     for name in SOURCES:
         out[(SILVER, CLEAN_TABLE[name])] = wh.write(CLEANERS[name](raw[name], ctx), SILVER, CLEAN_TABLE[name],
                                                    ctx, f"clean_{name}")
     orders, lines = out[(SILVER, "orders_clean")], out[(SILVER, "order_items_clean")]
-    hot = hot_lists(out)
+    hot = hot_lists(out) if hot is None else hot
     candidates = promotion_candidates(order_lines(lines, orders), out[(SILVER, "promotions_clean")],
                                       hot["hot_products"])
     resolution = wh.write(resolve_promotions(candidates, ctx), SILVER, "promotion_resolution", ctx,
@@ -122,7 +122,13 @@ def build_silver(wh: Warehouse, raw: dict[str, DataFrame], ctx: RunContext) -> d
     return out
 
 
-def build_gold(wh: Warehouse, silver: dict, ctx: RunContext, cluster: bool = True) -> dict:
+def hot_lists_of_sources(raw: dict[str, DataFrame]) -> dict:
+    """Hot customers and products, found on the raw orders and lines (same ids as the cleaned ones)."""
+    return {"hot_customers": hot_keys(raw["shop_orders"], "customer_id"),
+            "hot_products": hot_keys(raw["order_items"], "product_id")}
+
+
+def build_gold(wh: Warehouse, silver: dict, ctx: RunContext, cluster: bool = True, hot: dict | None = None) -> dict:
     """Eight dimensions with unknown members, then the fact clustered for data skipping."""
     orders = silver[(SILVER, "orders_clean")]
     frames = {
@@ -136,7 +142,8 @@ def build_gold(wh: Warehouse, silver: dict, ctx: RunContext, cluster: bool = Tru
         "dim_order_status": lookup_initial(orders, "order_status", ctx),
     }
     dims = {name: wh.write(df, GOLD, name, ctx, f"load_{name}") for name, df in frames.items()}
-    fact = fact_sales_initial(silver[(SILVER, "sales_enriched")], dims, ctx, **hot_lists(silver))
+    fact = fact_sales_initial(silver[(SILVER, "sales_enriched")], dims, ctx,
+                              **(hot_lists(silver) if hot is None else hot))
     if cluster:
         fact = cluster_layout(fact, FACT_CLUSTER_COLUMNS)
     dims["fact_sales"] = wh.write(fact, GOLD, "fact_sales", ctx, "load_fact_sales")
@@ -154,8 +161,9 @@ def initial_load(spark: SparkSession, folder: str, ctx: RunContext = INITIAL_LOA
     sources = read_sources(spark, folder)
     tables = ingest_bronze(wh, sources, ctx)
     raw = {name: tables[(BRONZE, name)] for name in SOURCES}
-    tables.update(build_silver(wh, raw, ctx))
-    tables.update(build_gold(wh, tables, ctx, cluster))
+    hot = hot_lists_of_sources(raw)
+    tables.update(build_silver(wh, raw, ctx, hot))
+    tables.update(build_gold(wh, tables, ctx, cluster, hot))
     wh.append_run_log()
     return Mart(wh, tables)
 
