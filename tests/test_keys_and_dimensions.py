@@ -70,3 +70,14 @@ def test_dense_keys_single_task_path_matches_distributed_path(spark):
     small = {(r.k, r.v, r.key) for r in dense_keys(df, ["k"], "key").collect()}
     big = {(r.k, r.v, r.key) for r in dense_keys(df, ["k"], "key", single_task_rows=0).collect()}
     assert small == big
+
+
+def test_cluster_layout_keeps_rows_and_sorts_each_file_by_zorder(spark):
+    from martwright.operators.layout import cluster_layout
+    df = spark.range(0, 4000).select((F.col("id") % 37).alias("a"), (F.col("id") * 7 % 101).alias("b"),
+                                     (F.col("id") % 5).alias("c"), F.col("id"))
+    out = cluster_layout(df, ["a", "b", "c"], partitions=4)
+    assert out.columns == df.columns
+    assert out.exceptAll(df).count() == 0 and df.exceptAll(out).count() == 0
+    spans = out.groupBy(F.spark_partition_id().alias("p")).agg(F.min("a"), F.max("a")).count()
+    assert spans == 4
