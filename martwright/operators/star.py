@@ -45,11 +45,15 @@ def star_frame(star: dict[str, DataFrame], attributes: list[str]) -> DataFrame:
             side = F.broadcast(side)
         out = out.join(side, F.col(fkey) == F.col(f"_{dim}_key"), "left").drop(f"_{dim}_key")
         for c in cols:
-            name = c if c not in fact.columns else f"{dim}_{c}"
-            out = out.withColumnRenamed(f"_{dim}_{c}", name)
+            out = out.withColumnRenamed(f"_{dim}_{c}", attribute_column(fact, dim, c))
     return out
 
 
+def attribute_column(fact: DataFrame, dim: str, column: str) -> str:
+    """Name of a dimension attribute in the joined frame: its own name unless the fact has it."""
+    return column if column not in fact.columns else f"{dim}_{column}"
+
+
 def star_query(star: dict[str, DataFrame], measures: list[str], by: list[str] = (),
                where: Column | None = None, where_attributes: list[str] = ()) -> DataFrame:
     """Group the fact by dimension attributes ``by`` and evaluate the named measures.
@@ -61,6 +65,6 @@ def star_query(star: dict[str, DataFrame], measures: list[str], by: list[str] =
     frame = star_frame(star, needed)
     if where is not None:
         frame = frame.where(where)
-    group = [_qualify(a, star)[1] for a in by]
+    group = [attribute_column(star["fact_sales"], *_qualify(a, star)) for a in by]
     aggs = [MEASURES[m]().alias(m) for m in measures]
     return frame.groupBy(*group).agg(*aggs) if group else frame.agg(*aggs)

@@ -103,11 +103,14 @@ def channel_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Example slice of the star: sales measures by year, product category and channel."""
+    """A slice of the star: sales measures by year, product category and channel, for lines of
+    orders whose status is neither cancelled nor returned (a filter on a dimension attribute)."""
     return evaluate(_star(spark, folder),
                     ["net_sales", "gross_sales", "order_count", "units_sold", "discount_rate",
                      "promoted_sales_share"],
-                    ["year_number", "dim_product.category", "channel_name"])
+                    ["year_number", "dim_product.category", "channel_name"],
+                    where=~F.col("order_status_name").isin("cancelled", "returned"),
+                    where_attributes=["order_status_name"])
 
 
 def customer_lifetime_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,3 +108,23 @@ def test_registry_inserts_only_absent_rules_and_drives_the_suite(spark):
     kept = {r.rule_name for r in rows.join(active, "rule_name", "left_semi").collect()}
     assert "negative_quantity" not in kept and "fact_unknown_customer" in kept
     assert star
+
+
+def test_star_query_groups_by_attributes_and_filters_on_dimensions(spark):
+    from martwright.operators.star import star_query
+    fact = spark.createDataFrame([fact_row(1, 1), fact_row(2, 2, net="5.00"), fact_row(3, 3, ck=2)], FACT_SCHEMA)
+    fact = fact.withColumn("order_status_key", F.when(F.col("sales_key") == 3, 2).otherwise(1).cast("bigint"))
+    status = spark.createDataFrame([(1, "completed", False, False), (2, "cancelled", True, False)],
+                                   "order_status_key bigint, order_status_name string, is_cancelled boolean, "
+                                   "is_returned boolean")
+    star = {"fact_sales": fact, "dim_order_status": status}
+    for name in ("dim_date", "dim_customer", "dim_product", "dim_store", "dim_promotion", "dim_channel",
+                 "dim_payment_method"):
+        star[name] = spark.createDataFrame([], "k bigint")
+    by = {r.order_status_name: r for r in star_query(star, ["net_sales", "order_lines"], ["order_status_name"]).collect()}
+    assert by["completed"].net_sales == D("14.00") and by["cancelled"].order_lines == 1
+    flagged = star_query(star, ["order_lines"], ["dim_order_status.is_cancelled"]).collect()
+    assert sorted((r.dim_order_status_is_cancelled, r.order_lines) for r in flagged) == [(False, 2), (True, 1)]
+    kept = star_query(star, ["order_lines"], where=F.col("order_status_name") != "cancelled",
+                      where_attributes=["order_status_name"]).first()
+    assert kept.order_lines == 2
