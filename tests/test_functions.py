@@ -10,6 +10,7 @@ import hashlib
 
 
 def test_title_case_is_unicode_aware_and_splits_on_spaces_only(spark):
+    # names made up for the test
     df = spark.createDataFrame([("  senbé løtovta ",), ("mary-ann o'neil",), ("ŠAKALU",), (None,)], "s string")
     got = [r[0] for r in df.select(title_case("s")).collect()]
     assert got == ["Senbé Løtovta", "Mary-ann O'neil", "Šakalu", None]

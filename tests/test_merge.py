@@ -61,6 +61,7 @@ def _customers(spark, rows):
 
 def test_scd2_case_only_edit_opens_version_and_new_id_gets_key(spark):
     from datetime import date
+    # customers made up for the test
     base = [(1, "C1", "ana", "a@x", "spain", date(2020, 1, 1), "active"),
             (2, "C2", "bo", "b@x", "peru", date(2020, 1, 1), "active")]
     dim = versioned_initial(_customers(spark, base), "customer", INITIAL_LOAD)
