@@ -15,6 +15,7 @@ from martwright.operators.keys import dense_keys
 from martwright.operators.layout import cluster_layout
 from martwright.operators.promotions import CANDIDATE_COLUMNS, order_lines, promotion_candidates as candidates
 from martwright.plans.initial import FACT_CLUSTER_COLUMNS, GOLD, ingest_bronze, initial_load, initial_mart
+from martwright.plans.report_jobs import STAR_LINES_SQL
 from martwright.session import use_utc
 from martwright.sources.tables import read_sources, read_table, source_row_counts
 from martwright.sources.warehouse import Warehouse
@@ -355,3 +356,51 @@ SELECT order_id, timezone('UTC', order_date) AS order_date, CAST(timezone('UTC',
                         payment_method, total_amount)) AS record_hash
 FROM shop_orders
 """
+
+# DuckDB statements of the enriched sales rows and the row count of every loaded table.
+SALES_ENRICHED_SQL = STAR_LINES_SQL + """
+SELECT e.order_item_id, e.order_id, CAST(strftime(e.d, '%Y%m%d') AS INTEGER) AS order_date_key, e.customer_id,
+       e.store_id, e.channel, e.payment_method, e.status AS order_status,
+       coalesce(e.status = 'cancelled', false) AS is_cancelled, coalesce(e.status = 'returned', false) AS is_returned,
+       e.product_id, e.quantity, e.unit_price, e.gross AS gross_amount, e.pid AS promotion_id,
+       CAST(e.pct AS DECIMAL(5,2)) AS discount_pct, e.discount AS discount_amount, e.net AS net_amount,
+       e.e_customer_name AS customer_name, e.e_category AS category,
+       array_to_string(list_transform(string_split(trim(s.region), ' '),
+                       lambda w: upper(w[1]) || lower(w[2:])), ' ') AS store_region,
+       sha256(concat_ws('||', e.order_id, e.order_item_id,
+                        strftime(timezone('UTC', e.order_date), '%Y-%m-%d %H:%M:%S') ||
+                        CASE WHEN epoch_us(e.order_date) % 1000000 <> 0
+                             THEN '.' || rtrim(lpad(CAST(epoch_us(e.order_date) % 1000000 AS VARCHAR), 6, '0'), '0')
+                             ELSE '' END,
+                        e.customer_id, e.store_id, e.channel, e.payment_method, e.status, e.product_id,
+                        e.quantity, e.unit_price, e.pid)) AS fact_record_hash
+FROM enriched e LEFT JOIN stores s ON e.store_id = s.store_id
+"""
+
+TABLE_ROW_COUNTS_SQL = STAR_LINES_SQL + """
+SELECT 'bronze' AS layer, 'customers' AS table_name, (SELECT count(*) FROM customers) AS row_count
+UNION ALL SELECT 'bronze', 'products', (SELECT count(*) FROM products)
+UNION ALL SELECT 'bronze', 'stores', (SELECT count(*) FROM stores)
+UNION ALL SELECT 'bronze', 'promotions', (SELECT count(*) FROM promotions)
+UNION ALL SELECT 'bronze', 'shop_orders', (SELECT count(*) FROM shop_orders)
+UNION ALL SELECT 'bronze', 'order_items', (SELECT count(*) FROM order_items)
+UNION ALL SELECT 'silver', 'customers_clean', (SELECT count(*) FROM customers)
+UNION ALL SELECT 'silver', 'products_clean', (SELECT count(*) FROM products)
+UNION ALL SELECT 'silver', 'stores_clean', (SELECT count(*) FROM stores)
+UNION ALL SELECT 'silver', 'promotions_clean', (SELECT count(*) FROM promotions)
+UNION ALL SELECT 'silver', 'orders_clean', (SELECT count(*) FROM shop_orders)
+UNION ALL SELECT 'silver', 'order_items_clean', (SELECT count(*) FROM order_items)
+UNION ALL SELECT 'silver', 'promotion_resolution', (SELECT count(*) FROM win)
+UNION ALL SELECT 'silver', 'sales_enriched', (SELECT count(*) FROM enriched)
+UNION ALL SELECT 'gold', 'dim_customer', (SELECT count(*) + 1 FROM customers WHERE customer_id IS NOT NULL)
+UNION ALL SELECT 'gold', 'dim_product', (SELECT count(*) + 1 FROM products WHERE product_id IS NOT NULL)
+UNION ALL SELECT 'gold', 'dim_store', (SELECT count(*) + 1 FROM stores WHERE store_id IS NOT NULL)
+UNION ALL SELECT 'gold', 'dim_promotion', (SELECT count(*) + 1 FROM promotions WHERE promotion_id IS NOT NULL)
+UNION ALL SELECT 'gold', 'dim_date', (SELECT CAST(max(d) - min(d) + 1 AS BIGINT) FROM o)
+UNION ALL SELECT 'gold', 'dim_channel',
+          (SELECT count(DISTINCT channel) + 1 FROM o WHERE channel <> 'unknown')
+UNION ALL SELECT 'gold', 'dim_payment_method',
+          (SELECT count(DISTINCT payment_method) + 1 FROM o WHERE payment_method <> 'unknown')
+UNION ALL SELECT 'gold', 'dim_order_status', (SELECT count(DISTINCT status) + 1 FROM o WHERE status <> 'unknown')
+UNION ALL SELECT 'gold', 'fact_sales', (SELECT count(*) FROM fact)
+"""

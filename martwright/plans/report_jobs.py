@@ -155,9 +155,9 @@ def approx_line_amount_quantiles(spark: SparkSession, folder: str, accuracy: int
 # member) each fact row reaches through its surrogate keys.
 STAR_LINES_SQL = """
 WITH o AS (SELECT order_id, customer_id, store_id, lower(trim(channel)) AS channel,
-                  lower(trim(order_status)) AS status,
-                  CAST(timezone('UTC', order_date) AS DATE) AS d FROM shop_orders),
-     li AS (SELECT order_item_id, order_id, product_id, quantity,
+                  lower(trim(order_status)) AS status, lower(trim(payment_method)) AS payment_method,
+                  order_date, CAST(timezone('UTC', order_date) AS DATE) AS d FROM shop_orders),
+     li AS (SELECT order_item_id, order_id, product_id, quantity, unit_price,
                    CAST(quantity * unit_price AS DECIMAL(18,2)) AS gross FROM order_items),
      p AS (SELECT promotion_id, product_id, start_date, end_date, discount_pct,
                   lower(trim(channel)) AS ch FROM promotions),
@@ -170,9 +170,13 @@ WITH o AS (SELECT order_id, customer_id, store_id, lower(trim(channel)) AS chann
                     AND (p.ch = o.channel OR p.ch = 'all')),
      win AS (SELECT order_item_id, promotion_id, discount_pct FROM cand WHERE rn = 1),
      enr AS (SELECT o.order_id, li.order_item_id, o.customer_id, o.store_id, o.channel, o.status, o.d,
-                    li.product_id, li.quantity, li.gross,
+                    o.payment_method, o.order_date, li.product_id, li.quantity, li.unit_price, li.gross,
                     CASE WHEN w.order_item_id IS NULL THEN -1 ELSE w.promotion_id END AS pid,
-                    CASE WHEN w.order_item_id IS NULL THEN 0 ELSE w.discount_pct END AS pct
+                    CASE WHEN w.order_item_id IS NULL THEN 0 ELSE w.discount_pct END AS pct,
+                    array_to_string(list_transform(string_split(trim(c.customer_name), ' '),
+                                    lambda w: upper(w[1]) || lower(w[2:])), ' ') AS e_customer_name,
+                    array_to_string(list_transform(string_split(trim(pr.category), ' '),
+                                    lambda w: upper(w[1]) || lower(w[2:])), ' ') AS e_category
              FROM o JOIN li ON o.order_id = li.order_id
              LEFT JOIN win w ON li.order_item_id = w.order_item_id
              LEFT JOIN customers c ON o.customer_id = c.customer_id
@@ -291,3 +295,4 @@ SELECT customer_id, min(d) AS first_order_day, max(d) AS last_order_day,
        count(DISTINCT order_id) AS order_count, CAST(sum(net) AS DECIMAL(28,2)) AS net_sales
 FROM enriched WHERE customer_id IS NOT NULL GROUP BY ALL
 """
+
