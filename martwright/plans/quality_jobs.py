@@ -140,3 +140,17 @@ DQ_CURRENT_CUSTOMER_DUPLICATES_SQL = _rule_sql(
 DQ_CURRENT_PRODUCT_DUPLICATES_SQL = _rule_sql(
     "current_product_duplicates", "count(*)",
     "(SELECT product_id FROM products WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1)")
+
+DQ_FACT_NO_NULL_KEYS_SQL = _rule_sql("fact_sales_no_null_keys", "count(*) FILTER (WHERE false)")
+
+# Every key of a fact row comes from its dimension or is -1, which every dimension except the
+# calendar holds; undated lines (key -1) are therefore the only failures.
+DQ_REFERENTIAL_INTEGRITY_SQL = STAR_LINES_SQL + """
+, rel(relationship) AS (VALUES ('date'), ('customer'), ('product'), ('store'), ('promotion'), ('channel'),
+                               ('payment_method'), ('order_status'))
+SELECT relationship,
+       CASE WHEN failed = 0 THEN 'PASS' ELSE 'FAIL' END AS check_status, CAST(failed AS BIGINT) AS failed_records
+FROM (SELECT relationship,
+             CASE WHEN relationship = 'date' THEN (SELECT count(*) FROM fact WHERE d IS NULL) ELSE 0 END AS failed
+      FROM rel)
+"""

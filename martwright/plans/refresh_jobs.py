@@ -171,3 +171,28 @@ def incremental_changes(spark: SparkSession, folder: str,
     t = timestamp_lit(since)
     kind = F.when(F.col("created_at") > t, F.lit("new")).when(F.col("updated_at") > t, F.lit("corrected"))
     return fact.select("order_item_id", "order_id", kind.alias("change_kind")).where(F.col("change_kind").isNotNull())
+
+
+# DuckDB statement of the change detection: customers upserted with their batch (kept rows,
+# batch rows replacing every row of their id, new ids), hashed on raw values, compared with
+# the initial dimension's current versions.
+DETECT_CHANGES_SQL = """
+WITH b AS (SELECT DISTINCT * FROM customer_batch),
+     snap AS (SELECT c.* FROM customers c WHERE c.customer_id NOT IN (SELECT customer_id FROM b)
+              UNION ALL SELECT b.* FROM customers c JOIN b ON c.customer_id = b.customer_id
+              UNION ALL SELECT b.* FROM b WHERE b.customer_id NOT IN (SELECT customer_id FROM customers)),
+     h AS (SELECT DISTINCT customer_id,
+                  sha256(concat_ws('||', customer_code, customer_name, email, country, signup_date,
+                                   customer_status)) AS record_hash
+           FROM snap WHERE customer_id IS NOT NULL),
+     cur AS (SELECT customer_id,
+                    sha256(concat_ws('||', customer_code, customer_name, email, country, signup_date,
+                                     customer_status)) AS record_hash
+             FROM customers WHERE customer_id IS NOT NULL)
+SELECT h.customer_id, h.record_hash,
+       CASE WHEN EXISTS (SELECT 1 FROM cur WHERE cur.customer_id = h.customer_id) THEN 'changed' ELSE 'new' END
+           AS change_type
+FROM h
+WHERE NOT EXISTS (SELECT 1 FROM cur WHERE cur.customer_id = h.customer_id
+                                      AND coalesce(cur.record_hash, '') = coalesce(h.record_hash, ''))
+"""
