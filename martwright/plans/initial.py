@@ -86,15 +86,14 @@ def ingest_bronze(wh: Warehouse, sources: dict[str, DataFrame], ctx: RunContext)
     A table that fails to copy is logged as FAILED with its error; the run log is appended
     before the error is raised.
     """
-    out = {}
+    tasks = {(BRONZE, name): (lambda n=name, df=df: wh.write(spread(with_lineage(df, ctx), SOURCE_KEYS[n]), BRONZE,
+                                                              n, ctx, "bronze_ingest"))
+             for name, df in sources.items()}
     try:
-        for name, df in sources.items():
-            out[(BRONZE, name)] = wh.write(spread(with_lineage(df, ctx), SOURCE_KEYS[name]), BRONZE, name, ctx,
-                                           "bronze_ingest")
+        return wh.write_all(tasks)
     except Exception:
         wh.append_run_log()
         raise
-    return out
 
 
 def hot_lists(silver: dict) -> dict:
@@ -105,10 +104,8 @@ def hot_lists(silver: dict) -> dict:
 
 def build_silver(wh: Warehouse, raw: dict[str, DataFrame], ctx: RunContext, hot: dict | None = None) -> dict:
     """Clean the six raw tables, resolve promotions, then enrich every order line."""
-    out = {}
-    for name in SOURCES:
-        out[(SILVER, CLEAN_TABLE[name])] = wh.write(CLEANERS[name](raw[name], ctx), SILVER, CLEAN_TABLE[name],
-                                                   ctx, f"clean_{name}")
+    out = wh.write_all({(SILVER, CLEAN_TABLE[name]): (lambda n=name: wh.write(
+        CLEANERS[n](raw[n], ctx), SILVER, CLEAN_TABLE[n], ctx, f"clean_{n}")) for name in SOURCES})
     orders, lines = out[(SILVER, "orders_clean")], out[(SILVER, "order_items_clean")]
     hot = hot_lists(out) if hot is None else hot
     candidates = promotion_candidates(order_lines(lines, orders), out[(SILVER, "promotions_clean")],
@@ -131,17 +128,18 @@ def hot_lists_of_sources(raw: dict[str, DataFrame]) -> dict:
 def build_gold(wh: Warehouse, silver: dict, ctx: RunContext, cluster: bool = True, hot: dict | None = None) -> dict:
     """Eight dimensions with unknown members, then the fact clustered for data skipping."""
     orders = silver[(SILVER, "orders_clean")]
-    frames = {
-        "dim_customer": versioned_initial(silver[(SILVER, "customers_clean")], "customer", ctx),
-        "dim_product": versioned_initial(silver[(SILVER, "products_clean")], "product", ctx),
-        "dim_store": versioned_initial(silver[(SILVER, "stores_clean")], "store", ctx),
-        "dim_promotion": promotion_initial(silver[(SILVER, "promotions_clean")], ctx),
-        "dim_date": calendar_span(orders),
-        "dim_channel": lookup_initial(orders, "channel", ctx),
-        "dim_payment_method": lookup_initial(orders, "payment_method", ctx),
-        "dim_order_status": lookup_initial(orders, "order_status", ctx),
+    builders = {
+        "dim_customer": lambda: versioned_initial(silver[(SILVER, "customers_clean")], "customer", ctx),
+        "dim_product": lambda: versioned_initial(silver[(SILVER, "products_clean")], "product", ctx),
+        "dim_store": lambda: versioned_initial(silver[(SILVER, "stores_clean")], "store", ctx),
+        "dim_promotion": lambda: promotion_initial(silver[(SILVER, "promotions_clean")], ctx),
+        "dim_date": lambda: calendar_span(orders),
+        "dim_channel": lambda: lookup_initial(orders, "channel", ctx),
+        "dim_payment_method": lambda: lookup_initial(orders, "payment_method", ctx),
+        "dim_order_status": lambda: lookup_initial(orders, "order_status", ctx),
     }
-    dims = {name: wh.write(df, GOLD, name, ctx, f"load_{name}") for name, df in frames.items()}
+    dims = wh.write_all({name: (lambda n=name, b=build: wh.write(b(), GOLD, n, ctx, f"load_{n}"))
+                         for name, build in builders.items()})
     fact = fact_sales_initial(silver[(SILVER, "sales_enriched")], dims, ctx,
                               **(hot_lists(silver) if hot is None else hot))
     if cluster:

@@ -68,18 +68,15 @@ def refresh(spark: SparkSession, initial: Mart, batches: dict[str, DataFrame],
     run = _Steps(wh, ctx, resume)
     tables = {}
 
-    for name in SOURCES:
-        tables[(BRONZE, name)] = run.table(
-            BRONZE, name, "bronze_upsert",
-            lambda n=name: upsert(initial.get(BRONZE, n), batches[n], SOURCE_KEYS[n], bronze_stamps(ctx),
-                                  marker="_change", conflicts=KEY_CONFLICTS[n]),
-            marker="_change")
+    tables.update(wh.write_all({(BRONZE, name): (lambda n=name: run.table(
+        BRONZE, n, "bronze_upsert",
+        lambda: upsert(initial.get(BRONZE, n), batches[n], SOURCE_KEYS[n], bronze_stamps(ctx), marker="_change",
+                       conflicts=KEY_CONFLICTS[n]),
+        marker="_change")) for name in SOURCES}))
     _checkpoint(stop_after, "bronze")
 
-    for name in SOURCES:
-        t = CLEAN_TABLE[name]
-        tables[(SILVER, t)] = run.table(SILVER, t, f"clean_{name}",
-                                        lambda n=name: CLEANERS[n](tables[(BRONZE, n)], ctx))
+    tables.update(wh.write_all({(SILVER, CLEAN_TABLE[name]): (lambda n=name: run.table(
+        SILVER, CLEAN_TABLE[n], f"clean_{n}", lambda: CLEANERS[n](tables[(BRONZE, n)], ctx))) for name in SOURCES}))
     orders, lines = tables[(SILVER, "orders_clean")], tables[(SILVER, "order_items_clean")]
     hot = hot_lists(tables)
     resolution = run.table(SILVER, "promotion_resolution", "promotion_resolution", lambda: resolve_promotions(
@@ -92,19 +89,20 @@ def refresh(spark: SparkSession, initial: Mart, batches: dict[str, DataFrame],
     _checkpoint(stop_after, "silver")
 
     star = initial.star()
-    dims = {}
+    loads = {}
     for kind, clean in (("customer", "customers_clean"), ("product", "products_clean"), ("store", "stores_clean")):
         key, bid, attrs, _ = VERSIONED[kind]
-        dims[f"dim_{kind}"] = run.table(GOLD, f"dim_{kind}", f"scd2_{kind}", lambda k=kind, c=clean, key=key, bid=bid,
-                                        attrs=attrs: scd2(star[f"dim_{k}"], tables[(SILVER, c)], key, bid, attrs, ctx))
-    dims["dim_promotion"] = run.table(GOLD, "dim_promotion", "scd1_promotion", lambda: scd1(
+        loads[f"dim_{kind}"] = (lambda k=kind, c=clean, key=key, bid=bid, attrs=attrs: run.table(
+            GOLD, f"dim_{k}", f"scd2_{k}", lambda: scd2(star[f"dim_{k}"], tables[(SILVER, c)], key, bid, attrs, ctx)))
+    loads["dim_promotion"] = lambda: run.table(GOLD, "dim_promotion", "scd1_promotion", lambda: scd1(
         star["dim_promotion"], tables[(SILVER, "promotions_clean")], "promotion_key", "promotion_id",
         PROMOTION_ATTRIBUTES, ctx))
     for kind in ("channel", "payment_method", "order_status"):
-        dims[f"dim_{kind}"] = run.table(GOLD, f"dim_{kind}", f"refresh_dim_{kind}",
-                                        lambda k=kind: lookup_refresh(star[f"dim_{k}"], orders, k, ctx))
-    dims["dim_date"] = run.table(GOLD, "dim_date", "extend_calendar",
-                                 lambda: calendar_extend(star["dim_date"], orders))
+        loads[f"dim_{kind}"] = (lambda k=kind: run.table(GOLD, f"dim_{k}", f"refresh_dim_{k}",
+                                                         lambda: lookup_refresh(star[f"dim_{k}"], orders, k, ctx)))
+    loads["dim_date"] = lambda: run.table(GOLD, "dim_date", "extend_calendar",
+                                          lambda: calendar_extend(star["dim_date"], orders))
+    dims = wh.write_all(loads)
     tables.update({(GOLD, n): df for n, df in dims.items()})
     _checkpoint(stop_after, "dimensions")
 

@@ -8,6 +8,7 @@ the written files instead of recomputing the whole plan.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -108,6 +109,22 @@ class Warehouse:
             self.record(ctx, process, layer, name, start, "SUCCESS", int(got.get("rows", 0)), 0, before, None)
         return self.read(layer, name)
 
+    def write_all(self, tasks: dict, max_parallel: int = 8) -> dict:
+        """Run independent table loads concurrently; returns their results under the same keys.
+
+        Each task is a callable that builds and writes one table. Spark runs the jobs of
+        different threads side by side, so small tables do not wait for each other. Every
+        task runs to its end (a failure is logged by ``write``); the first error is raised.
+        """
+        if not tasks:
+            return {}
+        with ThreadPoolExecutor(max_workers=min(max_parallel, len(tasks))) as pool:
+            futures = {key: pool.submit(task) for key, task in tasks.items()}
+        errors = [f.exception() for f in futures.values() if f.exception() is not None]
+        if errors:
+            raise errors[0]
+        return {key: f.result() for key, f in futures.items()}
+
     def record(self, ctx, process, layer, name, start, status, inserted, updated, deleted, error) -> None:
         end = _clock()
         self.log.append((ctx.run_id, process, layer, name, start, end, status,
