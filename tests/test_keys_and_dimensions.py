@@ -81,3 +81,22 @@ def test_cluster_layout_keeps_rows_and_sorts_each_file_by_zorder(spark):
     assert out.exceptAll(df).count() == 0 and df.exceptAll(out).count() == 0
     spans = out.groupBy(F.spark_partition_id().alias("p")).agg(F.min("a"), F.max("a")).count()
     assert spans == 4
+
+
+def test_hot_keys_are_bounded_and_exact(spark):
+    from martwright.operators.skew import hot_keys
+    # one key holds a third of the rows, the rest are spread thinly
+    df = spark.range(0, 3000).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"))
+    assert hot_keys(df, "k", 0.01) == [7]
+    assert len(hot_keys(spark.range(0, 1000).select((F.col("id") % 50).alias("k")), "k", 0.01)) == 50
+    assert hot_keys(spark.range(0, 1000).select((F.col("id") % 50).alias("k")), "k", 0.05) == []
+
+
+def test_spread_partitions_a_single_split_by_key(spark):
+    from martwright.plans.initial import spread
+    one = spark.range(0, 100).coalesce(1)
+    spread_out = spread(one, "id")
+    assert spread_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in spread_out.collect()) == list(range(100))
+    many = spark.range(0, 100, numPartitions=spark.sparkContext.defaultParallelism)
+    assert spread(many, "id") is many
