@@ -93,6 +93,20 @@ def top_sellers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "product_id", "net_sales")
 
 
+def net_sales_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales, units and lines per product id (all versions of a product together)."""
+    return evaluate(_star(spark, folder), ["net_sales", "units_sold", "order_lines"], ["dim_product.product_id"])
+
+
+def top_categories(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The k best-selling product categories by net sales, ties broken by category name."""
+    by_category = evaluate(_star(spark, folder), ["net_sales"], ["dim_product.category"])
+    order = [F.col("net_sales").desc_nulls_last(), F.col("category").asc_nulls_last()]
+    ranked = by_category.orderBy(*order).limit(k)
+    return ranked.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "category",
+                         "net_sales")
+
+
 def channel_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each channel's share of total net sales; the window runs over the aggregated channel rows."""
     by_channel = evaluate(_star(spark, folder), ["net_sales"], ["channel_name"])
@@ -296,3 +310,15 @@ SELECT customer_id, min(d) AS first_order_day, max(d) AS last_order_day,
 FROM enriched WHERE customer_id IS NOT NULL GROUP BY ALL
 """
 
+NET_SALES_BY_PRODUCT_SQL = STAR_LINES_SQL + """
+SELECT dim_product_id AS product_id, CAST(sum(net) AS DECIMAL(24,2)) AS net_sales,
+       CAST(sum(quantity) AS BIGINT) AS units_sold, count(*) AS order_lines
+FROM fact GROUP BY ALL
+"""
+
+TOP_CATEGORIES_SQL = STAR_LINES_SQL + """
+, by_category AS (SELECT category, CAST(sum(net) AS DECIMAL(24,2)) AS net_sales FROM fact GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY net_sales DESC NULLS LAST, category NULLS LAST) AS INTEGER) AS rank,
+       category, net_sales
+FROM by_category ORDER BY net_sales DESC NULLS LAST, category NULLS LAST LIMIT 5
+"""
