@@ -11,7 +11,6 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martwright.context import RunContext, timestamp_lit, utc
 from martwright.functions.text import lower_trim

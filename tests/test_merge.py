@@ -1,4 +1,3 @@
-from datetime import datetime, timezone
 from decimal import Decimal as D
 
 import pytest
