@@ -130,7 +130,7 @@ def _signature(cols: list[str]) -> Column:
 
 
 def merge_fact(fact: DataFrame, staged: DataFrame, ctx: RunContext, hash_only: bool = False,
-               marker: str | None = None) -> DataFrame:
+               marker: str | None = None, affected: DataFrame | None = None) -> DataFrame:
     """Merge refreshed sales lines into the fact by order_item_id.
 
     ``staged`` holds resolved keys, measures and source_record_hash, with the refresh
@@ -144,6 +144,11 @@ def merge_fact(fact: DataFrame, staged: DataFrame, ctx: RunContext, hash_only: b
     When an id has several rows, rows with identical content are paired first, and the
     rest are paired in sales_key order on the fact side and content order on the staged
     side, so a second run with the same input changes nothing.
+
+    ``affected`` (a frame of order_item_id) limits the comparison to lines whose order, line
+    or promotions changed; every other staged line equals its stored row, so the result is
+    the same while the pairing shuffles only the changed part. The untouched fact then
+    passes through once, joined to the (small) set of rewrites.
     """
     now = ctx.now_lit()
     spark = fact.sparkSession
@@ -151,9 +156,14 @@ def merge_fact(fact: DataFrame, staged: DataFrame, ctx: RunContext, hash_only: b
     compare = ["source_record_hash"] if hash_only else ["source_record_hash", *FACT_MEASURES]
     payload = ["order_id", *FACT_KEYS, *FACT_MEASURES, "source_record_hash"]
     # Staged rows get a stable row id: checkpointing fixes their partitions and order.
+    compared = fact
+    if affected is not None:
+        ids = affected.select("order_item_id").distinct()
+        staged = staged.join(ids, "order_item_id", "left_semi")
+        compared = fact.join(ids, "order_item_id", "left_semi")
     s = staged.select("order_item_id", *payload).withColumn("_sig", _signature(compare)).checkpoint(eager=True) \
               .withColumn("_sid", F.monotonically_increasing_id())
-    t = incremental_defaults(fact).select("order_item_id", "sales_key", _signature(compare).alias("_sig"))
+    t = incremental_defaults(compared).select("order_item_id", "sales_key", _signature(compare).alias("_sig"))
 
     # Round 1: pair rows of equal content; round 2: pair the rest by position within the id.
     # Both rounds work on narrow (id, signature, row reference) rows.

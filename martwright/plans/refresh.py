@@ -59,10 +59,34 @@ def staged_fact_rows(enriched: DataFrame, dims: dict[str, DataFrame], hot: dict
                                                  "source_record_hash")
 
 
+def affected_lines(initial: Mart, batches: dict[str, DataFrame], lines: DataFrame) -> DataFrame:
+    """order_item_id of refreshed lines whose fact row can change: lines of batch orders, batch
+    lines, and lines of products that a batch promotion moves to or from.
+
+    Customer, product and store edits change no measure or hash of a line, so they are not
+    included.
+    """
+    orders = batches["shop_orders"].select("order_id").distinct()
+    items = batches["order_items"].select("order_item_id").distinct()
+    promo = batches["promotions"]
+    touched = promo.select("product_id").unionByName(
+        initial.get(BRONZE, "promotions").join(promo.select("promotion_id").where(F.col("promotion_id").isNotNull()),
+                                               "promotion_id", "left_semi").select("product_id")).distinct()
+    by_order = lines.join(orders, "order_id", "left_semi").select("order_item_id")
+    by_item = lines.join(items, "order_item_id", "left_semi").select("order_item_id")
+    by_product = lines.join(touched, "product_id", "left_semi").select("order_item_id")
+    return by_order.unionByName(by_item).unionByName(by_product).distinct()
+
+
 def refresh(spark: SparkSession, initial: Mart, batches: dict[str, DataFrame],
             ctx: RunContext = INCREMENTAL_REFRESH, warehouse: Warehouse | None = None,
-            stop_after: str | None = None, resume: bool = True, hash_only: bool = False) -> Mart:
-    """Apply the change batches to the initial mart and return the refreshed mart."""
+            stop_after: str | None = None, resume: bool = True, hash_only: bool = False,
+            changed_only: bool = True) -> Mart:
+    """Apply the change batches to the initial mart and return the refreshed mart.
+
+    ``changed_only`` compares only the lines a batch can affect in the fact merge; False
+    compares the whole refreshed snapshot with the whole fact.
+    """
     use_utc(spark)
     wh = warehouse or Warehouse.fresh(spark, "refresh")
     run = _Steps(wh, ctx, resume)
@@ -106,9 +130,10 @@ def refresh(spark: SparkSession, initial: Mart, batches: dict[str, DataFrame],
     tables.update({(GOLD, n): df for n, df in dims.items()})
     _checkpoint(stop_after, "dimensions")
 
+    affected = affected_lines(initial, batches, lines) if changed_only else None
     tables[(GOLD, "fact_sales")] = run.table(GOLD, "fact_sales", "merge_fact", lambda: merge_fact(
         star["fact_sales"], staged_fact_rows(tables[(SILVER, "sales_enriched")], dims, hot), ctx, hash_only=hash_only,
-        marker="_change"), marker="_change")
+        marker="_change", affected=affected), marker="_change")
     wh.append_run_log()
     return Mart(wh, tables)
 

@@ -22,6 +22,8 @@ def build_session(master: str | None = None, app_name: str = "martwright",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128MB",
         "spark.ui.enabled": "false",
+        # Checkpoint files of frames that are no longer referenced are removed by Spark itself.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
