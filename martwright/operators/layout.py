@@ -16,16 +16,27 @@ from pyspark.sql import functions as F
 BITS = 16
 
 
-def _scaled(c: str, lo: float, hi: float) -> Column:
+def _numeric(df: DataFrame, c: str) -> Column:
+    """A clustering column as a number: days for dates, microseconds for timestamps."""
+    kind = df.schema[c].dataType.simpleString()
+    if kind == "date":
+        return F.unix_date(F.col(c)).cast("double")
+    if kind.startswith("timestamp"):
+        return F.unix_micros(F.col(c)).cast("double")
+    return F.col(c).cast("double")
+
+
+def _scaled(value: Column, lo: float, hi: float) -> Column:
     span = max(hi - lo, 1.0)
-    v = (F.col(c).cast("double") - F.lit(lo)) * F.lit((2 ** BITS - 1) / span)
+    v = (value - F.lit(lo)) * F.lit((2 ** BITS - 1) / span)
     return F.coalesce(F.least(F.greatest(v, F.lit(0.0)), F.lit(float(2 ** BITS - 1))), F.lit(0.0)).cast("long")
 
 
 def zorder_value(df: DataFrame, cols: list[str]) -> Column:
     """Interleaved-bit value of ``cols``; the bounds are one aggregate row."""
-    bounds = df.agg(*[x for c in cols for x in (F.min(c).cast("double"), F.max(c).cast("double"))]).first()
-    scaled = [_scaled(c, bounds[2 * i] or 0.0, bounds[2 * i + 1] or 0.0) for i, c in enumerate(cols)]
+    values = [_numeric(df, c) for c in cols]
+    bounds = df.agg(*[x for v in values for x in (F.min(v), F.max(v))]).first()
+    scaled = [_scaled(v, bounds[2 * i] or 0.0, bounds[2 * i + 1] or 0.0) for i, v in enumerate(values)]
     n = len(cols)
     terms = [F.shiftleft(F.col(f"_z{i}").bitwiseAND(F.shiftleft(F.lit(1).cast("long"), b)), b * (n - 1) + i)
              for b in range(BITS) for i in range(n)]

@@ -33,6 +33,9 @@ GOLD_TABLES = ["dim_customer", "dim_product", "dim_store", "dim_promotion", "dim
                "dim_payment_method", "dim_order_status", "fact_sales"]
 LAYOUT = {BRONZE: list(SOURCES), SILVER: SILVER_TABLES, GOLD: GOLD_TABLES}
 FACT_CLUSTER_COLUMNS = ["order_date_key", "customer_key", "product_key"]
+# Clustering of the dimensions that reports and key lookups filter on.
+DIMENSION_CLUSTER_COLUMNS = {"dim_customer": ["customer_id"], "dim_product": ["product_id"],
+                             "dim_promotion": ["product_id", "start_date", "end_date"]}
 
 
 @dataclass
@@ -138,7 +141,11 @@ def build_gold(wh: Warehouse, silver: dict, ctx: RunContext, cluster: bool = Tru
         "dim_payment_method": lambda: lookup_initial(orders, "payment_method", ctx),
         "dim_order_status": lambda: lookup_initial(orders, "order_status", ctx),
     }
-    dims = wh.write_all({name: (lambda n=name, b=build: wh.write(b(), GOLD, n, ctx, f"load_{n}"))
+    def layout(name: str, df: DataFrame) -> DataFrame:
+        cols = DIMENSION_CLUSTER_COLUMNS.get(name)
+        return cluster_layout(df, cols) if cluster and cols else df
+
+    dims = wh.write_all({name: (lambda n=name, b=build: wh.write(layout(n, b()), GOLD, n, ctx, f"load_{n}"))
                          for name, build in builders.items()})
     fact = fact_sales_initial(silver[(SILVER, "sales_enriched")], dims, ctx,
                               **(hot_lists(silver) if hot is None else hot))

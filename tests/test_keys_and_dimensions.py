@@ -100,3 +100,11 @@ def test_spread_partitions_a_single_split_by_key(spark):
     assert sorted(r.id for r in spread_out.collect()) == list(range(100))
     many = spark.range(0, 100, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(many, "id") is many
+
+
+def test_cluster_layout_accepts_date_columns(spark):
+    from martwright.operators.layout import cluster_layout
+    df = spark.createDataFrame([(1, date(2024, 1, 1), None), (2, date(2023, 5, 1), date(2024, 2, 1)),
+                                (3, None, date(2025, 1, 1))], "product_id bigint, start_date date, end_date date")
+    out = cluster_layout(df, ["product_id", "start_date", "end_date"], partitions=2)
+    assert sorted(out.collect()) == sorted(df.collect())
