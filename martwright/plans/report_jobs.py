@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 
 from martwright.functions.text import title_case
+from martwright.operators.skew import hot_keys, salted_join
 from martwright.operators.star import star_query as evaluate
 from martwright.plans.initial import initial_mart
 from martwright.session import use_utc
@@ -149,11 +150,12 @@ def approx_monthly_customers(spark: SparkSession, folder: str, rsd: float = 0.01
 
 def approx_line_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles and 99th percentile of line amounts per product category."""
-    lines = read_table(spark, folder, "order_items").select("product_id", "line_amount") \
+    lines = read_table(spark, folder, "order_items").select("order_item_id", "product_id", "line_amount") \
         .where(F.col("line_amount").isNotNull())
     products = read_table(spark, folder, "products").dropDuplicates(["product_id"]) \
-        .select("product_id", title_case("category").alias("category"))
-    joined = lines.join(products, "product_id")
+        .select(F.col("product_id").alias("_product_id"), title_case("category").alias("category"))
+    joined = salted_join(lines, products, "product_id", "_product_id", "inner", hot_keys(lines, "product_id"),
+                         ["order_item_id", "line_amount"])
     q = F.percentile_approx(F.col("line_amount").cast("double"), [0.25, 0.5, 0.75, 0.99], accuracy)
     return (joined.groupBy("category").agg(q.alias("_q"))
             .select("category", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75", "p99"])]))
