@@ -178,13 +178,19 @@ def scd2(dim: DataFrame, snapshot: DataFrame, key: str, bid: str, attrs: list[st
     return kept.unionByName(opened.select(*dim.columns))
 
 
-def _standin(c: str, dtype: str) -> Column:
-    col = F.col(c)
-    if c == "start_date":
+def _standin(column: str, role: str, dtype: str) -> Column:
+    """Comparison value of an attribute with NULL replaced by its stand-in.
+
+    ``role`` names the attribute: a start date stands in as 1900-01-01, an end date as
+    9999-12-31, a channel as '' and is compared in lower case; other text as '', decimals as
+    0 and other numbers as -1.
+    """
+    col = F.col(column)
+    if role == "start_date":
         return F.coalesce(col, F.lit("1900-01-01").cast("date"))
-    if c == "end_date":
+    if role == "end_date":
         return F.coalesce(col, F.lit("9999-12-31").cast("date"))
-    if c == "channel":
+    if role == "channel":
         return F.coalesce(F.lower(col), F.lit(""))
     if dtype == "string":
         return F.coalesce(col, F.lit(""))
@@ -208,12 +214,8 @@ def scd1(dim: DataFrame, snapshot: DataFrame, key: str, bid: str, attrs: list[st
     types = dict((f.name, f.dataType.simpleString()) for f in dim.schema.fields)
     new_vals = snap.select(F.col(bid).alias("_sid"), *[F.col(a).alias(f"_new_{a}") for a in attrs])
     joined = dim.join(new_vals, F.col(bid) == F.col("_sid"), "left")
-    differs = F.lit(False)
-    for a in attrs:
-        old = _standin(a, types[a])
-        new = _standin(f"_new_{a}", types[a]) if a not in ("start_date", "end_date", "channel") else \
-            _standin_named(f"_new_{a}", a)
-        differs = differs | (old != new)
+    differs = reduce(lambda x, y: x | y, [_standin(a, a, types[a]) != _standin(f"_new_{a}", a, types[a])
+                                          for a in attrs])
     hit = F.col("_sid").isNotNull() & differs
     updated = joined.withColumns({
         **{a: F.when(hit, F.col(f"_new_{a}")).otherwise(F.col(a)) for a in attrs},
@@ -224,11 +226,3 @@ def scd1(dim: DataFrame, snapshot: DataFrame, key: str, bid: str, attrs: list[st
     fresh = dense_keys(fresh, [bid], key, start=next_key(dim, key))
     return updated.unionByName(fresh.select(*dim.columns))
 
-
-def _standin_named(column: str, role: str) -> Column:
-    col = F.col(column)
-    if role == "start_date":
-        return F.coalesce(col, F.lit("1900-01-01").cast("date"))
-    if role == "end_date":
-        return F.coalesce(col, F.lit("9999-12-31").cast("date"))
-    return F.coalesce(F.lower(col), F.lit(""))
