@@ -59,9 +59,11 @@ def resolve_keys(sales: DataFrame, dims: dict[str, DataFrame], incremental: bool
         out = (salted_join(out, cur, "_lookup", f"_{bid}", "left", hot[bid], ["order_item_id", "order_id"])
                .drop(f"_{bid}", "_lookup")
                .withColumn(key, F.coalesce(F.col(key), F.lit(UNKNOWN_KEY).cast("bigint"))))
+    # Most lines carry no promotion, so the no-promotion member (-1) is always a hot key.
     promo = dims["dim_promotion"].select(F.col("promotion_id").alias("_promotion_id"), "promotion_key")
-    out = (out.join(promo, F.coalesce(F.col("promotion_id"), F.lit(UNKNOWN_KEY)) == F.col("_promotion_id"), "left")
-           .drop("_promotion_id")
+    out = out.withColumn("_lookup", F.coalesce(F.col("promotion_id"), F.lit(UNKNOWN_KEY).cast("bigint")))
+    out = (salted_join(out, promo, "_lookup", "_promotion_id", "left", [UNKNOWN_KEY], ["order_item_id", "order_id"])
+           .drop("_promotion_id", "_lookup")
            .withColumn("promotion_key", F.coalesce(F.col("promotion_key"), F.lit(UNKNOWN_KEY).cast("bigint"))))
     for kind, (key, name, column) in LOOKUPS.items():
         dim = dims[f"dim_{kind}"]
