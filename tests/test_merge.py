@@ -107,3 +107,25 @@ def test_upsert_replace_policy_for_keys_without_uniqueness(spark):
     batch = spark.createDataFrame([(1, "x", "s"), (1, "y", "s"), (2, "z", "s")], T)
     out = upsert(target, batch, "id", marker="chg", conflicts="replace").collect()
     assert sorted((r.id, r.v, r.chg) for r in out) == [(1, "x", "updated"), (1, "y", "updated"), (2, "z", "updated")]
+
+
+def test_backfill_adds_missing_column_fills_nulls_and_is_idempotent(spark):
+    from datetime import datetime
+    from martwright.context import timestamp_lit, utc
+    from martwright.operators.merge import add_columns_backfill
+    stamp = timestamp_lit(utc(2026, 1, 1))
+    df = spark.createDataFrame([(1, datetime(2025, 5, 1)), (2, None)], "id int, source_updated_at timestamp")
+    once = add_columns_backfill(df, {"source_updated_at": ("timestamp", stamp)})
+    twice = add_columns_backfill(once, {"source_updated_at": ("timestamp", stamp)})
+    assert sorted(once.collect()) == sorted(twice.collect())
+    got = {r.id: r.source_updated_at for r in once.collect()}
+    assert got[1] == datetime(2025, 5, 1) and got[2] == datetime(2026, 1, 1)
+    missing = add_columns_backfill(df.drop("source_updated_at"), {"source_updated_at": ("timestamp", stamp)})
+    assert {r.source_updated_at for r in missing.collect()} == {datetime(2026, 1, 1)}
+
+
+def test_insert_if_absent_twice_adds_nothing_the_second_time(spark):
+    t = spark.createDataFrame([(1, "a")], "id int, v string")
+    rows = spark.createDataFrame([(2, "b"), (3, "c")], "id int, v string")
+    once = insert_if_absent(t, rows, "id")
+    assert sorted(insert_if_absent(once, rows, "id").collect()) == sorted(once.collect())
