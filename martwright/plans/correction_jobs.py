@@ -144,3 +144,18 @@ SELECT customer_id, customer_code, customer_name, country, timezone('UTC', sourc
 FROM (SELECT DISTINCT * FROM customer_batch) b
 WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = b.customer_id)
 """
+
+REPRICE_PRODUCTS_SQL = """
+SELECT product_id, category,
+       CASE WHEN lower(trim(category)) = 'electronics' THEN CAST(ROUND(price * 1.10, 2) AS DECIMAL(12,2))
+            ELSE price END AS price,
+       is_active
+FROM products
+"""
+
+APPEND_CONFORMED_SQL = """
+SELECT CAST(order_item_id AS BIGINT) AS order_item_id, CAST(order_id AS BIGINT) AS order_id,
+       CAST(product_id AS BIGINT) AS product_id, CAST(quantity AS INTEGER) AS quantity,
+       CAST(unit_price AS DECIMAL(12,2)) AS unit_price, CAST(line_amount AS DECIMAL(14,2)) AS line_amount
+FROM order_items
+"""

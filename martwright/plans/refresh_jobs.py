@@ -196,3 +196,17 @@ FROM h
 WHERE NOT EXISTS (SELECT 1 FROM cur WHERE cur.customer_id = h.customer_id
                                       AND coalesce(cur.record_hash, '') = coalesce(h.record_hash, ''))
 """
+
+# DuckDB statement of the raw order-line upsert: kept rows, batch rows replacing every row of
+# their id, and batch rows with new ids.
+BRONZE_UPSERT_SQL = """
+WITH b AS (SELECT DISTINCT order_item_id, order_id, product_id, quantity, unit_price, discount, line_amount
+           FROM order_item_batch)
+SELECT t.order_item_id, t.order_id, t.product_id, t.quantity, t.unit_price, t.discount, t.line_amount,
+       'initial' AS bronze_source_batch
+FROM order_items t WHERE t.order_item_id NOT IN (SELECT order_item_id FROM b)
+UNION ALL
+SELECT b.*, 'incremental' FROM order_items t JOIN b ON t.order_item_id = b.order_item_id
+UNION ALL
+SELECT b.*, 'incremental' FROM b WHERE b.order_item_id NOT IN (SELECT order_item_id FROM order_items)
+"""
