@@ -20,8 +20,9 @@ NEAREST = 5
 QUERY_STEP = 50
 #: Vectors that the cells' centres are drawn from, at most, and the number of cells.
 CENTRES = 64
-#: Cells in which a query looks for neighbours.
-PROBES = 24
+#: Cells in which a query looks for neighbours. Codes are cheap to read, and weakly clustered
+#: vectors have neighbours in many cells, so all of them are searched unless fewer are asked for.
+PROBES = CENTRES
 #: Standard errors within which an estimate is trusted.
 CERTAINTY = 3.0
 BLOCK = 4096
@@ -132,7 +133,12 @@ def nearest(rows: DataFrame, queries: DataFrame, count: int = NEAREST, probes: i
     coded = coded.withColumn("part", F.pmod("part", blocks).cast("int"))
     asked = (queries.where(F.size("embedding") == size).mapInPandas(spread, vector).where(blocks.isNotNull())
              .withColumn("part", F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int")))))
-    found = asked.groupBy("cell", "part").cogroup(coded.groupBy("cell", "part")).applyInPandas(search, schema)
+    # So are the queries, each block of which meets each block of codes once.
+    parts = max(1, -(-queries.count() // BLOCK))
+    asked = asked.withColumn("query_part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
+    coded = coded.withColumn("query_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    keys = ["cell", "part", "query_part"]
+    found = asked.groupBy(*keys).cogroup(coded.groupBy(*keys)).applyInPandas(search, schema)
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))

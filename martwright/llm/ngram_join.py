@@ -16,7 +16,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.components import connected_components
@@ -148,3 +148,53 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             arrays = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32),
                                               pa.array(shingles.view(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(nodes), arrays], ["node", "shingles"]).filter(pa.array(wanted))
+
+
+def _candidates(marks: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of sets to compare: each set with a leader of every signature it shares.
+
+    Leaders are drawn anew for each signature, so similar sets, which share many signatures, meet
+    directly or through sets similar to both, and a group of any size gives one pair per member.
+    """
+    leader = F.min_by("node", F.xxhash64("signature", "node"))
+    groups = marks.groupBy("signature").agg(leader.alias("a"), F.max_by("node", F.xxhash64("signature", "node")).alias("c"))
+    met = marks.join(groups.where("a <> c"), "signature")
+    ends = F.explode(F.array("a", "c")).alias("other")
+    return (met.select("node", ends).where("node <> other")
+            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+
+
+def similar_groups(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id) of each row of ``docs``.
+
+    ``component_id`` is the smallest doc_id that links lead to; documents link when their sets of
+    shingles have a Jaccard similarity of 0.8 or more, which is checked on the whole sets. Null and
+    empty texts have no shingles and link with nothing. Repeated rows belong together; a null id
+    is never the smallest unless a group has no other. Other columns are not read. ``docs``
+    should be a stored table, as it is read three times.
+    """
+    shared_dir(docs.sparkSession)
+    rows = docs.select("doc_id", "text")
+    described = rows.mapInArrow(_describe, "doc_id long, n_shingles long, node long, check long").drop("check").checkpoint()
+    sizes = described.where("n_shingles > 0").groupBy("node").agg(
+        F.max("n_shingles").alias("size"), F.min("doc_id").alias("doc_id"))
+    pairs = _candidates(rows.mapInArrow(_sign, "signature long, node long"))
+    size_a, size_b = (sizes.select(F.col("node").alias(n), F.col("size").alias(f"size_{n}")) for n in "ab")
+    fits = F.least("size_a", "size_b") * OF >= F.greatest("size_a", "size_b") * SHARED
+    pairs = pairs.join(size_a, "a").join(size_b, "b").where(fits).checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sizes, "node")
+    held = rows.join(wanted.select("doc_id", F.col("node").alias("wanted")), "doc_id").select("text", "wanted")
+    sets = held.mapInArrow(_sets, "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint()
+    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
+    common = F.size(F.array_intersect("x", "y"))
+    links = both.where(common * OF >= (F.col("size_a") + F.col("size_b") - common) * SHARED).select("a", "b")
+    classes = described.join(connected_components(links), "node", "left").withColumn("_class", F.coalesce("component", "node"))
+    first = classes.where("n_shingles > 0").groupBy("_class").agg(F.min("doc_id").alias("_first"))
+    found = F.when(F.col("n_shingles") > 0, F.col("_first")).otherwise(F.col("doc_id"))
+    return classes.join(first, "_class", "left").select("doc_id", "n_shingles", found.alias("component_id"))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents, to keep one of each."""
+    return similar_groups(spark.read.parquet(f"{folder}/documents.parquet"))
