@@ -41,7 +41,7 @@ def _size_bands() -> tuple[np.ndarray, np.ndarray]:
         top = lows[-1] - 1
         need = _most_differences(top, top * OF // SHARED) // (DIFFER + 1) + 1
         groups.append(need)
-        for n in range(need, need + 3 + need // 2):
+        for n in range(need, need + 3 + need // 2, 1 + need // 200):
             empty = math.exp(-top / (n * PARTITIONS))
             telling = sum(math.comb(PARTITIONS, k) * empty ** k * (1 - empty) ** (PARTITIONS - k)
                           for k in range(PARTITIONS - DIFFER))

@@ -103,10 +103,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _later(places: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first place of each (anchor, context), and all other places."""
     first = places.groupBy("anchor", "context").agg(
-        F.min(F.struct("doc", "row", "start")).alias("first"), F.max("stop").alias("stop"), F.count("*").alias("n"))
+        F.min(F.struct("doc", "row", "start", "stop")).alias("first"), F.count("*").alias("n"))
     # One row a key on one side, so Spark can split the places of a frequent string over tasks.
     later = (places.join(first.where("n > 1").select("anchor", "context", "first"), ["anchor", "context"])
-             .where(F.struct("doc", "row", "start") != F.col("first")))
+             .where(F.struct("doc", "row", "start", "stop") != F.col("first")))
     return first, later.select("row", "start", "stop")
 
 
@@ -126,7 +126,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     first, whole = _later(marked)
     # Where an anchor stands in different surroundings, its strings are compared one by one.
     mixed = first.groupBy("anchor").count().where("count > 1").select("anchor")
-    parts = (first.join(mixed, "anchor").select("first.row", "first.start", "stop").where(F.col("stop") - F.col("start") >= WIDTH)
+    parts = (first.join(mixed, "anchor").select("first.*").where(F.col("stop") - F.col("start") >= WIDTH)
              .groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("parts")))
     strings = rows.join(parts, "row").select("text", "parts", "doc", "row").mapInArrow(_spell, place)
     _, single = _later(strings.withColumn("stop", F.col("start") + WIDTH).checkpoint())
