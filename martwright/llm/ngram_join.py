@@ -106,7 +106,7 @@ def _set_keys(text: np.ndarray, shingles: np.ndarray, texts: int) -> tuple[np.nd
     ends = np.cumsum(sizes)
     keys = []
     for salt in (1, 2):
-        sums = np.concatenate(([0], np.cumsum(mix(shingles + np.uint64(salt << 57))))).astype(np.uint64)
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles + np.uint64(salt << 57)))))
         keys.append(mix(sums[ends] - sums[ends - sizes]).view(np.int64))
     return sizes, *keys
 
