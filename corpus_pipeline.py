@@ -41,11 +41,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the passages that earlier documents hold; texts of which nothing is left go.
 
-    A cut can split a character of several bytes; its remaining bytes go too.
+    A cut can split a character of several bytes; its remaining bytes go too, and so do
+    replacement characters (U+FFFD) of texts that are cut.
     """
-    # Invalid bytes become replacement characters, which only texts that were cut can hold anew.
-    text = F.decode(F.col("kept"), "UTF-8") if spark.conf.get("spark.sql.legacy.codingErrorAction", "false") == "true" else \
-        F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
+    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", "")
     cut = remove_repeats(docs).where("n_removed > 0").select("doc_id", text.alias("left"))
     found = docs.join(cut, "doc_id", "left").withColumn("text", F.coalesce("left", "text")).where("trim(text) <> ''")
     return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*COLUMNS)
