@@ -26,7 +26,7 @@ def sales_enriched(orders: DataFrame, lines: DataFrame, resolution: DataFrame, c
 
     Lines without an order and orders without lines drop out; a missing master gives NULL
     attributes and a repeated master id multiplies rows. The source's own discount is carried
-    but not applied: discount and net come from the winning promotion's percent.
+    but not applied: discount and net come from the winning promotion's percent, 0 if it has none.
     """
     o = orders.select("order_id", "order_date", "order_date_only", "order_date_key", "customer_id",
                       "store_id", "channel", "payment_method", "order_status", "is_cancelled", "is_returned")
@@ -47,7 +47,7 @@ def sales_enriched(orders: DataFrame, lines: DataFrame, resolution: DataFrame, c
 
     base = o.join(li, "order_id", "inner").join(r, "order_item_id", "left")
     promoted = F.coalesce(F.col("_has_winner"), F.lit(False))
-    pct = F.when(promoted, F.col("resolved_discount_pct")).otherwise(F.lit(Decimal("0.00")).cast(PERCENT))
+    pct = F.coalesce(F.col("resolved_discount_pct"), F.lit(Decimal("0.00")).cast(PERCENT))
     with_customers = salted_join(base, c, "customer_id", "_c_id", "left", list(hot_customers),
                                  ["order_item_id", "order_id"]).drop("_c_id")
     with_products = salted_join(with_customers, p, "product_id", "_p_id", "left", list(hot_products),

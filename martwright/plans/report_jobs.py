@@ -188,7 +188,7 @@ WITH o AS (SELECT order_id, customer_id, store_id, lower(trim(channel)) AS chann
      enr AS (SELECT o.order_id, li.order_item_id, o.customer_id, o.store_id, o.channel, o.status, o.d,
                     o.payment_method, o.order_date, li.product_id, li.quantity, li.unit_price, li.gross,
                     CASE WHEN w.order_item_id IS NULL THEN -1 ELSE w.promotion_id END AS pid,
-                    CASE WHEN w.order_item_id IS NULL THEN 0 ELSE w.discount_pct END AS pct,
+                    coalesce(w.discount_pct, 0) AS pct,
                     array_to_string(list_transform(string_split(trim(c.customer_name), ' '),
                                     lambda w: upper(w[1]) || lower(w[2:])), ' ') AS e_customer_name,
                     array_to_string(list_transform(string_split(trim(pr.category), ' '),

@@ -75,3 +75,11 @@ def test_salting_a_hot_product_leaves_the_result_unchanged(spark):
     plain = promotion_candidates(ldf, pdf)
     salted = promotion_candidates(ldf, pdf, hot_products=[5, 6])
     assert sorted(plain.collect()) == sorted(salted.collect())
+
+
+def test_a_winner_without_percent_leaves_the_gross_amount(spark, odd_dir):
+    from martwright.plans.load_jobs import promotion_resolution, sales_enriched
+    winners = promotion_resolution(spark, odd_dir).where("discount_pct IS NULL").select("order_item_id")
+    lines = sales_enriched(spark, odd_dir).join(winners, "order_item_id").where("gross_amount IS NOT NULL")
+    got = lines.select("discount_amount", "gross_amount", "net_amount").collect()
+    assert got and all(r.discount_amount == 0 and r.net_amount == r.gross_amount for r in got)
