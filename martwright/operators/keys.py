@@ -1,7 +1,6 @@
 """Dense, ordered surrogate keys for tables of any size.
 
-A global ``row_number()`` window moves every row into one task, so it is used only when a
-count has shown the input to be at most ``single_task_rows`` rows. Larger inputs are sorted
+A global ``row_number()`` window would move every row into one task. Instead rows are sorted
 with a range-partitioned global sort, checkpointed so that partition boundaries and the
 order inside each partition are fixed, and numbered as
 ``start + rows in earlier partitions + position inside the partition``. The per-partition
@@ -23,17 +22,13 @@ def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-SINGLE_TASK_ROWS = 200_000
-
-
 def dense_keys(df: DataFrame, order_by, name: str, start: int = 1,
-               single_task_rows: int = SINGLE_TASK_ROWS, materialize: bool = False) -> DataFrame:
+               materialize: bool = False) -> DataFrame:
     """Add ``name`` = start, start+1, ... with no gaps, following ``order_by`` ascending.
 
     NULLs sort first. Rows equal in ``order_by`` are ordered by their remaining columns,
     so equal rows get consecutive keys and the result does not depend on how the input
-    is split or ordered. The input is read up to three times (count, range sampling,
-    sort); ``materialize`` checkpoints an expensive input first so it is computed once.
+    is split or ordered. The input is read twice (range sampling, sort); ``materialize`` checkpoints an expensive input first so it is computed once.
     """
     if materialize:
         shared_dir(df.sparkSession)
@@ -42,8 +37,6 @@ def dense_keys(df: DataFrame, order_by, name: str, start: int = 1,
     rest = [c for c in df.columns if c not in named]
     sort_cols = [c.asc_nulls_first() for c in _cols(order_by)] + \
                 [F.col(c).asc_nulls_first() for c in rest if _orderable(df, c)]
-    if df.count() <= single_task_rows:
-        return df.withColumn(name, (F.row_number().over(Window.orderBy(*sort_cols)) + (start - 1)).cast("bigint"))
     shared_dir(df.sparkSession)
     ordered = df.orderBy(*sort_cols).checkpoint(eager=True)
     positioned = ordered.withColumns({_PART: F.spark_partition_id(),

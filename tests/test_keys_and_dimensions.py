@@ -12,7 +12,7 @@ def test_dense_keys_match_a_global_row_number_over_many_partitions(spark):
     df = spark.range(0, 5000).select((F.col("id") % 997).alias("k"), (F.col("id") * 7 % 13).alias("v"))
     df = df.union(df.limit(50))  # exact repeats must get consecutive keys
     df = df.repartition(7)
-    keyed = dense_keys(df, ["k"], "key", start=11, single_task_rows=100)
+    keyed = dense_keys(df, ["k"], "key", start=11)
     rows = keyed.collect()
     keys = sorted(r.key for r in rows)
     assert keys == list(range(11, 11 + df.count()))
@@ -65,11 +65,10 @@ def test_order_status_flags(spark):
     assert not dim["unknown"].is_cancelled and dim["unknown"].order_status_key == -1
 
 
-def test_dense_keys_single_task_path_matches_distributed_path(spark):
+def test_dense_keys_number_rows_in_order(spark):
     df = spark.range(0, 3000).select((F.col("id") * 37 % 101).alias("k"), (F.col("id") % 7).alias("v")).repartition(5)
-    small = {(r.k, r.v, r.key) for r in dense_keys(df, ["k"], "key").collect()}
-    big = {(r.k, r.v, r.key) for r in dense_keys(df, ["k"], "key", single_task_rows=0).collect()}
-    assert small == big
+    keyed = sorted((r.key, r.k, r.v) for r in dense_keys(df, ["k"], "key").collect())
+    assert keyed == [(i, *row) for i, row in enumerate(sorted(map(tuple, df.collect())), 1)]
 
 
 def test_cluster_layout_keeps_rows_and_sorts_each_file_by_zorder(spark):
