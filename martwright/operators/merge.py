@@ -205,24 +205,30 @@ def scd1(dim: DataFrame, snapshot: DataFrame, key: str, bid: str, attrs: list[st
     An id changes when any attribute differs, with NULL equal to a stand-in (empty string,
     -1, 0, 1900-01-01 for a start, 9999-12-31 for an end) and channel case ignored. New ids
     get keys above the previous maximum, dense in id order; ids missing from the snapshot
-    stay. A snapshot holding several different rows for an id uses the greatest of them.
+    stay. An id may have several rows on both sides: rows that are equal stay as they are, the
+    others are paired in order, and rows left over are inserted, or take the id's greatest row.
     """
     now = ctx.now_lit()
-    snap = snapshot.where(F.col(bid).isNotNull()).select(bid, *attrs).distinct()
-    w = Window.partitionBy(bid).orderBy(*[F.col(a).desc_nulls_last() for a in attrs])
-    snap = snap.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
     types = dict((f.name, f.dataType.simpleString()) for f in dim.schema.fields)
-    new_vals = snap.select(F.col(bid).alias("_sid"), *[F.col(a).alias(f"_new_{a}") for a in attrs])
-    joined = dim.join(new_vals, F.col(bid) == F.col("_sid"), "left")
-    differs = reduce(lambda x, y: x | y, [_standin(a, a, types[a]) != _standin(f"_new_{a}", a, types[a])
-                                          for a in attrs])
-    hit = F.col("_sid").isNotNull() & differs
-    updated = joined.withColumns({
-        **{a: F.when(hit, F.col(f"_new_{a}")).otherwise(F.col(a)) for a in attrs},
-        "updated_at": F.when(hit, now).otherwise(F.col("updated_at")),
+    same = F.struct(*[_standin(a, a, types[a]).alias(a) for a in attrs])
+    snap = (snapshot.where(F.col(bid).isNotNull()).select(bid, *attrs).withColumn("_same", same)
+            .dropDuplicates([bid, "_same"]))
+    marked = dim.withColumn("_same", same)
+    greatest = snap.groupBy(bid).agg(F.max(F.struct(*attrs)).alias("_greatest"))
+    kept = snap.select(bid, "_same", F.lit(True).alias("_kept"))
+    known = marked.join(kept, [bid, "_same"], "left").join(greatest, bid, "left")
+    stale = F.col("_greatest").isNotNull() & F.col("_kept").isNull()
+    # Rows to replace and rows to place are numbered within their id.
+    known = known.withColumn("_r", F.when(stale, F.row_number().over(Window.partitionBy(bid, stale).orderBy(key))))
+    waiting = snap.join(marked.select(bid, "_same"), [bid, "_same"], "left_anti")
+    order = Window.partitionBy(bid).orderBy(*[F.col(a).desc_nulls_last() for a in attrs])
+    waiting = waiting.withColumn("_r", F.row_number().over(order)).select(bid, "_r", F.struct(*attrs).alias("_new"))
+    new = F.coalesce("_new", "_greatest")
+    updated = known.join(waiting, [bid, "_r"], "left").withColumns({
+        **{a: F.when(stale, new[a]).otherwise(F.col(a)) for a in attrs},
+        "updated_at": F.when(stale, now).otherwise(F.col("updated_at")),
     }).select(*dim.columns)
-    fresh = snap.join(dim.select(F.col(bid)), bid, "left_anti") \
-                .withColumns({"created_at": now, "updated_at": now})
+    fresh = (waiting.join(known.where(stale).select(bid, "_r"), [bid, "_r"], "left_anti").select(bid, "_new.*")
+             .withColumns({"created_at": now, "updated_at": now}))
     fresh = dense_keys(fresh, [bid], key, start=next_key(dim, key))
     return updated.unionByName(fresh.select(*dim.columns))
-

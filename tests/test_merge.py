@@ -129,3 +129,24 @@ def test_insert_if_absent_twice_adds_nothing_the_second_time(spark):
     rows = spark.createDataFrame([(2, "b"), (3, "c")], "id int, v string")
     once = insert_if_absent(t, rows, "id")
     assert sorted(insert_if_absent(once, rows, "id").collect()) == sorted(once.collect())
+
+
+def test_scd1_keeps_every_row_of_a_repeated_id(spark):
+    from martwright.operators.dimensions import PROMOTION_ATTRIBUTES, promotion_initial
+    from martwright.operators.cleanse import clean_promotions
+    P = ("promotion_id bigint, promotion_code string, product_id bigint, start_date date, end_date date, "
+         "discount_pct decimal(5,2), channel string")
+
+    def clean(*rows):
+        made = [(i, code, 7, None, None, D("10.00"), "web") for i, code in rows]
+        return clean_promotions(spark.createDataFrame(made, P), INITIAL_LOAD)
+    dim = promotion_initial(clean((1, "A"), (1, "B"), (2, "C")), INITIAL_LOAD)
+    before = {(r.promotion_key, r.promotion_id, r.promotion_code) for r in dim.collect()}
+
+    def after(*rows):
+        out = scd1(dim, clean(*rows), "promotion_key", "promotion_id", PROMOTION_ATTRIBUTES, INCREMENTAL_REFRESH)
+        return {(r.promotion_key, r.promotion_id, r.promotion_code) for r in out.collect()}
+    assert after((1, "A"), (1, "B"), (2, "C")) == before
+    changed = after((1, "A"), (1, "X"), (1, "Y"), (2, "C"))
+    assert sorted(c for _, i, c in changed if i == 1) == ["A", "X", "Y"]
+    assert len({k for k, _, _ in changed}) == len(before) + 1
