@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -34,7 +33,7 @@ def append_conformed(df: DataFrame, path: str, schema: T.StructType) -> DataFram
     """Append ``df`` cast to ``schema`` at ``path``, all rows or none.
 
     Required (non-nullable) columns are checked first with one aggregate; if any row holds
-    NULL there, the job fails before writing. Returns the appended rows as written.
+    NULL there, the job fails before writing. Returns the appended rows.
     """
     rows = conform(df, schema)
     required = [f.name for f in schema.fields if not f.nullable]
@@ -43,7 +42,5 @@ def append_conformed(df: DataFrame, path: str, schema: T.StructType) -> DataFram
         bad = rows.where(missing).limit(1).count()
         if bad:
             raise RequiredValueMissing(f"NULL in a required column among {required}; nothing appended")
-    append_id = uuid.uuid4().hex
-    rows.withColumn("_append_id", F.lit(append_id)).write.mode("append").parquet(path)
-    written = df.sparkSession.read.parquet(path)
-    return written.where(F.col("_append_id") == append_id).drop("_append_id")
+    rows.write.mode("append").parquet(path)
+    return rows

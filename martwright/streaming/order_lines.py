@@ -22,20 +22,24 @@ from martwright.sources.warehouse import Warehouse
 
 LINE_FILES = "order_item*.parquet"
 BATCH_FILE_MARK = "order_item_batch"
+#: Files that a micro-batch admits.
+FILES_PER_BATCH = 1000
 
 
 def line_stream(spark: SparkSession, folder: str, files: str = LINE_FILES,
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """Append-only stream of order-line rows from the files of ``folder`` matching ``files``."""
+                max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Append-only stream of order-line rows from the tables of ``folder`` matching ``files``.
+
+    A table is a single file or a folder of part files.
+    """
     schema = read_table(spark, folder, "order_items").schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", files)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
-            .withColumn("_source_file", F.col("_metadata.file_name")))
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(f"{folder}/{files}").withColumn("_source_file", F.col("_metadata.file_path")))
 
 
 def bronze_line_stream(lines: DataFrame, ctx: RunContext) -> DataFrame:
     """Source columns unchanged plus lineage; batch-file rows are labelled 'incremental'."""
-    batch = F.when(F.col("_source_file").contains(BATCH_FILE_MARK), F.lit("incremental")) \
+    batch = F.when(F.col("_source_file").rlike(f"/{BATCH_FILE_MARK}[^/]*(/[^/]*)?$"), F.lit("incremental")) \
              .otherwise(F.lit(ctx.batch))
     return lines.withColumns({"bronze_ingestion_timestamp": F.current_timestamp(),
                               "bronze_source_batch": batch,
@@ -44,7 +48,7 @@ def bronze_line_stream(lines: DataFrame, ctx: RunContext) -> DataFrame:
 
 def start_bronze_ingest(spark: SparkSession, folder: str, sink: str, checkpoint: str,
                         ctx: RunContext = INITIAL_LOAD, available_now: bool = True,
-                        max_files_per_trigger: int = 1) -> StreamingQuery:
+                        max_files_per_trigger: int = FILES_PER_BATCH) -> StreamingQuery:
     """Start streaming order lines into the raw table at ``sink``."""
     writer = (bronze_line_stream(line_stream(spark, folder, max_files_per_trigger=max_files_per_trigger), ctx)
               .writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)

@@ -8,13 +8,14 @@ from martwright.functions.text import title_case
 from martwright.plans.report_jobs import approx_line_amount_quantiles, approx_monthly_customers
 from martwright.sources.tables import read_table
 from martwright.streaming.order_lines import (daily_channel_sales_stream, start_bronze_ingest,
-                                              start_daily_channel_sales, stream_bronze_order_lines)
+                                              start_daily_channel_sales, stream_bronze_order_lines,
+                                              stream_daily_channel_sales)
 
 
 def test_stream_restart_loses_and_duplicates_nothing(spark, sf001):
     root = tempfile.mkdtemp(prefix="stream-restart-")
     sink, ckpt = os.path.join(root, "sink"), os.path.join(root, "ckpt")
-    first = start_bronze_ingest(spark, sf001, sink, ckpt, available_now=False)
+    first = start_bronze_ingest(spark, sf001, sink, ckpt, available_now=False, max_files_per_trigger=1)
     deadline = time.time() + 60
     while not first.recentProgress and time.time() < deadline:
         time.sleep(0.2)
@@ -75,3 +76,11 @@ def test_approx_quantiles_within_rank_tolerance(spark, sf001):
             lo = values[max(0, int((q - 0.01) * n) - 1)]
             hi = values[min(n - 1, int((q + 0.01) * n) + 1)]
             assert lo <= got[cat][name] <= hi
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
+    for name in ("order_items", "order_item_batch", "shop_orders"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (stream_bronze_order_lines, stream_daily_channel_sales):
+        whole, parts = job(spark, sf001), job(spark, str(tmp_path))
+        assert whole.count() == parts.count() > 0 and whole.exceptAll(parts).count() == 0
