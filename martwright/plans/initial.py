@@ -193,8 +193,11 @@ def source_signature(spark: SparkSession, folder: str, names, ctx: RunContext, l
     for name in names:
         p = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
         fs = p.getFileSystem(conf)
-        for st in fs.listStatus(p):
-            parts.append(f"{name}:{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+        listed, files = fs.listFiles(p, True), []
+        while listed.hasNext():
+            st = listed.next()
+            files.append(f"{name}:{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+        parts += sorted(files)
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:24]
 
 

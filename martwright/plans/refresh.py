@@ -25,7 +25,7 @@ from martwright.operators.sales import sales_enriched
 from martwright.plans.initial import (BRONZE, GOLD, SILVER, Mart, code_fingerprint, hot_lists, initial_mart,
                                       reusable, source_signature)
 from martwright.session import use_utc
-from martwright.sources.tables import BATCH_OF, KEY_CONFLICTS, SOURCE_KEYS, SOURCES, read_batches
+from martwright.sources.tables import BATCH_OF, KEY_CONFLICTS, SOURCE_KEYS, SOURCES, read_batches, read_table
 from martwright.sources.warehouse import Warehouse
 
 STEPS = ("bronze", "silver", "dimensions", "fact")
@@ -144,11 +144,16 @@ def _checkpoint(stop_after: str | None, step: str) -> None:
 
 
 def refreshed_mart(spark: SparkSession, folder: str, initial_ctx: RunContext = INITIAL_LOAD,
-                   ctx: RunContext = INCREMENTAL_REFRESH) -> tuple[Mart, Mart]:
-    """The initial and the refreshed mart for the tables in ``folder``, built once and reused."""
+                   ctx: RunContext = INCREMENTAL_REFRESH, changed=tuple(SOURCES)) -> tuple[Mart, Mart]:
+    """The initial and the refreshed mart for the tables in ``folder``, built once and reused.
+
+    Only the batches of the sources in ``changed`` are read and applied.
+    """
     initial = initial_mart(spark, folder, initial_ctx)
-    names = list(SOURCES) + [BATCH_OF[n] for n in SOURCES]
+    names = list(SOURCES) + [BATCH_OF[n] for n in changed]
     sig = source_signature(spark, folder, names, ctx, "refresh:" + initial.warehouse.root + code_fingerprint())
-    wh = reusable(spark, "refreshes", sig,
-                  lambda w: refresh(spark, initial, read_batches(spark, folder), ctx, warehouse=w))
-    return initial, Mart.open(wh)
+
+    def build(wh: Warehouse) -> Mart:
+        nothing = {n: read_table(spark, folder, n).limit(0) for n in SOURCES if n not in changed}
+        return refresh(spark, initial, nothing | read_batches(spark, folder, changed), ctx, warehouse=wh)
+    return initial, Mart.open(reusable(spark, "refreshes", sig, build))

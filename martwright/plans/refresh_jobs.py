@@ -78,7 +78,9 @@ def extend_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return _refreshed_gold(spark, folder, "fact_sales").select(
+    """The fact after the order and order-line batches; other sources stay as first loaded."""
+    _, refreshed = refreshed_mart(spark, folder, changed=("shop_orders", "order_items"))
+    return refreshed.star()["fact_sales"].select(
         "sales_key", "order_item_id", "order_id", "order_date_key", "customer_key", "product_key", "store_key",
         "channel_key", "order_status_key", "quantity", "gross_amount", "discount_amount", "net_amount",
         "is_cancelled", "is_returned")
@@ -165,9 +167,13 @@ def incremental_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_changes(spark: SparkSession, folder: str,
                         since=INITIAL_LOAD.now + timedelta(days=1)) -> DataFrame:
-    """Fact lines the refresh inserted ('new') or rewrote ('corrected') after ``since``."""
+    """Fact lines that a refresh inserted ('new') or rewrote ('corrected') after ``since``.
+
+    The refresh applies the customer, product, order and order-line batches.
+    """
     from martwright.context import timestamp_lit
-    fact = _refreshed_gold(spark, folder, "fact_sales")
+    _, refreshed = refreshed_mart(spark, folder, changed=("customers", "products", "shop_orders", "order_items"))
+    fact = refreshed.star()["fact_sales"]
     t = timestamp_lit(since)
     kind = F.when(F.col("created_at") > t, F.lit("new")).when(F.col("updated_at") > t, F.lit("corrected"))
     return fact.select("order_item_id", "order_id", kind.alias("change_kind")).where(F.col("change_kind").isNotNull())

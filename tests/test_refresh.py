@@ -4,7 +4,8 @@ from martwright.context import INCREMENTAL_REFRESH
 from martwright.operators.facts import merge_fact
 from martwright.plans.initial import initial_mart
 from martwright.plans.refresh import affected_lines, refresh, staged_fact_rows
-from martwright.sources.tables import read_batches
+from martwright.plans.refresh_jobs import incremental_changes, merge_fact as merge_fact_job
+from martwright.sources.tables import read_batches, read_table
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
@@ -23,3 +24,15 @@ def test_changed_only_merge_equals_full_comparison(spark, request, which):
     assert full.exceptAll(limited.select(*cols)).count() == 0
     assert limited.select(*cols).exceptAll(full).count() == 0
     assert affected.count() < staged.count()
+
+
+def test_promotion_batch_changes_neither_merged_fact_nor_change_list(spark, odd_dir):
+    items = read_table(spark, odd_dir, "order_item_batch").select("order_item_id")
+    orders = read_table(spark, odd_dir, "order_batch").select("order_id")
+    changes = incremental_changes(spark, odd_dir)
+    assert changes.count() > 0
+    assert changes.join(items, "order_item_id", "left_anti").join(orders, "order_id", "left_anti").count() == 0
+    rows = merge_fact_job(spark, odd_dir).select("order_item_id", "order_id", "net_amount", "discount_amount")
+    before = initial_mart(spark, odd_dir).star()["fact_sales"].select(rows.columns)
+    changed = rows.exceptAll(before)
+    assert changed.join(items, "order_item_id", "left_anti").join(orders, "order_id", "left_anti").count() == 0
