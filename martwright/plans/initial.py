@@ -159,7 +159,8 @@ def initial_load(spark: SparkSession, folder: str, ctx: RunContext = INITIAL_LOA
                  warehouse: Warehouse | None = None, cluster: bool = True) -> Mart:
     """Run the whole initial load from the source folder into ``warehouse``.
 
-    Every target is replaced; the same inputs and context give the same tables.
+    Every target is replaced; the same inputs and context give the same tables. The run log is
+    saved when a step fails, too.
     """
     use_utc(spark)
     wh = warehouse or Warehouse.fresh(spark, "initial")
@@ -167,9 +168,11 @@ def initial_load(spark: SparkSession, folder: str, ctx: RunContext = INITIAL_LOA
     tables = ingest_bronze(wh, sources, ctx)
     raw = {name: tables[(BRONZE, name)] for name in SOURCES}
     hot = hot_lists_of_sources(raw)
-    tables.update(build_silver(wh, raw, ctx, hot))
-    tables.update(build_gold(wh, tables, ctx, cluster, hot))
-    wh.append_run_log()
+    try:
+        tables.update(build_silver(wh, raw, ctx, hot))
+        tables.update(build_gold(wh, tables, ctx, cluster, hot))
+    finally:
+        wh.append_run_log()
     return Mart(wh, tables)
 
 

@@ -1,11 +1,14 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators import quality as q
+from martwright.plans import initial
 from martwright.plans.initial import initial_load
 from martwright.sources.tables import SOURCES
+from martwright.sources.warehouse import Warehouse
 
 
 def test_load_without_orders_gives_empty_calendar_and_fact(spark, sf001):
@@ -35,3 +38,14 @@ def test_undated_order_gets_date_key_minus_one_and_fails_integrity(spark, sf001)
     assert undated.count() > 0 and {r.order_date_key for r in undated.collect()} == {-1}
     ri = {r.relationship: r.failed_records for r in q.referential_integrity(star["fact_sales"], star).collect()}
     assert ri["date"] == star["fact_sales"].where(F.col("order_date_key") == -1).count() > 0 and ri["channel"] == 0
+
+
+def test_run_log_survives_a_failed_star_load(spark, odd_dir, monkeypatch):
+    def fail(*_args, **_options):
+        raise RuntimeError("no star today")
+    monkeypatch.setattr(initial, "fact_sales_initial", fail)
+    wh = Warehouse.fresh(spark, "failed-load")
+    with pytest.raises(RuntimeError, match="no star today"):
+        initial_load(spark, odd_dir, warehouse=wh)
+    saved = {r.target_table for r in spark.read.parquet(wh.path("audit", "etl_run_log")).collect()}
+    assert any("sales_enriched" in t for t in saved) and any("dim_customer" in t for t in saved)
