@@ -11,6 +11,7 @@ with too few telling groups for the guarantee is cut again in another way.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -30,6 +31,10 @@ PARTITIONS, DIFFER = 2, 1
 SUBSETS = list(combinations(range(PARTITIONS), PARTITIONS - DIFFER))
 #: Ways to cut the domain before single shingles serve as signatures.
 CUTS = 12
+#: Holders that the unsettled signatures have on average, above which hubs are compared before all pairs.
+MANY = 16
+#: Buckets of the parities that rule out pairs.
+PARITIES = 2048
 
 
 def _size_bands() -> tuple[np.ndarray, np.ndarray]:
@@ -57,6 +62,12 @@ def _most_differences(a, b):
 
 
 LOWS, GROUPS = _size_bands()
+BAND_BITS = 127
+
+
+def _in_band(marks: np.ndarray, band: np.ndarray) -> np.ndarray:
+    """Signatures that tell their size band in the lowest bits."""
+    return (marks & ~np.uint64(BAND_BITS)) | band.astype(np.uint64)
 
 
 def signatures(text: np.ndarray, shingles: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +88,7 @@ def signatures(text: np.ndarray, shingles: np.ndarray, texts: int) -> tuple[np.n
             doc, values = text[inside], mix(shingles[inside] + np.uint64((cut + 1) * 0x9E3779B97F4A7C15 % (1 << 64)))
             tag = mix(((band.astype(np.uint64) << np.uint64(8)) | np.uint64(cut)) + np.uint64(1))
             if cut == CUTS:
-                found.append((doc, mix(values ^ tag[doc])))
+                found.append((doc, _in_band(mix(values ^ tag[doc]), band[doc])))
                 break
             slots = np.where(members, GROUPS[band] * PARTITIONS, 0)
             first = np.cumsum(slots) - slots
@@ -94,7 +105,8 @@ def signatures(text: np.ndarray, shingles: np.ndarray, texts: int) -> tuple[np.n
             for k, subset in enumerate(SUBSETS):
                 some = held[:, subset].sum(1) > 0
                 where = tag[group_text] + (group * len(SUBSETS) + k).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-                found.append((group_text[some], mix(sums[:, subset].sum(1, dtype=np.uint64)[some] ^ mix(where[some]))))
+                marks = mix(sums[:, subset].sum(1, dtype=np.uint64)[some] ^ mix(where[some]))
+                found.append((group_text[some], _in_band(marks, band[group_text[some]])))
             telling = np.bincount(group_text[(held == 0).sum(1) < PARTITIONS - DIFFER], minlength=texts)
             members = members & (telling < need)
     return np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found])
@@ -150,20 +162,78 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(nodes), arrays], ["node", "shingles"]).filter(pa.array(wanted))
 
 
-def _candidates(marks: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of sets to compare: each set with a leader of every signature it shares.
+def _parities(shingles: pa.ListArray) -> np.ndarray:
+    """Whether each of PARITIES buckets holds an odd number of a set's shingles, as packed bits."""
+    owner = np.repeat(np.arange(len(shingles)), np.diff(shingles.offsets.to_numpy()))
+    bucket = (mix(shingles.flatten().to_numpy().view(np.uint64)) % np.uint64(PARITIES)).astype(np.int64)
+    odd = np.bincount(owner * PARITIES + bucket, minlength=len(shingles) * PARITIES) & 1
+    return np.packbits(odd.astype(bool).reshape(-1, PARITIES), axis=1)
 
-    Leaders are drawn anew for each signature, so similar sets, which share many signatures, meet
-    directly or through sets similar to both, and a group of any size gives one pair per member.
-    """
-    leader = F.min_by("node", F.xxhash64("signature", "node"))
-    groups = marks.groupBy("signature").agg(leader.alias("a"), F.max_by("node", F.xxhash64("signature", "node")).alias("c"))
-    met = marks.join(groups.where("a <> c"), "signature")
-    ends = F.explode(F.array("a", "c")).alias("other")
-    return (met.select("node", ends).where("node <> other")
+
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """node, parities of each set."""
+    for batch in batches:
+        for at in range(0, len(batch), 256):
+            part = batch.slice(at, 256)
+            bits = _parities(pa.concat_arrays([part["shingles"]]))
+            yield pa.RecordBatch.from_arrays([part["node"], pa.array([x.tobytes() for x in bits], pa.binary())], ["node", "parities"])
+
+
+def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that their parities don't rule out: every bucket of unequal parity holds a shingle of only one set."""
+    for batch in batches:
+        if len(batch):
+            x, y = (np.frombuffer(b"".join(batch[name].to_pylist()), np.uint64).reshape(len(batch), -1) for name in ("x", "y"))
+            unequal = np.bitwise_count(x ^ y).sum(1, dtype=np.int64)
+            most = _most_differences(batch["size_a"].to_numpy(), batch["size_b"].to_numpy())
+            yield batch.select(["a", "b", "size_a", "size_b"]).filter(pa.array(unequal <= most))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of different nodes, the smaller one first."""
+    return (pairs.where("node <> other")
             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
 
 
+def _shared(marks: DataFrame) -> DataFrame:
+    """signature, node, a, c: marks whose signature several sets hold, and two leaders drawn anew for each signature.
+
+    Marks are dealt out by signature once, for the leaders and for all holders.
+    """
+    marks = marks.repartition("signature")
+    leader = F.xxhash64("signature", "node")
+    groups = marks.groupBy("signature").agg(F.min_by("node", leader).alias("a"), F.max_by("node", leader).alias("c"))
+    return marks.join(groups.where("a <> c"), "signature")
+
+
+def _unsettled(marks: DataFrame, components: DataFrame) -> DataFrame:
+    """signature, node, component, held: marks whose signature is held by ``held`` sets of several components."""
+    known = marks.distinct().join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = known.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("held"))
+    return known.join(several.where("x <> y").select("signature", "held"), "signature")
+
+
+def _hubs(left: DataFrame) -> DataFrame:
+    """Pairs of each set with the holder of its signatures that shares most in their size band.
+
+    Where many copies resemble only their original, that is the original.
+    """
+    left = left.withColumn("band", F.col("signature").bitwiseAND(BAND_BITS))
+    reach = left.groupBy("node", "band").agg(F.sum("held").alias("reach"))
+    hubs = left.join(reach, ["node", "band"]).groupBy("signature").agg(F.max(F.struct("reach", "node", "component")).alias("hub"))
+    met = left.join(hubs, "signature").where("component <> hub.component")
+    return _ordered(met.select("node", F.col("hub.node").alias("other")))
+
+
+def _all_pairs(left: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Every pair of sets of two components and of a similar size that share a signature."""
+    held = left.join(sizes, "node").select("signature", "node", "component", "size")
+    others = held.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "size")))
+    near = F.least("size", "other_size") * OF >= F.greatest("size", "other_size") * SHARED
+    met = held.join(others, "signature").where("node < other_node AND component <> other_component").where(near)
+    return met.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of each row of ``docs``.
 
@@ -171,25 +241,61 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     shingles have a Jaccard similarity of 0.8 or more, which is checked on the whole sets. Null and
     empty texts have no shingles and link with nothing. Repeated rows belong together; a null id
     is never the smallest unless a group has no other. Other columns are not read. ``docs``
-    should be a stored table, as it is read three times.
+    should be a stored table, as it is read several times.
+
+    Sets are first compared with few leaders of each signature. That joins most groups; then every
+    pair that shares a signature and still lies in two components is compared, so no link that
+    joins two groups is missed.
     """
-    shared_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    folder = f"{shared_dir(spark)}/groups-{uuid.uuid4().hex}"
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     rows = docs.select("doc_id", "text")
     described = rows.mapInArrow(_describe, "doc_id long, n_shingles long, node long, check long").drop("check").checkpoint()
     sizes = described.where("n_shingles > 0").groupBy("node").agg(
         F.max("n_shingles").alias("size"), F.min("doc_id").alias("doc_id"))
-    pairs = _candidates(rows.mapInArrow(_sign, "signature long, node long"))
     size_a, size_b = (sizes.select(F.col("node").alias(n), F.col("size").alias(f"size_{n}")) for n in "ab")
     fits = F.least("size_a", "size_b") * OF >= F.greatest("size_a", "size_b") * SHARED
-    pairs = pairs.join(size_a, "a").join(size_b, "b").where(fits).checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sizes, "node")
-    held = rows.join(wanted.select("doc_id", F.col("node").alias("wanted")), "doc_id").select("text", "wanted")
-    sets = held.mapInArrow(_sets, "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint()
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
-    common = F.size(F.array_intersect("x", "y"))
-    links = both.where(common * OF >= (F.col("size_a") + F.col("size_b") - common) * SHARED).select("a", "b")
-    classes = described.join(connected_components(links), "node", "left").withColumn("_class", F.coalesce("component", "node"))
+
+    def links_among(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = stored(pairs.join(size_a, "a").join(size_b, "b").where(fits), f"{name}-pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sizes, "node")
+        held = rows.join(wanted.select("doc_id", F.col("node").alias("wanted")), "doc_id").select("text", "wanted")
+        sets = stored(held.mapInArrow(_sets, "node long, shingles array<long>").dropDuplicates(["node"]), f"{name}-sets")
+        parities = sets.mapInArrow(_sketch, "node long, parities binary")
+        pairs = (pairs.join(parities.select(F.col("node").alias("a"), F.col("parities").alias("x")), "a")
+                 .join(parities.select(F.col("node").alias("b"), F.col("parities").alias("y")), "b")
+                 .mapInArrow(_may_link, "a long, b long, size_a long, size_b long"))
+        both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+                .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
+        common = F.size(F.array_intersect("x", "y"))
+        similar = common * OF >= (F.col("size_a") + F.col("size_b") - common) * SHARED
+        return stored(both.where(similar).select("a", "b"), f"{name}-links")
+
+    # Similar sets share many signatures, so most meet through leaders, directly or through sets similar to both.
+    marks = stored(_shared(rows.mapInArrow(_sign, "signature long, node long")), "marks")
+    links = links_among(_ordered(marks.select("node", F.explode(F.array("a", "c")).alias("other"))), "drawn")
+    turn = 0
+    while True:
+        components = connected_components(links)
+        marks = stored(_unsettled(marks.select("signature", "node"), components), f"unsettled-{turn}")
+        count, pairs = marks.agg(F.count("*"), F.sum("held")).first()
+        if not count:
+            break
+        if pairs > MANY * count:
+            found = links_among(_hubs(marks), f"hubs-{turn}")
+            turn += 1
+            if not found.isEmpty():
+                links = links.unionByName(found)
+                continue
+        links = links.unionByName(links_among(_all_pairs(marks, sizes.select("node", "size")), "rest"))
+        components = connected_components(links)
+        break
+    classes = described.join(components, "node", "left").withColumn("_class", F.coalesce("component", "node"))
     first = classes.where("n_shingles > 0").groupBy("_class").agg(F.min("doc_id").alias("_first"))
     found = F.when(F.col("n_shingles") > 0, F.col("_first")).otherwise(F.col("doc_id"))
     return classes.join(first, "_class", "left").select("doc_id", "n_shingles", found.alias("component_id"))

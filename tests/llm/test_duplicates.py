@@ -61,6 +61,20 @@ def test_groups_of_odd_rows(spark):
     assert similar_groups(docs.limit(0)).count() == 0
 
 
+def test_copies_that_only_resemble_their_original(spark):
+    # Made-up words for the test.
+    page = [f"w{i}" for i in range(404)]
+    added = [(i, " ".join(page + [f"p{i}x{k}" for k in range(80)])) for i in range(1, 2001)]
+    draw, edited = random.Random(6), []
+    text = [f"v{i}" for i in range(404)]
+    for i in range(3001, 4001):
+        at = draw.randrange(360)
+        edited.append((i, " ".join(text[:at] + [f"e{i}x{k}" for k in range(34)] + text[at + 34:])))
+    rows = [*added, (5000, " ".join(page)), *edited, (5001, " ".join(text))]
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(d, 1 if d <= 2000 or d == 5000 else 3001) for d, _ in rows}
+
+
 def test_repeats_of_all_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
     assert sorted(map(tuple, document_repeats(spark, sf001).collect())) == repeats_by_hand(docs)
