@@ -20,7 +20,7 @@ from martwright.llm.words import ALPHANUMERIC, LOWER, chunks, hash_words, split_
 
 #: Labelled documents per language that the field is fitted on, at most.
 SAMPLE_PER_LANGUAGE = 400
-#: Words of a sample document that are learned from, and words labelled together.
+#: Words labelled together.
 SPAN = 48
 FEATURES = 1 << 16
 AFFIXES = (2, 3, 4)
@@ -76,47 +76,53 @@ def marginals(scores: np.ndarray, real: np.ndarray, transitions: np.ndarray) ->
     return each * real[..., None], (pairs * real[:, 1:, None, None]).sum((0, 1))
 
 
-def _windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the first word of each sequence, as all texts are cut into SPAN words."""
+def _windows(bounds: np.ndarray, width: int = SPAN) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the first word of each sequence, as all texts are cut into ``width`` words."""
     counts = np.diff(bounds)
-    pieces = -(-counts // SPAN)
+    pieces = -(-counts // width)
     text = np.repeat(np.arange(len(counts)), pieces)
-    first = bounds[text] + (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * SPAN
+    first = bounds[text] + (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * width
     return text, first
 
 
 def fit(samples: list[tuple[str, str]], rounds: int = 8, rate: float = 0.5, seed: int = 5) -> Field:
-    """A field learned from (text, language) pairs, whose texts are joined so that languages switch."""
+    """A field learned from (text, language) pairs: whole texts, whose parts are joined so that languages switch."""
     languages = sorted({lang for _, lang in samples})
     k = max(len(languages), 1)
     field = Field(languages, np.zeros((FEATURES, k), np.float32), np.zeros((k, k), np.float32))
     draw = np.random.default_rng(seed)
-    sequences = []
+    nothing = np.zeros(0, np.int64)
+    held, sizes, parts, words_before = [nothing], [nothing], [np.zeros((3, 0), np.int64)], 0
     for chunk in chunks(pa.array([t for t, _ in samples], pa.string())):
         data = LOWER[chunk.data]
         words = split_words(type(chunk)(chunk.first, data, chunk.offsets), ALPHANUMERIC)
         word, feature = word_features(data, words.starts, words.ends)
-        order = np.argsort(word, kind="stable")
-        rows = np.split(feature[order], np.cumsum(np.bincount(word, minlength=len(words.starts)))[:-1]) if len(word) else []
-        for i in range(chunk.texts):
-            own = languages.index(samples[chunk.first + i][1])
-            sequences.append([(row, own) for row in rows[words.bounds[i]:words.bounds[i + 1]][:SPAN]])
-    sequences = [s for s in sequences if s]
+        held.append(feature[np.argsort(word, kind="stable")].astype(np.int32))
+        sizes.append(np.bincount(word, minlength=len(words.starts)))
+        text, begins = _windows(words.bounds, SPAN // 2)
+        own = np.array([languages.index(lang) for _, lang in samples[chunk.first:chunk.first + chunk.texts]])
+        parts.append(np.stack((begins + words_before, np.minimum(words.bounds[text + 1] - begins, SPAN // 2), own[text])))
+        words_before += len(words.starts)
+    held, sizes, (begins, lengths, own) = np.concatenate(held[1:] or held), np.concatenate(sizes), np.concatenate(parts, 1)
+    offsets = np.cumsum(sizes) - sizes
     for _ in range(rounds):
-        order = draw.permutation(len(sequences))
-        for at in range(0, len(order) - 1, 32):
-            some = order[at:at + 32]
-            # Half of a sequence comes from another document, so about one word in SPAN switches.
-            joined = [sequences[a][:SPAN // 2] + sequences[b][:SPAN // 2] for a, b in zip(some, np.roll(some, 1))]
-            real = np.arange(SPAN) < np.array([len(s) for s in joined])[:, None]
-            flat = [w for s in joined for w in s]
-            where = np.repeat(np.flatnonzero(real), [len(f) for f, _ in flat])
-            features = np.concatenate([f for f, _ in flat])
+        order = draw.permutation(len(begins))
+        half = -(-len(order) // 2)
+        for at in range(0, half, 32):
+            # Half of a sequence comes from elsewhere, so about one word in SPAN switches.
+            a, b = order[:half][at:at + 32, None], np.roll(order, -half)[:half][at:at + 32, None]
+            place = np.arange(SPAN)
+            real = place < lengths[a] + lengths[b]
+            in_a = place < lengths[a]
+            word = np.where(in_a, begins[a] + place, begins[b] + place - lengths[a])[real]
+            count = sizes[word]
+            where = np.repeat(np.flatnonzero(real), count)
+            features = held[np.repeat(offsets[word] - np.cumsum(count) + count, count) + np.arange(len(where))]
             scores = np.zeros((real.size, k))
             for lang in range(k):
                 scores[:, lang] = np.bincount(where, field.weights[features, lang], real.size)
             truth = np.zeros((real.size, k))
-            truth[np.flatnonzero(real), [lang for _, lang in flat]] = 1
+            truth[np.flatnonzero(real), np.where(in_a, own[a], own[b])[real]] = 1
             each, pairs = marginals(scores.reshape(*real.shape, k), real, field.transitions)
             shaped = truth.reshape(*real.shape, k)
             missed = truth - each.reshape(-1, k)
@@ -176,13 +182,14 @@ def held_out(doc_id: str = "doc_id"):
 def fit_on(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Field:
     """A field fitted on at most ``per_language`` labelled documents of each language, drawn by hash.
 
-    Held-out documents are never drawn. Only the first words of a drawn text are fetched.
+    Held-out documents are never drawn. Drawn texts are fetched and learned from whole, as many open alike.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
-    drawn = labelled.select("lang", F.substring("text", 1, SPAN * 12).alias("text"), F.xxhash64("doc_id", F.lit(3)).alias("draw"))
-    # One text for each language and slot, so what is collected is bounded.
-    kept = drawn.groupBy("lang", F.pmod("draw", F.lit(per_language)).alias("slot")).agg(F.min_by("text", "draw").alias("text"))
-    return fit([(r["text"], r["lang"]) for r in kept.orderBy("lang", "slot").collect()])
+    drawn = labelled.select("lang", "text", F.xxhash64("doc_id", F.lit(3)).alias("draw"))
+    # One text for each language and slot, so the number of texts collected is bounded.
+    slots = drawn.groupBy("lang", F.pmod("draw", F.lit(per_language)).alias("slot")).agg(F.min("draw").alias("draw"))
+    kept = drawn.join(F.broadcast(slots.select("lang", "draw")), ["lang", "draw"]).groupBy("lang", "draw").agg(F.min("text").alias("text"))
+    return fit([(r["text"], r["lang"]) for r in sorted(kept.collect(), key=lambda r: (r["lang"], r["draw"]))])
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from itertools import product
 import numpy as np
 from pyspark.sql import functions as F
 
-from martwright.llm.languages import document_languages, fit, label_documents, marginals
+from martwright.llm.languages import document_languages, fit, fit_on, label_documents, marginals
 from martwright.llm.licenses import NAMES, document_licenses, scan_licenses
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -96,6 +96,15 @@ def test_held_out_documents_get_their_language(spark, sf001):
     assert got.where("score < 0 OR score > 1 OR score IS NULL").count() == 0
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    # Made up for the test: every page opens with the same long banner.
+    banner = "please accept all cookies before you read this page " * 20
+    words = {"de": "der hund und die katze schlafen heute nicht ", "fr": "le chien et les chats dorment ici avec nous "}
+    pages = spark.createDataFrame([(i, banner + words[lang] * 20, lang) for i in range(60) for lang in words], "doc_id long, text string, lang string")
+    plain = spark.createDataFrame([(1, words["de"]), (2, words["fr"])], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in label_documents(plain, fit_on(pages)).collect()} == {1: "de", 2: "fr"}
+
+
 def test_odd_texts_are_undetermined(spark):
     docs = spark.createDataFrame([(1, None), (None, ""), (3, "12 -- 4"), (3, "the words"), (3, "der die")], "doc_id long, text string")
     field = fit([("the words of the house " * 5, "en"), ("der die das haus wort " * 5, "de")] * 4)
