@@ -105,26 +105,25 @@ def split_words(chunk: Chunk, word_bytes: np.ndarray = NOT_SPACE) -> Words:
     return Words(starts, np.flatnonzero(inside & ~after) + 1, np.searchsorted(starts, chunk.offsets))
 
 
-def _powers(n: int, kept: dict = {}) -> tuple[np.ndarray, np.ndarray]:
-    """The first n powers of the hash base and of its inverse, modulo 2**64."""
-    if kept.get("n", 0) < n:
-        size = max(n, 2 * CHUNK_BYTES)
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            kept[name] = np.multiply.accumulate(steps)
-        kept["n"] = size
-    return kept["up"], kept["down"]
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first n powers of an odd number, modulo 2**64.
+
+    Built anew for each chunk: a kept table would travel with every function that Spark ships.
+    """
+    low = np.full(2048, base, np.uint64)
+    high = np.full(n // len(low) + 1, pow(base, len(low), 1 << 64), np.uint64)
+    low[0] = high[0] = 1
+    return np.multiply.outer(np.multiply.accumulate(high), np.multiply.accumulate(low)).ravel()[:n]
 
 
 def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word's bytes: equal words have equal hashes wherever they stand."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    up, down = _powers(int(ends[-1]) + 1)
-    sums = np.zeros(int(ends[-1]) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data[:ends[-1]]] * up[:ends[-1]], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    size = int(ends[-1])
+    sums = np.zeros(size + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data[:size]] * _powers(_BASE, size), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(pow(_BASE, -1, 1 << 64), size)[starts])
 
 
 def shingle_hashes(hashes: np.ndarray, bounds: np.ndarray, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:

@@ -2,10 +2,12 @@ import re
 from itertools import product
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from martwright.llm.languages import document_languages, fit, fit_on, label_documents, marginals
 from martwright.llm.licenses import NAMES, document_licenses, scan_licenses
+from martwright.llm.words import distinct_shingles
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -111,3 +113,9 @@ def test_odd_texts_are_undetermined(spark):
     assert sorted(r.lang_pred for r in label_documents(docs, field).collect()) == ["de", "en", "und", "und", "und"]
     assert {r.lang_pred for r in label_documents(docs, fit([])).collect()} == {"und"}
     assert label_documents(docs.limit(0), field).count() == 0
+
+
+def test_functions_sent_to_executors_stay_small(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    fit_on(docs)
+    assert len(cloudpickle.dumps(distinct_shingles)) < 1 << 20
