@@ -33,20 +33,24 @@ POSTINGS = ("row long, doc_id long, n_a long, n_b long, n_links long, groups str
             "a int, b int, plane int, bits long")
 
 
-class TwoTokenizers:
-    """A byte-level tokenizer (A) and a SentencePiece model (B), with the bytes of their tokens.
+def byte_encoding(path: str) -> Encoding:
+    """The byte-level tokenizer of a file, for which special strings are plain text.
 
-    The ids of A's tokens must follow the order in which they are merged, as they do in files of
-    this kind. Special strings inside texts are plain text to both.
+    The ids of its tokens must follow the order in which they are merged, as they do in files of this kind.
     """
+    with open(path, encoding="utf-8") as file:
+        tokens, letters, special = json.load(file)["model"]["vocab"], byte_letters(), special_tokens(path)
+    ranks = {bytes(letters[c] for c in token): i for token, i in tokens.items() if token not in special}
+    return Encoding("bytes", pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+class TwoTokenizers:
+    """A byte-level tokenizer (A) and a SentencePiece model (B), with the bytes of their tokens."""
 
     def __init__(self, byte_file: str, piece_file: str):
-        with open(byte_file, encoding="utf-8") as file:
-            tokens, letters, special = json.load(file)["model"]["vocab"], byte_letters(), special_tokens(byte_file)
-        ranks = {bytes(letters[c] for c in token): i for token, i in tokens.items() if token not in special}
-        self.encoding = Encoding("bytes", pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        spelled = {i: token for token, i in ranks.items()}
-        self.bytes_a = pa.array([spelled.get(i, b"") for i in range(max(spelled) + 1)], pa.binary())
+        self.encoding = byte_encoding(byte_file)
+        tokens = range(self.encoding.max_token_value + 1)
+        self.bytes_a = pa.array([self.encoding.decode_single_token_bytes(i) for i in tokens], pa.binary())
         self.model = SentencePieceProcessor(model_file=piece_file)
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         self.bytes_b = pa.array([bytes([int(p[1:-1], 16)]) if self.model.is_byte(i) else p.replace("\u2581", " ").encode()
