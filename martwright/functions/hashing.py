@@ -18,3 +18,12 @@ def record_hash(*cols: str | Column) -> Column:
     """
     parts = [(F.col(c) if isinstance(c, str) else c).cast("string") for c in cols]
     return F.sha2(F.concat_ws(HASH_SEPARATOR, *parts), 256)
+
+
+def content_hash(*cols: str | Column) -> Column:
+    """Lower-case hex SHA-256 that two rows share only if all values are equal, NULL only to NULL.
+
+    The values are hashed as a JSON array of their texts, which keeps NULLs in their places and
+    marks where each text ends.
+    """
+    return F.sha2(F.to_json(F.array(*[(F.col(c) if isinstance(c, str) else c).cast("string") for c in cols])), 256)

@@ -86,17 +86,12 @@ def spread(df: DataFrame, key: str) -> DataFrame:
 def ingest_bronze(wh: Warehouse, sources: dict[str, DataFrame], ctx: RunContext) -> dict:
     """Copy every source in full with lineage columns.
 
-    A table that fails to copy is logged as FAILED with its error; the run log is appended
-    before the error is raised.
+    A table that fails to copy is logged as FAILED with its error before the error is raised.
     """
     tasks = {(BRONZE, name): (lambda n=name, df=df: wh.write(spread(with_lineage(df, ctx), SOURCE_KEYS[n]), BRONZE,
                                                               n, ctx, "bronze_ingest"))
              for name, df in sources.items()}
-    try:
-        return wh.write_all(tasks)
-    except Exception:
-        wh.append_run_log()
-        raise
+    return wh.write_all(tasks)
 
 
 def hot_lists(silver: dict) -> dict:
@@ -145,12 +140,13 @@ def build_gold(wh: Warehouse, silver: dict, ctx: RunContext, cluster: bool = Tru
         cols = DIMENSION_CLUSTER_COLUMNS.get(name)
         return cluster_layout(df, cols) if cluster and cols else df
 
-    dims = wh.write_all({name: (lambda n=name, b=build: wh.write(layout(n, b()), GOLD, n, ctx, f"load_{n}"))
+    dims = wh.write_all({name: (lambda n=name, b=build: wh.write(lambda: layout(n, b()), GOLD, n, ctx, f"load_{n}"))
                          for name, build in builders.items()})
-    fact = fact_sales_initial(silver[(SILVER, "sales_enriched")], dims, ctx,
-                              **(hot_lists(silver) if hot is None else hot))
-    if cluster:
-        fact = cluster_layout(fact, FACT_CLUSTER_COLUMNS)
+
+    def fact() -> DataFrame:
+        rows = fact_sales_initial(silver[(SILVER, "sales_enriched")], dims, ctx, **(hot_lists(silver) if hot is None else hot))
+        return cluster_layout(rows, FACT_CLUSTER_COLUMNS) if cluster else rows
+
     dims["fact_sales"] = wh.write(fact, GOLD, "fact_sales", ctx, "load_fact_sales")
     return {(GOLD, name): df for name, df in dims.items()}
 
@@ -159,8 +155,8 @@ def initial_load(spark: SparkSession, folder: str, ctx: RunContext = INITIAL_LOA
                  warehouse: Warehouse | None = None, cluster: bool = True) -> Mart:
     """Run the whole initial load from the source folder into ``warehouse``.
 
-    Every target is replaced; the same inputs and context give the same tables. The run log is
-    saved when a step fails, too.
+    Every target is replaced; the same inputs and context give the same tables. Each table is logged
+    as soon as it is written or has failed.
     """
     use_utc(spark)
     wh = warehouse or Warehouse.fresh(spark, "initial")
@@ -168,11 +164,8 @@ def initial_load(spark: SparkSession, folder: str, ctx: RunContext = INITIAL_LOA
     tables = ingest_bronze(wh, sources, ctx)
     raw = {name: tables[(BRONZE, name)] for name in SOURCES}
     hot = hot_lists_of_sources(raw)
-    try:
-        tables.update(build_silver(wh, raw, ctx, hot))
-        tables.update(build_gold(wh, tables, ctx, cluster, hot))
-    finally:
-        wh.append_run_log()
+    tables.update(build_silver(wh, raw, ctx, hot))
+    tables.update(build_gold(wh, tables, ctx, cluster, hot))
     return Mart(wh, tables)
 
 

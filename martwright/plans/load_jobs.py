@@ -30,7 +30,6 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Copy each source into the raw layer with lineage and return one run-log row per table."""
     wh = Warehouse.fresh(spark, "bronze")
     ingest_bronze(wh, read_sources(spark, folder), INITIAL_LOAD)
-    wh.append_run_log()
     return wh.run_log().select("run_id", "process_name", "layer_name", "target_table", "status",
                                "rows_inserted", "rows_updated", "rows_deleted", "error_message")
 
@@ -173,7 +172,7 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def etl_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """Run-log rows of an initial load: one per written table with real times and counts."""
     mart = initial_load(spark, folder)
-    log = mart.warehouse.read("audit", "etl_run_log")
+    log = mart.warehouse.stored_run_log()
     return log.where(F.col("run_id") == INITIAL_LOAD.run_id).select(
         "run_id", "layer_name", "target_table", "status", "rows_inserted", "rows_updated", "rows_deleted")
 

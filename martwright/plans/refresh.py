@@ -49,7 +49,7 @@ class _Steps:
     def table(self, layer: str, name: str, process: str, make, marker: str | None = None) -> DataFrame:
         if self.resume and self.wh.has(layer, name):
             return self.wh.read(layer, name)
-        return self.wh.write(make(), layer, name, self.ctx, process, change_marker=marker)
+        return self.wh.write(make, layer, name, self.ctx, process, change_marker=marker)
 
 
 def staged_fact_rows(enriched: DataFrame, dims: dict[str, DataFrame], hot: dict | None = None) -> DataFrame:
@@ -134,7 +134,6 @@ def refresh(spark: SparkSession, initial: Mart, batches: dict[str, DataFrame],
     tables[(GOLD, "fact_sales")] = run.table(GOLD, "fact_sales", "merge_fact", lambda: merge_fact(
         star["fact_sales"], staged_fact_rows(tables[(SILVER, "sales_enriched")], dims, hot), ctx, hash_only=hash_only,
         marker="_change", affected=affected), marker="_change")
-    wh.append_run_log()
     return Mart(wh, tables)
 
 

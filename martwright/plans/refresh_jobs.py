@@ -28,7 +28,6 @@ def bronze_upsert(spark: SparkSession, folder: str) -> DataFrame:
     merged = upsert(initial.get(BRONZE, "order_items"), read_table(spark, folder, "order_item_batch"),
                     "order_item_id", bronze_stamps(INCREMENTAL_REFRESH), marker="_change")
     written = wh.write(merged, BRONZE, "order_items", INCREMENTAL_REFRESH, "bronze_upsert", change_marker="_change")
-    wh.append_run_log()
     return written.select("order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount",
                           "line_amount", "bronze_source_batch")
 

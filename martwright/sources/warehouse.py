@@ -7,7 +7,9 @@ the written files instead of recomputing the whole plan.
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -18,6 +20,7 @@ from pyspark.sql import types as T
 
 from martwright.context import RunContext
 from martwright.session import shared_dir
+from martwright.sources.stored import StoredTable
 
 RUN_LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType(), False),
@@ -77,16 +80,25 @@ class Warehouse:
         return self.read(layer, name).count() if self.has(layer, name) else 0
 
     # ---- writes ------------------------------------------------------------------
-    def write(self, df: DataFrame, layer: str, name: str, ctx: RunContext, process: str,
+    def write(self, df: DataFrame | Callable[[], DataFrame], layer: str, name: str, ctx: RunContext, process: str,
               mode: str = "overwrite", change_marker: str | None = None) -> DataFrame:
         """Write a table's new contents, log the load and return the written rows.
 
         A full load logs every written row as inserted and what the table held before as
         deleted. With ``change_marker`` (a column holding 'kept', 'updated' or 'inserted',
         dropped before writing) the log counts the updated and inserted rows instead.
-        Counting happens while writing, without a second pass over the data.
+        Counting happens while writing, without a second pass over the data. A table that takes jobs of
+        its own to prepare is given as a function, so that the log covers them.
         """
         start = _clock()
+        try:
+            return self._write(df() if callable(df) else df, layer, name, ctx, process, mode, change_marker, start)
+        except Exception as exc:
+            self.record(ctx, process, layer, name, start, "FAILED", None, None, None, str(exc)[:2000] or type(exc).__name__)
+            raise
+
+    def _write(self, df: DataFrame, layer: str, name: str, ctx: RunContext, process: str, mode: str,
+               change_marker: str | None, start: datetime) -> DataFrame:
         before = self.row_count(layer, name) if mode == "overwrite" else 0
         seen = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:8]}")
         metrics = [F.count(F.lit(1)).alias("rows")]
@@ -96,11 +108,7 @@ class Warehouse:
         observed = df.observe(seen, *metrics)
         if change_marker:
             observed = observed.drop(change_marker)
-        try:
-            observed.write.mode(mode).parquet(self.path(layer, name))
-        except Exception as exc:
-            self.record(ctx, process, layer, name, start, "FAILED", None, None, None, str(exc)[:2000])
-            raise
+        observed.write.mode(mode).parquet(self.path(layer, name))
         got = seen.get
         if change_marker:
             self.record(ctx, process, layer, name, start, "SUCCESS", int(got.get("inserted", 0)),
@@ -125,17 +133,25 @@ class Warehouse:
             raise errors[0]
         return {key: f.result() for key, f in futures.items()}
 
+    # ---- audit -------------------------------------------------------------------
     def record(self, ctx, process, layer, name, start, status, inserted, updated, deleted, error) -> None:
+        """Log one table load. The row is saved at once, so it outlives a run that fails or is killed."""
         end = _clock()
-        self.log.append((ctx.run_id, process, layer, name, start, end, status,
-                         inserted, updated, deleted, error, end))
+        row = (ctx.run_id, process, layer, name, start, end, status, inserted, updated, deleted, error, end)
+        self.log.append(row)
+        fs, p = self._fs_path(f"{self.path('audit', 'etl_run_log')}/{uuid.uuid4().hex}.json")
+        out = fs.create(p, False)
+        out.write(json.dumps(dict(zip(RUN_LOG_SCHEMA.names, row)), default=datetime.isoformat).encode())
+        out.close()
 
     def run_log(self) -> DataFrame:
         """The load log of this warehouse session: one row per table load, in load order."""
         return self.spark.createDataFrame(self.log, RUN_LOG_SCHEMA)
 
-    def append_run_log(self) -> DataFrame:
-        """Append the collected log rows to the warehouse's run-log table."""
-        path = self.path("audit", "etl_run_log")
-        self.run_log().coalesce(1).write.mode("append").parquet(path)
-        return self.spark.read.parquet(path)
+    def stored_run_log(self) -> DataFrame:
+        """The saved log rows of every run in this warehouse."""
+        return self.spark.read.schema(RUN_LOG_SCHEMA).json(self.path("audit", "etl_run_log"))
+
+    def audit_table(self, name: str) -> StoredTable:
+        """A table that runs read and extend, such as the quality results."""
+        return StoredTable(self.spark, self.path("audit", name))

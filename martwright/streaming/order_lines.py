@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.context import INITIAL_LOAD, RunContext
+from martwright.functions.hashing import content_hash
 from martwright.functions.money import gross_amount
 from martwright.functions.text import lower_trim
 from martwright.session import use_utc
@@ -21,6 +22,8 @@ from martwright.sources.tables import read_table
 from martwright.sources.warehouse import Warehouse
 
 LINE_FILES = "order_item*.parquet"
+# A pattern that fits one table only: a stream can't start from the path of a single file.
+SNAPSHOT_FILES = "order_item[s].parquet"
 BATCH_FILE_MARK = "order_item_batch"
 #: Files that a micro-batch admits.
 FILES_PER_BATCH = 1000
@@ -71,12 +74,12 @@ def stream_bronze_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 def daily_channel_sales_stream(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Running order lines and gross sales per UTC order day and cleaned channel.
 
-    Each distinct line row counts once (streaming deduplication keeps the seen rows in the
-    state store); lines join the orders table, which holds one row per order id, and lines
+    Each distinct line row counts once; the state store keeps a digest of every row seen. Lines join the orders table, which holds one row per order id, and lines
     without an order are excluded.
     """
     source_cols = [c for c in lines.columns if not c.startswith("_")]
-    distinct_lines = lines.select(*source_cols).dropDuplicates(source_cols)
+    distinct_lines = (lines.select("order_id", "quantity", "unit_price", content_hash(*source_cols).alias("_content"))
+                      .dropDuplicates(["_content"]))
     o = (orders.dropDuplicates(["order_id"])
          .select("order_id", F.to_date("order_date").alias("order_day"), lower_trim("channel").alias("channel")))
     joined = distinct_lines.join(o, "order_id")
@@ -89,7 +92,7 @@ def start_daily_channel_sales(spark: SparkSession, folder: str, target: str, che
                               available_now: bool = True) -> StreamingQuery:
     """Start the running report; every micro-batch rewrites the small result table."""
     use_utc(spark)
-    report = daily_channel_sales_stream(line_stream(spark, folder, files="order_items.parquet"),
+    report = daily_channel_sales_stream(line_stream(spark, folder, files=SNAPSHOT_FILES),
                                         read_table(spark, folder, "shop_orders"))
 
     def publish(batch: DataFrame, _epoch: int) -> None:

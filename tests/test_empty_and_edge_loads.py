@@ -47,5 +47,5 @@ def test_run_log_survives_a_failed_star_load(spark, odd_dir, monkeypatch):
     wh = Warehouse.fresh(spark, "failed-load")
     with pytest.raises(RuntimeError, match="no star today"):
         initial_load(spark, odd_dir, warehouse=wh)
-    saved = {r.target_table for r in spark.read.parquet(wh.path("audit", "etl_run_log")).collect()}
+    saved = {r.target_table for r in wh.stored_run_log().collect()}
     assert any("sales_enriched" in t for t in saved) and any("dim_customer" in t for t in saved)

@@ -35,7 +35,7 @@ def test_bronze_keeps_rows_and_logs_a_failed_copy(spark):
     wh = Warehouse.fresh(spark, "bronze-test")
     with pytest.raises(Exception):
         ingest_bronze(wh, {"customers": good, "products": bad}, INITIAL_LOAD)
-    log = {r.target_table: r for r in wh.read("audit", "etl_run_log").collect()}
+    log = {r.target_table: r for r in wh.stored_run_log().collect()}
     assert log["customers"].status == "SUCCESS" and log["customers"].rows_inserted == 3
     assert log["products"].status == "FAILED" and log["products"].rows_inserted is None
     assert "copy failed" in log["products"].error_message

@@ -1,15 +1,15 @@
 import os
 import tempfile
 import time
+from datetime import timezone
 
 from pyspark.sql import functions as F
 
 from martwright.functions.text import title_case
 from martwright.plans.report_jobs import approx_line_amount_quantiles, approx_monthly_customers
 from martwright.sources.tables import read_table
-from martwright.streaming.order_lines import (daily_channel_sales_stream, start_bronze_ingest,
-                                              start_daily_channel_sales, stream_bronze_order_lines,
-                                              stream_daily_channel_sales)
+from martwright.streaming.order_lines import (start_bronze_ingest, start_daily_channel_sales,
+                                              stream_bronze_order_lines, stream_daily_channel_sales)
 
 
 def test_stream_restart_loses_and_duplicates_nothing(spark, sf001):
@@ -41,10 +41,17 @@ def test_daily_channel_sales_matches_batch_computation(spark, sf001):
     target, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
     start_daily_channel_sales(spark, sf001, target, ckpt).awaitTermination()
     got = spark.read.parquet(target)
-    lines = read_table(spark, sf001, "order_items")
-    orders = read_table(spark, sf001, "shop_orders")
-    want = daily_channel_sales_stream(lines, orders)  # the same plan evaluated as a batch query
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    orders = {o.order_id: o for o in read_table(spark, sf001, "shop_orders").collect()}
+    want = {}
+    for line in set(read_table(spark, sf001, "order_items").collect()):
+        if line.order_id in orders:
+            order = orders[line.order_id]
+            day = order.order_date and order.order_date.astimezone(timezone.utc).date()
+            entry = want.setdefault((day, order.channel and order.channel.strip(" ").lower()), [0, None])
+            entry[0] += 1
+            if line.quantity is not None and line.unit_price is not None:
+                entry[1] = (entry[1] or 0) + line.quantity * line.unit_price
+    assert {(r.order_day, r.channel): [r.order_lines, r.gross_sales] for r in got.collect()} == want
 
 
 def test_approx_distinct_customers_within_allowed_error(spark, sf001):
