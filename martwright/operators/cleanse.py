@@ -74,6 +74,8 @@ def clean_promotions(raw: DataFrame, ctx: RunContext) -> DataFrame:
         F.col("end_date").cast("date").alias("end_date"),
         F.col("discount_pct").cast("decimal(5,2)").alias("discount_pct"),
         lower_trim("channel").alias("channel"),
+        record_hash("promotion_code", "product_id", "start_date", "end_date",
+                    F.col("discount_pct").cast("decimal(5,2)"), "channel").alias("record_hash"),
         *_stamps(ctx),
     )
 

@@ -67,8 +67,8 @@ def versioned_columns(kind: str) -> list[str]:
 def versioned_initial(clean: DataFrame, kind: str, ctx: RunContext) -> DataFrame:
     """Version 1 of every cleaned row with a business id, plus the unknown member.
 
-    Keys are 1..N dense in business-id order; repeated ids keep every row (the quality
-    rules report them). Validity starts at the load time.
+    Keys are 1..N dense by business id, then record hash; repeated ids keep every row (the
+    quality rules report them). Validity starts at the load time.
     """
     key, bid, attrs, unknown = VERSIONED[kind]
     now = ctx.now_lit()
@@ -76,7 +76,7 @@ def versioned_initial(clean: DataFrame, kind: str, ctx: RunContext) -> DataFrame
             .select(bid, *attrs, "record_hash")
             .withColumns({"effective_from": now, "effective_to": F.lit(None).cast("timestamp"),
                           "is_current": F.lit(True), "created_at": now, "updated_at": now}))
-    keyed = dense_keys(rows, [bid], key).select(*versioned_columns(kind))
+    keyed = dense_keys(rows, [bid, "record_hash"], key).select(*versioned_columns(kind))
     member = literal_row(keyed, {key: UNKNOWN_KEY, bid: UNKNOWN_KEY, **unknown, "effective_from": EARLIEST,
                                  "is_current": True, "created_at": ctx.now, "updated_at": ctx.now})
     return keyed.unionByName(member)
@@ -85,13 +85,16 @@ def versioned_initial(clean: DataFrame, kind: str, ctx: RunContext) -> DataFrame
 PROMOTION_COLUMNS = ["promotion_key", "promotion_id", *PROMOTION_ATTRIBUTES, "created_at", "updated_at"]
 
 
+def keyed_promotions(clean: DataFrame) -> DataFrame:
+    """Promotions with an id, their record hash and keys 1..N dense by promotion id, then record hash."""
+    rows = clean.where(F.col("promotion_id").isNotNull()).select("promotion_id", *PROMOTION_ATTRIBUTES, "record_hash")
+    return dense_keys(rows, ["promotion_id", "record_hash"], "promotion_key")
+
+
 def promotion_initial(clean: DataFrame, ctx: RunContext) -> DataFrame:
-    """Promotions without history: keys 1..N in promotion-id order, plus NO_PROMOTION (-1)."""
+    """Promotions without history, plus NO_PROMOTION (-1)."""
     now = ctx.now_lit()
-    rows = (clean.where(F.col("promotion_id").isNotNull())
-            .select("promotion_id", *PROMOTION_ATTRIBUTES)
-            .withColumns({"created_at": now, "updated_at": now}))
-    keyed = dense_keys(rows, ["promotion_id"], "promotion_key").select(*PROMOTION_COLUMNS)
+    keyed = keyed_promotions(clean).withColumns({"created_at": now, "updated_at": now}).select(*PROMOTION_COLUMNS)
     member = literal_row(keyed, {"promotion_key": UNKNOWN_KEY, "promotion_id": UNKNOWN_KEY, **NO_PROMOTION,
                                  "created_at": ctx.now, "updated_at": ctx.now})
     return keyed.unionByName(member)

@@ -20,6 +20,10 @@ FACT_MEASURES = ["quantity", "unit_price", "gross_amount", "discount_pct", "disc
 FACT_COLUMNS = ["sales_key", "order_id", "order_item_id", *FACT_KEYS, *FACT_MEASURES,
                 "source_record_hash", "created_at", "updated_at"]
 
+# Order of fact rows that share an order_item_id, and what two rows must have in common to be the same sale.
+TIE_ORDER = ["customer_key", "product_key", "store_key", "promotion_key", "source_record_hash"]
+AGREEMENT = ["source_record_hash", "gross_amount", "discount_pct", "discount_amount", "net_amount"]
+
 # Relationship name, fact key, dimension and the dimension's key column.
 RELATIONSHIPS = [
     ("date", "order_date_key", "dim_date", "date_key"),
@@ -98,12 +102,12 @@ def fact_rows(sales_enriched: DataFrame) -> DataFrame:
 
 def fact_sales_initial(sales_enriched: DataFrame, dims: dict[str, DataFrame], ctx: RunContext,
                        hot_customers: list = (), hot_products: list = ()) -> DataFrame:
-    """One fact row per enriched row, sales_key 1..N dense in order_item_id order."""
+    """One fact row per enriched row, sales_key 1..N dense by order_item_id, then TIE_ORDER."""
     resolved = resolve_keys(fact_rows(sales_enriched), dims, hot_customers=hot_customers, hot_products=hot_products)
     now = ctx.now_lit()
     staged = resolved.select("order_id", "order_item_id", *FACT_KEYS, *FACT_MEASURES, "source_record_hash") \
                      .withColumns({"created_at": now, "updated_at": now})
-    return dense_keys(staged, ["order_item_id"], "sales_key", materialize=True).select(*FACT_COLUMNS)
+    return dense_keys(staged, ["order_item_id", *TIE_ORDER], "sales_key", materialize=True).select(*FACT_COLUMNS)
 
 
 def incremental_defaults(df: DataFrame) -> DataFrame:
@@ -131,73 +135,71 @@ def _signature(cols: list[str]) -> Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
 
 
-def merge_fact(fact: DataFrame, staged: DataFrame, ctx: RunContext, hash_only: bool = False,
-               marker: str | None = None, affected: DataFrame | None = None) -> DataFrame:
-    """Merge refreshed sales lines into the fact by order_item_id.
-
-    ``staged`` holds resolved keys, measures and source_record_hash, with the refresh
-    defaults applied. A fact row is rewritten (keys and measures, keeping sales_key and
-    created_at, setting updated_at) when its record hash or any measure differs from the
-    staged line; the comparison applies the same defaults to the stored row, and
-    ``hash_only`` restricts it to the hash. New lines get sales keys above the previous
-    maximum, dense in order_item_id order. Other rows, including lines gone from the source,
-    stay unchanged.
-
-    When an id has several rows, rows with identical content are paired first, and the
-    rest are paired in sales_key order on the fact side and content order on the staged
-    side, so a second run with the same input changes nothing.
-
-    ``affected`` (a frame of order_item_id) limits the comparison to lines whose order, line
-    or promotions changed; every other staged line equals its stored row, so the result is
-    the same while the pairing shuffles only the changed part. The untouched fact then
-    passes through once, joined to the (small) set of rewrites.
+def fact_changes(fact: DataFrame, staged: DataFrame, hash_only: bool = False,
+                 affected: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """What refreshed sales lines change in the fact: (rows to rewrite, rows to add).
+
+    Rows to rewrite name a stored row by its sales_key and carry all its new values; rows to add get
+    sales_keys above the previous maximum, dense by order_item_id, then TIE_ORDER.
+
+    ``staged`` holds resolved keys, measures and source_record_hash, with the refresh defaults applied.
+    Within each order_item_id, a stored row (in sales_key order) first pairs with a refreshed row (in
+    TIE_ORDER) that agrees in AGREEMENT, NULL amounts counting as 0, and stays as it is, whatever its
+    dimension keys; ``hash_only`` compares nothing but the record hash. What remains pairs in order and
+    is rewritten. No step depends on the place of a row in its table, so a retried task gives the same.
+
+    ``affected`` (a frame of order_item_id) limits the comparison to lines that may have changed.
     """
-    now = ctx.now_lit()
-    spark = fact.sparkSession
-    shared_dir(spark)
-    compare = ["source_record_hash"] if hash_only else ["source_record_hash", *FACT_MEASURES]
-    payload = ["order_id", *FACT_KEYS, *FACT_MEASURES, "source_record_hash"]
-    # Staged rows get a stable row id: checkpointing fixes their partitions and order.
-    compared = fact
+    shared_dir(fact.sparkSession)
+    compare = ["source_record_hash"] if hash_only else AGREEMENT
     if affected is not None:
         ids = affected.select("order_item_id").distinct()
         staged = staged.join(ids, "order_item_id", "left_semi")
-        compared = fact.join(ids, "order_item_id", "left_semi")
-    s = staged.select("order_item_id", *payload).withColumn("_sig", _signature(compare)).checkpoint(eager=True) \
-              .withColumn("_sid", F.monotonically_increasing_id())
-    t = incremental_defaults(compared).select("order_item_id", "sales_key", _signature(compare).alias("_sig"))
-
-    # Round 1: pair rows of equal content; round 2: pair the rest by position within the id.
-    # Both rounds work on narrow (id, signature, row reference) rows.
-    t1 = t.withColumn("_r1", F.row_number().over(Window.partitionBy("order_item_id", "_sig").orderBy("sales_key")))
-    s1 = s.select("order_item_id", "_sig", "_sid").withColumn(
-        "_r1", F.row_number().over(Window.partitionBy("order_item_id", "_sig").orderBy("_sid")))
-    first = t1.join(s1, ["order_item_id", "_sig", "_r1"], "full_outer")
-    t_left = first.where(F.col("_sid").isNull()).select("order_item_id", "sales_key")
-    s_left = first.where(F.col("sales_key").isNull()).select("order_item_id", "_sig", "_sid")
-    t2 = t_left.withColumn("_r2", F.row_number().over(Window.partitionBy("order_item_id").orderBy("sales_key")))
-    s2 = s_left.withColumn("_r2", F.row_number().over(Window.partitionBy("order_item_id").orderBy("_sig", "_sid")))
-    pairs = t2.join(s2.drop("_sig"), ["order_item_id", "_r2"], "full_outer").select("sales_key", "_sid") \
-              .where(F.col("_sid").isNotNull())
-    # Only unmatched rows remain here; they are read twice (new-key numbering and the
-    # final union), so they are checkpointed once.
-    pairs = pairs.checkpoint(eager=True)
-    staged_rows = s.select("_sid", "order_item_id", *payload)
-    rewrites = pairs.where(F.col("sales_key").isNotNull()).join(staged_rows, "_sid").drop("_sid", "order_item_id")
-    inserts = pairs.where(F.col("sales_key").isNull()).join(staged_rows, "_sid").select("order_item_id", *payload)
-
-    base = fact.join(rewrites.select("sales_key", *[F.col(c).alias(f"_new_{c}") for c in payload],
-                                     F.lit(True).alias("_hit")), "sales_key", "left")
+        fact_part = fact.join(ids, "order_item_id", "left_semi")
+    else:
+        fact_part = fact
+    values = [*TIE_ORDER, *[c for c in ["order_id", *FACT_KEYS, *FACT_MEASURES] if c not in TIE_ORDER]]
+    t = incremental_defaults(fact_part).select("order_item_id", "sales_key", _signature(compare).alias("_sig"))
+    s = staged.select("order_item_id", _signature(compare).alias("_sig"), F.struct(*values).alias("_row"))
+
+    same = Window.partitionBy("order_item_id", "_sig")
+    first = (t.withColumn("_rank", F.row_number().over(same.orderBy("sales_key")))
+             .join(s.withColumn("_rank", F.row_number().over(same.orderBy("_row"))), ["order_item_id", "_sig", "_rank"], "full_outer"))
+    line = Window.partitionBy("order_item_id")
+    t_left = first.where(F.col("_row").isNull()).select("order_item_id", "sales_key", F.row_number().over(line.orderBy("sales_key")).alias("_rank"))
+    s_left = first.where(F.col("sales_key").isNull()).select("order_item_id", "_row", F.row_number().over(line.orderBy("_row")).alias("_rank"))
+    # Only changed and new lines remain; they are read several times.
+    pairs = s_left.join(t_left, ["order_item_id", "_rank"], "left").checkpoint(eager=True)
+    rewrites = pairs.where(F.col("sales_key").isNotNull()).select("sales_key", "order_item_id", "_row.*")
+    added = dense_keys(pairs.where(F.col("sales_key").isNull()).select("order_item_id", "_row.*"), ["order_item_id", *TIE_ORDER],
+                       "sales_key", start=next_key(fact, "sales_key"))
+    return rewrites, added
+
+
+def apply_changes(fact: DataFrame, rewrites: DataFrame, added: DataFrame, ctx: RunContext, marker: str | None = None) -> DataFrame:
+    """The fact after ``fact_changes``: rewritten rows keep created_at and get a new updated_at.
+
+    ``marker`` names an optional column holding 'kept', 'updated' or 'inserted'.
+    """
+    now = ctx.now_lit()
+    values = ["order_id", *FACT_KEYS, *FACT_MEASURES, "source_record_hash"]
+    hits = rewrites.select("sales_key", *[F.col(c).alias(f"_new_{c}") for c in values], F.lit(True).alias("_hit"))
     hit = F.coalesce(F.col("_hit"), F.lit(False))
-    cols = {c: F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in payload}
+    cols = {c: F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in values}
     cols["updated_at"] = F.when(hit, now).otherwise(F.col("updated_at"))
     if marker:
         cols[marker] = F.when(hit, F.lit("updated")).otherwise(F.lit("kept"))
-    kept = base.withColumns(cols).select(*FACT_COLUMNS, *([marker] if marker else []))
+        added = added.withColumn(marker, F.lit("inserted"))
+    shown = [*FACT_COLUMNS, *([marker] if marker else [])]
+    return (fact.join(hits, "sales_key", "left").withColumns(cols).select(*shown)
+            .unionByName(added.withColumns({"created_at": now, "updated_at": now}).select(*shown)))
 
-    new_rows = inserts.withColumns({"created_at": now, "updated_at": now})
-    new_rows = dense_keys(new_rows, ["order_item_id"], "sales_key", start=next_key(fact, "sales_key"))
-    new_rows = new_rows.select(*FACT_COLUMNS)
-    if marker:
-        new_rows = new_rows.withColumn(marker, F.lit("inserted"))
-    return kept.unionByName(new_rows)
+
+def merge_fact(fact: DataFrame, staged: DataFrame, ctx: RunContext, hash_only: bool = False,
+               marker: str | None = None, affected: DataFrame | None = None) -> DataFrame:
+    """The whole fact with refreshed sales lines merged in, see ``fact_changes``.
+
+    Other rows, including lines gone from the source, stay unchanged. A second run with the same input
+    changes nothing.
+    """
+    return apply_changes(fact, *fact_changes(fact, staged, hash_only, affected), ctx, marker)

@@ -74,20 +74,19 @@ def current_duplicates(dim: DataFrame, bid: str, name: str) -> DataFrame:
 def referential_integrity(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Fact rows whose key has no row in its dimension, per relationship (any version counts).
 
-    Each dimension's distinct keys are anti-joined with the fact's key column; NULL keys
-    count as failures.
+    One scan counts the fact's rows per key, so only distinct keys are shuffled and looked up,
+    however many rows share one. NULL keys count as failures.
     """
-    bounded = {"dim_date", "dim_channel", "dim_payment_method", "dim_order_status"}
-    parts = []
-    for rel, fkey, dim_name, dkey in RELATIONSHIPS:
-        keys = dims[dim_name].select(F.col(dkey).alias(fkey))
-        if dim_name in bounded:
-            keys = F.broadcast(keys)
-        missing = fact.select(fkey).join(keys, fkey, "left_anti")
-        parts.append(missing.agg(F.count(F.lit(1)).cast("bigint").alias("failed_records"))
-                     .select(F.lit(rel).alias("relationship"), "failed_records"))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.select("relationship", _status(F.col("failed_records")).alias("check_status"), "failed_records")
+    keys = [fkey for _, fkey, _, _ in RELATIONSHIPS]
+    counts = (fact.select(*[F.col(k).cast("bigint").alias(k) for k in keys])
+              .unpivot([], keys, "_relationship", "_key").groupBy("_relationship", "_key").agg(F.count(F.lit(1)).alias("_rows")))
+    known = reduce(DataFrame.unionByName, [dims[dim].select(F.lit(fkey).alias("_relationship"), F.col(dkey).cast("bigint").alias("_key"))
+                                           for _, fkey, dim, dkey in RELATIONSHIPS])
+    missing = counts.join(known, ["_relationship", "_key"], "left_anti").groupBy("_relationship").agg(F.sum("_rows").alias("failed"))
+    names = F.array(*[F.struct(F.lit(rel).alias("relationship"), F.lit(fkey).alias("_relationship")) for rel, fkey, _, _ in RELATIONSHIPS])
+    failed = F.coalesce("failed", F.lit(0)).cast("bigint")
+    return (fact.sparkSession.range(1).select(F.inline(names)).join(missing, "_relationship", "left")
+            .select("relationship", _status(failed).alias("check_status"), failed.alias("failed_records")))
 
 
 # Declared primary key of each star table.
@@ -129,21 +128,21 @@ RULE_TABLES = {
 
 # The rule registry: id, name, layer, checked table, description, severity, active flag.
 RULES = [
-    ("DQ001", "fact_sales_not_empty", "gold", "fact_sales", "The sales fact must not be empty", "CRITICAL"),
+    ("DQ001", "fact_sales_not_empty", "gold", "fact_sales", "The sales fact must not be empty", "critical"),
     ("DQ002", "fact_sales_no_null_keys", "gold", "fact_sales", "No fact row may have a NULL dimension key",
-     "CRITICAL"),
-    ("DQ003", "net_amount_calculation", "gold", "fact_sales", "Net amount equals gross minus discount", "HIGH"),
+     "critical"),
+    ("DQ003", "net_amount_calculation", "gold", "fact_sales", "Net amount equals gross minus discount", "high"),
     ("DQ004", "referential_integrity_gold_model", "gold", "fact_sales", "Every fact key exists in its dimension",
-     "CRITICAL"),
+     "critical"),
     ("DQ005", "fact_duplicated_order_item", "gold", "fact_sales", "Each order line appears once in the fact",
-     "HIGH"),
-    ("DQ006", "fact_unknown_customer", "gold", "fact_sales", "Fact customers resolve to a known member", "MEDIUM"),
-    ("DQ007", "fact_unknown_product", "gold", "fact_sales", "Fact products resolve to a known member", "MEDIUM"),
-    ("DQ008", "negative_quantity", "gold", "fact_sales", "Quantities are positive", "HIGH"),
-    ("DQ009", "negative_net_amount", "gold", "fact_sales", "Net amounts are not negative", "HIGH"),
-    ("DQ010", "discount_greater_than_gross", "gold", "fact_sales", "Discount does not exceed gross", "HIGH"),
-    ("DQ011", "current_customer_duplicates", "gold", "dim_customer", "One current version per customer", "HIGH"),
-    ("DQ012", "current_product_duplicates", "gold", "dim_product", "One current version per product", "HIGH"),
+     "high"),
+    ("DQ006", "fact_unknown_customer", "gold", "fact_sales", "Fact customers resolve to a known member", "medium"),
+    ("DQ007", "fact_unknown_product", "gold", "fact_sales", "Fact products resolve to a known member", "medium"),
+    ("DQ008", "negative_quantity", "gold", "fact_sales", "Quantities are positive", "high"),
+    ("DQ009", "negative_net_amount", "gold", "fact_sales", "Net amounts are not negative", "high"),
+    ("DQ010", "discount_greater_than_gross", "gold", "fact_sales", "Discount does not exceed gross", "high"),
+    ("DQ011", "current_customer_duplicates", "gold", "dim_customer", "One current version per customer", "high"),
+    ("DQ012", "current_product_duplicates", "gold", "dim_product", "One current version per product", "high"),
 ]
 
 
@@ -185,15 +184,19 @@ def _all_rules(star: dict[str, DataFrame], tolerance: float) -> DataFrame:
 
 
 def quality_results(previous: DataFrame | None, suite: DataFrame, ctx: RunContext) -> DataFrame:
-    """Previous results minus this run's rows, plus one row per rule for this run."""
+    """Previous results minus this run's rows, plus one row per rule for this run.
+
+    Run ids are compared exactly. Further columns of the previous results are kept and are NULL for
+    this run.
+    """
     table = F.create_map(*[x for k, v in RULE_TABLES.items() for x in (F.lit(k), F.lit(v))])
     fresh = suite.select(F.lit(ctx.run_id).alias("run_id"), "rule_name",
                          F.coalesce(table[F.col("rule_name")], F.lit("fact_sales")).alias("table_name"),
                          "check_status", "failed_records", ctx.now_lit().alias("check_timestamp"))
     if previous is None:
         return fresh
-    kept = previous.where(F.col("run_id").isNull() | (F.col("run_id") != ctx.run_id)).select(*fresh.columns)
-    return kept.unionByName(fresh)
+    kept = previous.where(F.col("run_id").isNull() | (F.col("run_id") != ctx.run_id))
+    return kept.unionByName(fresh, allowMissingColumns=True)
 
 
 class QualityGateFailed(RuntimeError):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.context import INITIAL_LOAD
 from martwright.operators.cleanse import CLEANERS
+from martwright.operators.dimensions import keyed_promotions
 from martwright.operators.keys import dense_keys
 from martwright.operators.layout import cluster_layout
 from martwright.operators.promotions import CANDIDATE_COLUMNS, order_lines, promotion_candidates as candidates
@@ -187,6 +188,26 @@ def cluster_fact_layout(spark: SparkSession, folder: str) -> DataFrame:
                           "net_amount")
 
 
+def dim_key_ties(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key of the initial dimensions that can repeat a business id, and of the fact.
+
+    Shows which row got which key, so that two loads of the same sources can be compared.
+    """
+    mart = initial_mart(spark, folder)
+    star, fact_keys = mart.star(), ["customer_key", "product_key", "store_key", "promotion_key"]
+    none = [F.lit(None).cast("bigint").alias(k) for k in fact_keys]
+    promotions = keyed_promotions(mart.silver("promotions_clean")).select("promotion_key", "promotion_id", "record_hash")
+    unknown = star["dim_promotion"].where("promotion_key = -1").select("promotion_key", "promotion_id", F.lit(None).cast("string").alias("record_hash"))
+    dims = {"customer": star["dim_customer"], "product": star["dim_product"], "store": star["dim_store"],
+            "promotion": promotions.unionByName(unknown)}
+    out = star["fact_sales"].select(F.lit("fact_sales").alias("table_name"), F.col("sales_key").alias("row_key"),
+                                    F.col("order_item_id").alias("business_id"), F.col("source_record_hash").alias("record_hash"), *fact_keys)
+    for kind, dim in dims.items():
+        out = out.unionByName(dim.select(F.lit(f"dim_{kind}").alias("table_name"), F.col(f"{kind}_key").alias("row_key"),
+                                         F.col(f"{kind}_id").alias("business_id"), "record_hash", *none))
+    return out
+
+
 def unknown_member_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of key -1 rows in each of the seven dimensions that carry one."""
     star = initial_mart(spark, folder).star()

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.context import INITIAL_LOAD
+from martwright.context import INITIAL_LOAD, RunContext
 from martwright.operators import quality as q
 from martwright.plans.initial import initial_mart
 from martwright.plans.report_jobs import STAR_LINES_SQL
+from martwright.session import shared_dir
+from martwright.sources.tables import read_table
 from martwright.sources.warehouse import Warehouse
 
+RULE_TABLE, RESULT_TABLE = "data_quality_rules", "data_quality_results"
+RESULT_FIELDS = ["run_id", "rule_name", "table_name", "check_status", "failed_records", "check_timestamp"]
+# A run that an operator starts by hand, after the initial load.
+MANUAL_RUN = RunContext(run_id="manual_run", now=INITIAL_LOAD.now)
+
 
 def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return initial_mart(spark, folder).star()
@@ -74,40 +83,58 @@ def dq_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     return q.primary_keys(_star(spark, folder))
 
 
-def _results(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
-    """Run the registry's active rules, replace this run's rows in a results table and return it."""
-    wh = Warehouse.fresh(spark, "quality")
-    registry = wh.write(q.rule_registry(spark, INITIAL_LOAD), "audit", "data_quality_rules", INITIAL_LOAD,
-                        "dq_rule_registry")
-    suite = q.quality_suite(_star(spark, folder), registry=registry)
-    results = q.quality_results(None, suite, INITIAL_LOAD)
-    written = wh.write(results, "audit", "data_quality_results", INITIAL_LOAD, "dq_results")
-    return wh, written
+def run_quality(star: dict[str, DataFrame], ctx: RunContext, audit: Warehouse) -> DataFrame:
+    """Run the active rules on a star and store their results; returns the stored results of all runs.
+
+    The rule registry and the results stay in ``audit`` between runs. Rules are registered only when
+    absent, so edits survive and a rule that was switched off stays off. A rerun replaces its own results.
+    """
+    spark = audit.spark
+    registry = audit.audit_table(RULE_TABLE).change(lambda stored: q.rule_registry(spark, ctx, stored))
+    suite = q.quality_suite(star, registry=registry)
+    return audit.audit_table(RESULT_TABLE).change(lambda stored: q.quality_results(stored, suite, ctx))
+
+
+def audit_of(spark: SparkSession, folder: str) -> Warehouse:
+    """The lasting audit tables of the mart that is loaded from ``folder``."""
+    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return Warehouse(spark, f"{shared_dir(spark)}/martwright/audit/{name}")
+
+
+def dq_results(spark: SparkSession, folder: str, ctx: RunContext = INITIAL_LOAD) -> DataFrame:
+    """The stored quality results after a run on the initial star, one row per run and rule."""
+    return run_quality(_star(spark, folder), ctx, audit_of(spark, folder)).select(*RESULT_FIELDS)
+
+
+def dq_results_history(spark: SparkSession, folder: str, ctx: RunContext = MANUAL_RUN) -> DataFrame:
+    """Results of earlier runs with those of ``ctx`` replaced by a run on the initial star.
+
+    The earlier results come from the folder's ``quality_history``; all rows of other runs stay as they are.
+    """
+    audit = Warehouse.fresh(spark, "quality-history")
+    audit.audit_table(RESULT_TABLE).change(lambda _: read_table(spark, folder, "quality_history"))
+    return run_quality(_star(spark, folder), ctx, audit).select(*RESULT_FIELDS)
 
 
-def dq_results(spark: SparkSession, folder: str) -> DataFrame:
-    """One result row per rule of the suite for the initial load's run id."""
-    _, written = _results(spark, folder)
-    return written
+def _run_results(spark: SparkSession, folder: str) -> DataFrame:
+    return dq_results(spark, folder).where(F.col("run_id") == INITIAL_LOAD.run_id)
 
 
 def dq_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The run's results ordered for review; raises after saving when any rule failed."""
-    _, written = _results(spark, folder)
-    return q.quality_gate(written, INITIAL_LOAD.run_id)
+    return q.quality_gate(_run_results(spark, folder), INITIAL_LOAD.run_id)
 
 
 def dq_report(spark: SparkSession, folder: str) -> DataFrame:
     """The run's results ordered for review, without stopping on failures."""
-    _, written = _results(spark, folder)
-    return written.select("rule_name", "check_status", "failed_records") \
-                  .orderBy(F.col("check_status").desc(), F.col("rule_name"))
+    return (_run_results(spark, folder).select("rule_name", "check_status", "failed_records")
+            .orderBy(F.col("check_status").desc(), F.col("rule_name")))
 
 
 def dq_rule_registry(spark: SparkSession, folder: str) -> DataFrame:
     """The rule registry, each rule beside its latest result on the initial star."""
-    wh, results = _results(spark, folder)
-    registry = wh.read("audit", "data_quality_rules")
+    results = _run_results(spark, folder)
+    registry = audit_of(spark, folder).audit_table(RULE_TABLE).read()
     return registry.join(results.select("rule_name", "check_status", "failed_records"), "rule_name", "left") \
                    .select("rule_id", "rule_name", "target_table", "severity", "is_active", "check_status",
                            "failed_records")

@@ -85,6 +85,16 @@ def merge_fact(spark: SparkSession, folder: str) -> DataFrame:
         "is_cancelled", "is_returned")
 
 
+def merge_fact_pairing(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged fact's keys, and whether each row was kept, rewritten or added."""
+    _, refreshed = refreshed_mart(spark, folder, changed=("shop_orders", "order_items"))
+    now = INCREMENTAL_REFRESH.now_lit()
+    kind = F.when(F.col("created_at") == now, "new").when(F.col("updated_at") == now, "rewritten").otherwise("kept")
+    return refreshed.star()["fact_sales"].select(
+        "sales_key", "order_item_id", "order_id", "customer_key", "product_key", "store_key", "promotion_key",
+        "quantity", "net_amount", kind.alias("change_kind"))
+
+
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole refresh into a fresh warehouse and return its run log."""
     initial = initial_mart(spark, folder)
