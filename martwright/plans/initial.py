@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martwright.context import INITIAL_LOAD, RunContext
 from martwright.operators.cleanse import CLEAN_TABLE, CLEANERS
-from martwright.operators.dimensions import (lookup_initial, calendar_span, promotion_initial,
+from martwright.operators.dimensions import (VERSIONED, calendar_span, lookup_initial, promotion_initial,
                                              versioned_initial)
 from martwright.operators.facts import fact_sales_initial
 from martwright.operators.layout import cluster_layout
@@ -123,25 +123,29 @@ def hot_lists_of_sources(raw: dict[str, DataFrame]) -> dict:
             "hot_products": hot_keys(raw["order_items"], "product_id")}
 
 
+# The source whose cleaned rows each dimension is built from.
+DIMENSION_SOURCE = {"dim_customer": "customers", "dim_product": "products", "dim_store": "stores", "dim_promotion": "promotions",
+                    **{name: "shop_orders" for name in ("dim_date", "dim_channel", "dim_payment_method", "dim_order_status")}}
+
+
+def initial_dimension(name: str, clean: DataFrame, ctx: RunContext) -> DataFrame:
+    """A dimension's first contents, from the cleaned rows of its source."""
+    kind = name.removeprefix("dim_")
+    if kind in VERSIONED:
+        return versioned_initial(clean, kind, ctx)
+    if kind == "promotion":
+        return promotion_initial(clean, ctx)
+    return calendar_span(clean) if kind == "date" else lookup_initial(clean, kind, ctx)
+
+
 def build_gold(wh: Warehouse, silver: dict, ctx: RunContext, cluster: bool = True, hot: dict | None = None) -> dict:
     """Eight dimensions with unknown members, then the fact clustered for data skipping."""
-    orders = silver[(SILVER, "orders_clean")]
-    builders = {
-        "dim_customer": lambda: versioned_initial(silver[(SILVER, "customers_clean")], "customer", ctx),
-        "dim_product": lambda: versioned_initial(silver[(SILVER, "products_clean")], "product", ctx),
-        "dim_store": lambda: versioned_initial(silver[(SILVER, "stores_clean")], "store", ctx),
-        "dim_promotion": lambda: promotion_initial(silver[(SILVER, "promotions_clean")], ctx),
-        "dim_date": lambda: calendar_span(orders),
-        "dim_channel": lambda: lookup_initial(orders, "channel", ctx),
-        "dim_payment_method": lambda: lookup_initial(orders, "payment_method", ctx),
-        "dim_order_status": lambda: lookup_initial(orders, "order_status", ctx),
-    }
     def layout(name: str, df: DataFrame) -> DataFrame:
         cols = DIMENSION_CLUSTER_COLUMNS.get(name)
         return cluster_layout(df, cols) if cluster and cols else df
 
-    dims = wh.write_all({name: (lambda n=name, b=build: wh.write(lambda: layout(n, b()), GOLD, n, ctx, f"load_{n}"))
-                         for name, build in builders.items()})
+    dims = wh.write_all({name: (lambda n=name, c=silver[(SILVER, CLEAN_TABLE[source])]: wh.write(
+        lambda: layout(n, initial_dimension(n, c, ctx)), GOLD, n, ctx, f"load_{n}")) for name, source in DIMENSION_SOURCE.items()})
 
     def fact() -> DataFrame:
         rows = fact_sales_initial(silver[(SILVER, "sales_enriched")], dims, ctx, **(hot_lists(silver) if hot is None else hot))

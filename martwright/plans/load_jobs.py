@@ -14,9 +14,11 @@ from martwright.operators.cleanse import CLEANERS
 from martwright.operators.dimensions import keyed_promotions
 from martwright.operators.keys import dense_keys
 from martwright.operators.layout import cluster_layout
-from martwright.operators.promotions import CANDIDATE_COLUMNS, order_lines, promotion_candidates as candidates
-from martwright.plans.initial import FACT_CLUSTER_COLUMNS, GOLD, ingest_bronze, initial_load, initial_mart
+from martwright.operators.promotions import CANDIDATE_COLUMNS, order_lines, promotion_candidates as candidates, resolve_promotions
+from martwright.operators.skew import hot_keys
+from martwright.plans.initial import FACT_CLUSTER_COLUMNS, GOLD, SILVER, ingest_bronze, initial_load, initial_mart
 from martwright.plans.report_jobs import STAR_LINES_SQL
+from martwright.plans.single_tables import SingleTables
 from martwright.session import use_utc
 from martwright.sources.tables import read_sources, read_table, source_row_counts
 from martwright.sources.warehouse import Warehouse
@@ -41,51 +43,59 @@ def _silver(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned customers with the raw-value change hash."""
-    return _silver(spark, folder, "customers_clean").select(
+    return SingleTables(spark, folder).clean("customers").select(
         "customer_id", "customer_code", "customer_name", "email", "country", "signup_date", "customer_status",
         "record_hash", "silver_run_id")
 
 
 def clean_products(spark: SparkSession, folder: str) -> DataFrame:
-    return _silver(spark, folder, "products_clean").select(
+    return SingleTables(spark, folder).clean("products").select(
         "product_id", "product_code", "product_name", "category", "subcategory", "brand", "price", "is_active",
         "record_hash", "silver_run_id")
 
 
 def clean_stores(spark: SparkSession, folder: str) -> DataFrame:
-    return _silver(spark, folder, "stores_clean").select(
+    return SingleTables(spark, folder).clean("stores").select(
         "store_id", "store_code", "store_name", "region", "country", "open_date", "record_hash", "silver_run_id")
 
 
 def clean_promotions(spark: SparkSession, folder: str) -> DataFrame:
-    return _silver(spark, folder, "promotions_clean").select(
+    return SingleTables(spark, folder).clean("promotions").select(
         "promotion_id", "promotion_code", "product_id", "start_date", "end_date", "discount_pct", "channel",
         "silver_run_id")
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return _silver(spark, folder, "orders_clean").select(
+    return SingleTables(spark, folder).clean("shop_orders").select(
         "order_id", "order_date", "order_date_only", "order_date_key", "customer_id", "channel", "store_id",
         "order_status", "payment_method", "total_amount", "is_cancelled", "is_returned", "record_hash")
 
 
 def clean_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    return _silver(spark, folder, "order_items_clean").select(
+    return SingleTables(spark, folder).clean("order_items").select(
         "order_item_id", "order_id", "product_id", "quantity", "unit_price", "source_discount_amount",
         "source_line_amount", "gross_amount", "record_hash")
 
 
-def promotion_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every promotion applying to each order line by product, order day and channel."""
+def _candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Promotions that apply to each line; lines of hot products are spread over tasks."""
     use_utc(spark)
     clean = {n: CLEANERS[n](read_table(spark, folder, n), INITIAL_LOAD)
              for n in ("shop_orders", "order_items", "promotions")}
-    found = candidates(order_lines(clean["order_items"], clean["shop_orders"]), clean["promotions"])
-    return found.select(*[c for c in CANDIDATE_COLUMNS if c != "promotion_code"])
+    return candidates(order_lines(clean["order_items"], clean["shop_orders"]), clean["promotions"],
+                      hot_keys(clean["order_items"], "product_id"))
+
+
+def promotion_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every promotion applying to each order line by product, order day and channel."""
+    return _candidates(spark, folder).select(*[c for c in CANDIDATE_COLUMNS if c != "promotion_code"])
 
 
 def promotion_resolution(spark: SparkSession, folder: str) -> DataFrame:
-    return _silver(spark, folder, "promotion_resolution").select(
+    """The winning promotion of each promoted order line."""
+    written = Warehouse.fresh(spark, "resolution").write(lambda: resolve_promotions(_candidates(spark, folder), INITIAL_LOAD), SILVER,
+                                                         "promotion_resolution", INITIAL_LOAD, "promotion_resolution")
+    return written.select(
         "order_item_id", "order_id", "product_id", "order_channel", "order_date_only", "promotion_id",
         "promotion_code", "discount_pct", "start_date", "end_date", "promotion_channel")
 
@@ -105,44 +115,44 @@ def _gold(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def dim_customer_initial(spark: SparkSession, folder: str) -> DataFrame:
-    return _gold(spark, folder, "dim_customer").select(
+    return SingleTables(spark, folder).dimension("dim_customer").select(
         "customer_key", "customer_id", "customer_code", "customer_name", "email", "country", "signup_date",
         "customer_status", "effective_from", "effective_to", "is_current", "record_hash")
 
 
 def dim_product_initial(spark: SparkSession, folder: str) -> DataFrame:
-    return _gold(spark, folder, "dim_product").select(
+    return SingleTables(spark, folder).dimension("dim_product").select(
         "product_key", "product_id", "product_code", "product_name", "category", "subcategory", "brand", "price",
         "is_active", "effective_from", "effective_to", "is_current", "record_hash")
 
 
 def dim_store_initial(spark: SparkSession, folder: str) -> DataFrame:
-    return _gold(spark, folder, "dim_store").select(
+    return SingleTables(spark, folder).dimension("dim_store").select(
         "store_key", "store_id", "store_code", "store_name", "region", "country", "open_date", "effective_from",
         "effective_to", "is_current", "record_hash")
 
 
 def dim_promotion_initial(spark: SparkSession, folder: str) -> DataFrame:
-    return _gold(spark, folder, "dim_promotion").select(
+    return SingleTables(spark, folder).dimension("dim_promotion").select(
         "promotion_key", "promotion_id", "promotion_code", "product_id", "channel", "discount_pct", "start_date",
         "end_date")
 
 
 def dim_channel(spark: SparkSession, folder: str) -> DataFrame:
-    return _gold(spark, folder, "dim_channel").select("channel_key", "channel_name")
+    return SingleTables(spark, folder).dimension("dim_channel").select("channel_key", "channel_name")
 
 
 def dim_payment_method(spark: SparkSession, folder: str) -> DataFrame:
-    return _gold(spark, folder, "dim_payment_method").select("payment_method_key", "payment_method_name")
+    return SingleTables(spark, folder).dimension("dim_payment_method").select("payment_method_key", "payment_method_name")
 
 
 def dim_order_status(spark: SparkSession, folder: str) -> DataFrame:
-    return _gold(spark, folder, "dim_order_status").select("order_status_key", "order_status_name", "is_cancelled",
+    return SingleTables(spark, folder).dimension("dim_order_status").select("order_status_key", "order_status_name", "is_cancelled",
                                                            "is_returned")
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return _gold(spark, folder, "dim_date")
+    return SingleTables(spark, folder).dimension("dim_date")
 
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:

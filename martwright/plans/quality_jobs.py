@@ -11,6 +11,7 @@ from martwright.context import INITIAL_LOAD, RunContext
 from martwright.operators import quality as q
 from martwright.plans.initial import initial_mart
 from martwright.plans.report_jobs import STAR_LINES_SQL
+from martwright.plans.single_tables import SingleTables
 from martwright.session import shared_dir
 from martwright.sources.tables import read_table
 from martwright.sources.warehouse import Warehouse
@@ -55,11 +56,11 @@ def dq_discount_greater_than_gross(spark: SparkSession, folder: str) -> DataFram
 
 
 def dq_current_customer_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    return q.current_duplicates(_star(spark, folder)["dim_customer"], "customer_id", "current_customer_duplicates")
+    return q.current_duplicates(SingleTables(spark, folder).dimension("dim_customer"), "customer_id", "current_customer_duplicates")
 
 
 def dq_current_product_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    return q.current_duplicates(_star(spark, folder)["dim_product"], "product_id", "current_product_duplicates")
+    return q.current_duplicates(SingleTables(spark, folder).dimension("dim_product"), "product_id", "current_product_duplicates")
 
 
 def dq_fact_not_empty(spark: SparkSession, folder: str) -> DataFrame:

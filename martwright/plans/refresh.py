@@ -22,7 +22,7 @@ from martwright.operators.facts import (FACT_KEYS, FACT_MEASURES, fact_rows, inc
 from martwright.operators.merge import scd1, scd2, upsert
 from martwright.operators.promotions import order_lines, promotion_candidates, resolve_promotions
 from martwright.operators.sales import sales_enriched
-from martwright.plans.initial import (BRONZE, GOLD, SILVER, Mart, code_fingerprint, hot_lists, initial_mart,
+from martwright.plans.initial import (BRONZE, DIMENSION_SOURCE, GOLD, SILVER, Mart, code_fingerprint, hot_lists, initial_mart,
                                       reusable, source_signature)
 from martwright.session import use_utc
 from martwright.sources.tables import BATCH_OF, KEY_CONFLICTS, SOURCE_KEYS, SOURCES, read_batches, read_table
@@ -52,6 +52,17 @@ class _Steps:
         return self.wh.write(make, layer, name, self.ctx, process, change_marker=marker)
 
 
+def refreshed_dimension(name: str, dim: DataFrame, clean: DataFrame, ctx: RunContext) -> DataFrame:
+    """A dimension's next contents, from the cleaned rows of its refreshed source."""
+    kind = name.removeprefix("dim_")
+    if kind in VERSIONED:
+        key, bid, attributes, _ = VERSIONED[kind]
+        return scd2(dim, clean, key, bid, attributes, ctx)
+    if kind == "promotion":
+        return scd1(dim, clean, "promotion_key", "promotion_id", PROMOTION_ATTRIBUTES, ctx)
+    return calendar_extend(dim, clean) if kind == "date" else lookup_refresh(dim, clean, kind, ctx)
+
+
 def staged_fact_rows(enriched: DataFrame, dims: dict[str, DataFrame], hot: dict | None = None) -> DataFrame:
     """Refreshed sales lines with keys resolved the incremental way and refresh defaults applied."""
     resolved = resolve_keys(fact_rows(enriched), dims, incremental=True, **(hot or {}))
@@ -113,19 +124,11 @@ def refresh(spark: SparkSession, initial: Mart, batches: dict[str, DataFrame],
     _checkpoint(stop_after, "silver")
 
     star = initial.star()
-    loads = {}
-    for kind, clean in (("customer", "customers_clean"), ("product", "products_clean"), ("store", "stores_clean")):
-        key, bid, attrs, _ = VERSIONED[kind]
-        loads[f"dim_{kind}"] = (lambda k=kind, c=clean, key=key, bid=bid, attrs=attrs: run.table(
-            GOLD, f"dim_{k}", f"scd2_{k}", lambda: scd2(star[f"dim_{k}"], tables[(SILVER, c)], key, bid, attrs, ctx)))
-    loads["dim_promotion"] = lambda: run.table(GOLD, "dim_promotion", "scd1_promotion", lambda: scd1(
-        star["dim_promotion"], tables[(SILVER, "promotions_clean")], "promotion_key", "promotion_id",
-        PROMOTION_ATTRIBUTES, ctx))
-    for kind in ("channel", "payment_method", "order_status"):
-        loads[f"dim_{kind}"] = (lambda k=kind: run.table(GOLD, f"dim_{k}", f"refresh_dim_{k}",
-                                                         lambda: lookup_refresh(star[f"dim_{k}"], orders, k, ctx)))
-    loads["dim_date"] = lambda: run.table(GOLD, "dim_date", "extend_calendar",
-                                          lambda: calendar_extend(star["dim_date"], orders))
+    process = {"dim_customer": "scd2_customer", "dim_product": "scd2_product", "dim_store": "scd2_store",
+               "dim_promotion": "scd1_promotion", "dim_date": "extend_calendar"}
+    loads = {name: (lambda n=name, s=source: run.table(
+        GOLD, n, process.get(n, f"refresh_{n}"), lambda: refreshed_dimension(n, star[n], tables[(SILVER, CLEAN_TABLE[s])], ctx)))
+        for name, source in DIMENSION_SOURCE.items()}
     dims = wh.write_all(loads)
     tables.update({(GOLD, n): df for n, df in dims.items()})
     _checkpoint(stop_after, "dimensions")

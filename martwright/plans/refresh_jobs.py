@@ -13,66 +13,59 @@ from pyspark.sql import functions as F
 
 from martwright.context import INCREMENTAL_REFRESH, INITIAL_LOAD
 from martwright.operators.facts import FACT_KEYS, FACT_MEASURES, merge_fact as merge_fact_rows
-from martwright.operators.merge import detect_changes as changed_rows, upsert
-from martwright.plans.initial import BRONZE, GOLD, LAYOUT, initial_mart
-from martwright.plans.refresh import (RefreshInterrupted, bronze_stamps, refresh, refreshed_mart,
+from martwright.operators.merge import detect_changes as changed_rows
+from martwright.plans.initial import GOLD, LAYOUT, initial_mart
+from martwright.plans.refresh import (RefreshInterrupted, refresh, refreshed_mart,
                                       staged_fact_rows)
+from martwright.plans.single_tables import SingleTables
 from martwright.sources.tables import read_batches, read_table
 from martwright.sources.warehouse import Warehouse
 
 
 def bronze_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the order-line change batch to the raw order lines and write the next state."""
-    initial = initial_mart(spark, folder)
-    wh = Warehouse.fresh(spark, "bronze-upsert")
-    merged = upsert(initial.get(BRONZE, "order_items"), read_table(spark, folder, "order_item_batch"),
-                    "order_item_id", bronze_stamps(INCREMENTAL_REFRESH), marker="_change")
-    written = wh.write(merged, BRONZE, "order_items", INCREMENTAL_REFRESH, "bronze_upsert", change_marker="_change")
+    written = SingleTables(spark, folder).upserted("order_items")
     return written.select("order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount",
                           "line_amount", "bronze_source_batch")
 
 
 def detect_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Customers of the upserted, cleaned snapshot that are new or differ from their current version."""
-    initial, refreshed = refreshed_mart(spark, folder)
-    found = changed_rows(refreshed.silver("customers_clean"), initial.star()["dim_customer"], "customer_id")
+    tables = SingleTables(spark, folder)
+    found = changed_rows(tables.snapshot("customers"), tables.dimension("dim_customer"), "customer_id")
     return found.select("customer_id", "record_hash", "change_type")
 
 
-def _refreshed_gold(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return refreshed_mart(spark, folder)[1].star()[name]
-
-
 def scd2_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return _refreshed_gold(spark, folder, "dim_customer").select(
+    return SingleTables(spark, folder).refreshed("dim_customer").select(
         "customer_key", "customer_id", "customer_name", "country", "customer_status", "effective_from",
         "effective_to", "is_current", "record_hash")
 
 
 def scd2_product(spark: SparkSession, folder: str) -> DataFrame:
-    return _refreshed_gold(spark, folder, "dim_product").select(
+    return SingleTables(spark, folder).refreshed("dim_product").select(
         "product_key", "product_id", "price", "is_active", "brand", "effective_from", "effective_to",
         "is_current", "record_hash")
 
 
 def scd2_store(spark: SparkSession, folder: str) -> DataFrame:
-    return _refreshed_gold(spark, folder, "dim_store").select(
+    return SingleTables(spark, folder).refreshed("dim_store").select(
         "store_key", "store_id", "region", "store_name", "effective_from", "effective_to", "is_current",
         "record_hash")
 
 
 def scd1_promotion(spark: SparkSession, folder: str) -> DataFrame:
-    return _refreshed_gold(spark, folder, "dim_promotion").select(
+    return SingleTables(spark, folder).refreshed("dim_promotion").select(
         "promotion_key", "promotion_id", "promotion_code", "product_id", "channel", "discount_pct", "start_date",
         "end_date")
 
 
 def refresh_lookup_dims(spark: SparkSession, folder: str) -> DataFrame:
-    return _refreshed_gold(spark, folder, "dim_channel").select("channel_key", "channel_name")
+    return SingleTables(spark, folder).refreshed("dim_channel").select("channel_key", "channel_name")
 
 
 def extend_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    return _refreshed_gold(spark, folder, "dim_date").select(
+    return SingleTables(spark, folder).refreshed("dim_date").select(
         "date_key", "full_date", "day_name", "week_number", "month_number", "year_number", "is_weekend")
 
 
