@@ -122,7 +122,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-(1 << 63)).cast("long")).alias("doc"),
                        F.monotonically_increasing_id().alias("row"))
     place = "anchor long, context long, doc long, row long, start int"
-    marked = rows.select("text", "doc", "row").mapInArrow(_mark, f"{place}, stop int").checkpoint()
+    # Most anchors occur once. They are told by their hashes alone, so only the others' places are kept.
+    marked = rows.select("text", "doc", "row").mapInArrow(_mark, f"{place}, stop int")
+    repeated = marked.groupBy("anchor").count().where("count > 1").select("anchor")
+    marked = marked.join(repeated, "anchor", "left_semi").select("anchor", "context", "doc", "row", "start", "stop").checkpoint()
     first, whole = _later(marked)
     # Where an anchor stands in different surroundings, its strings are compared one by one.
     mixed = first.groupBy("anchor").count().where("count > 1").select("anchor")
