@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A key holding more than ``fraction`` of a table's rows is "hot"; at most 1/fraction keys can
-be hot, so the list is bounded whatever the data size. Rows of hot keys on the large side are
+A key is "hot" if it holds more than 1% of a table's rows, or more than an average shuffle partition
+does. At most as many keys can be hot as there are partitions (or 100), whatever the data size. Rows of hot keys on the large side are
 spread over ``buckets`` salt values; the matching rows of the other side are repeated once
 per salt value, so every (key, salt) pair meets exactly once and the join result is
 unchanged. Other keys use salt 0 and join as usual.
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 HOT_FRACTION = 0.01
 
 
-def hot_keys(df: DataFrame, column: str, fraction: float = HOT_FRACTION) -> list:
+def hot_keys(df: DataFrame, column: str, fraction: float | None = None) -> list:
     """Non-NULL values of ``column`` holding more than ``fraction`` of the rows (at most 1/fraction)."""
+    if fraction is None:
+        fraction = min(HOT_FRACTION, 1 / salt_buckets(df))
     total = df.count()
     if total == 0:
         return []

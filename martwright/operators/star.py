@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.measures import MEASURES, NEEDS
 from martwright.operators.facts import RELATIONSHIPS
-from martwright.operators.skew import salted_join
+from martwright.operators.skew import hot_keys, salted_join
 
 # Dimensions bounded by the number of distinct days or names; broadcast when joined.
 BOUNDED_DIMENSIONS = {"dim_date", "dim_channel", "dim_payment_method", "dim_order_status"}
@@ -45,8 +45,8 @@ def star_frame(star: dict[str, DataFrame], attributes: list[str]) -> DataFrame:
         if dim in BOUNDED_DIMENSIONS:
             out = out.join(F.broadcast(side), F.col(fkey) == F.col(f"_{dim}_key"), "left")
         else:
-            # The unknown member (-1) is a hot key: unpromoted lines, storeless orders, guests.
-            out = salted_join(out, side, fkey, f"_{dim}_key", "left", [-1], ["sales_key"])
+            # Unpromoted lines and storeless orders share the unknown member (-1); best-sellers and guests are hot, too.
+            out = salted_join(out, side, fkey, f"_{dim}_key", "left", sorted({-1, *hot_keys(fact, fkey)}), ["sales_key"])
         out = out.drop(f"_{dim}_key")
         for c in cols:
             out = out.withColumnRenamed(f"_{dim}_{c}", attribute_column(fact, dim, c))
