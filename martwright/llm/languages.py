@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.words import ALPHANUMERIC, LOWER, chunks, hash_words, split_words
+from martwright.llm.words import ALPHANUMERIC, LOWER, Chunk, Words, chunks, hash_words, split_words
 
 #: Labelled documents per language that the field is fitted on, at most.
 SAMPLE_PER_LANGUAGE = 400
@@ -95,7 +95,7 @@ def fit(samples: list[tuple[str, str]], rounds: int = 8, rate: float = 0.5, seed
     held, sizes, parts, words_before = [nothing], [nothing], [np.zeros((3, 0), np.int64)], 0
     for chunk in chunks(pa.array([t for t, _ in samples], pa.string())):
         data = LOWER[chunk.data]
-        words = split_words(type(chunk)(chunk.first, data, chunk.offsets), ALPHANUMERIC)
+        words = split_words(Chunk(chunk.first, data, chunk.offsets), ALPHANUMERIC)
         word, feature = word_features(data, words.starts, words.ends)
         held.append(feature[np.argsort(word, kind="stable")].astype(np.int32))
         sizes.append(np.bincount(word, minlength=len(words.starts)))
@@ -136,34 +136,68 @@ def _has_letter(text: str | None) -> bool:
     return bool(text) and regex.search(r"\p{L}", text) is not None
 
 
+def label_words(chunk: Chunk, field: Field) -> tuple[Words, np.ndarray]:
+    """The words of a chunk of texts, and each word's probability of being in each language."""
+    data = LOWER[chunk.data]
+    words = split_words(Chunk(chunk.first, data, chunk.offsets), ALPHANUMERIC)
+    k = len(field.languages)
+    if not k or not len(words.starts):
+        return words, np.zeros((len(words.starts), max(k, 1)))
+    _, first, index = np.unique(hash_words(data, words.starts, words.ends), return_index=True, return_inverse=True)
+    order = np.argsort(first)  # features need words in the order of the text
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    word, feature = word_features(data, words.starts[first[order]], words.ends[first[order]])
+    scores = np.stack([np.bincount(word, field.weights[feature, lang], len(order)) for lang in range(k)], 1)
+    text, begins = _windows(words.bounds)
+    at = begins[:, None] + np.arange(SPAN)
+    real = at < words.bounds[text + 1][:, None]
+    each, _ = marginals(scores[place[index[np.where(real, at, 0)]]], real, field.transitions)
+    return words, each[real]
+
+
+def language_spans(docs: DataFrame, field: Field) -> DataFrame:
+    """(doc_id, first_word, last_word, lang, score) of each run of words in one language.
+
+    Words are runs of ASCII letters, digits and other characters beyond ASCII, counted from 0; ends are
+    included, and ``score`` is the mean probability of the language over the run. A text in two
+    languages has several runs. Null texts and texts without words give no row, as does an empty
+    table; repeated rows give their runs again. Nothing is labelled if nothing was learned.
+    """
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch["text"]):
+                words, shares = label_words(chunk, field)
+                if not field.languages or not len(shares):
+                    continue
+                best, text = shares.argmax(1), words.text_of
+                begins = np.flatnonzero(np.concatenate(([True], (best[1:] != best[:-1]) | (text[1:] != text[:-1]))))
+                sizes = np.diff(np.append(begins, len(best)))
+                own = text[begins]
+                first = begins - words.bounds[own]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(pa.array(chunk.first + own)), pa.array(first), pa.array(first + sizes - 1),
+                     pa.array(field.languages).take(pa.array(best[begins])), pa.array(np.add.reduceat(shares.max(1), begins) / sizes)],
+                    ["doc_id", "first_word", "last_word", "lang", "score"])
+
+    return docs.select("doc_id", "text").mapInArrow(label, "doc_id long, first_word long, last_word long, lang string, score double")
+
+
 def label_documents(docs: DataFrame, field: Field) -> DataFrame:
     """(doc_id, lang_pred, score) of each row of ``docs``, from the text alone.
 
     The prediction is the language with the largest share of the text's words, and the score is
     that share. Null texts and texts without letters are ``und`` with score 0, as all texts are if
-    nothing was learned. Whole texts are read, in sequences of SPAN words.
+    nothing was learned. Repeated rows give one row each, an empty table none. Whole texts are read,
+    in sequences of SPAN words.
     """
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         k = len(field.languages)
         for batch in batches:
             for chunk in chunks(batch["text"]):
-                data = LOWER[chunk.data]
-                words = split_words(type(chunk)(chunk.first, data, chunk.offsets), ALPHANUMERIC)
-                shares = np.zeros((chunk.texts, max(k, 1)))
-                if k and len(words.starts):
-                    _, first, index = np.unique(hash_words(data, words.starts, words.ends), return_index=True, return_inverse=True)
-                    order = np.argsort(first)  # features need words in the order of the text
-                    place = np.empty_like(order)
-                    place[order] = np.arange(len(order))
-                    word, feature = word_features(data, words.starts[first[order]], words.ends[first[order]])
-                    scores = np.stack([np.bincount(word, field.weights[feature, lang], len(order)) for lang in range(k)], 1)
-                    text, begins = _windows(words.bounds)
-                    at = begins[:, None] + np.arange(SPAN)
-                    real = at < words.bounds[text + 1][:, None]
-                    each, _ = marginals(scores[place[index[np.where(real, at, 0)]]], real, field.transitions)
-                    for lang in range(k):
-                        shares[:, lang] = np.bincount(text, each[:, :, lang].sum(1), chunk.texts)
-                    shares /= np.maximum(words.counts, 1)[:, None]
+                words, each = label_words(chunk, field)
+                shares = np.stack([np.bincount(words.text_of, column, chunk.texts) for column in each.T], 1)
+                shares = shares / np.maximum(words.counts, 1)[:, None]
                 known = np.array([_has_letter(t) for t in batch["text"].slice(chunk.first, chunk.texts).to_pylist()], bool) & (k > 0)
                 best = shares.argmax(1)
                 names = [field.languages[b] if ok else UNKNOWN for b, ok in zip(best, known)]

@@ -5,7 +5,7 @@ import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from martwright.llm.languages import document_languages, fit, fit_on, label_documents, marginals
+from martwright.llm.languages import document_languages, fit, fit_on, label_documents, language_spans, marginals
 from martwright.llm.licenses import NAMES, document_licenses, scan_licenses
 from martwright.llm.words import distinct_shingles
 
@@ -119,3 +119,21 @@ def test_functions_sent_to_executors_stay_small(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     fit_on(docs)
     assert len(cloudpickle.dumps(distinct_shingles)) < 1 << 20
+
+
+def test_texts_in_two_languages_are_cut_where_the_language_changes(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    field = fit_on(docs)
+    samples = {r.lang: r.text for r in docs.where("length(text) > 2000").groupBy("lang").agg(F.min("text").alias("text")).collect()}
+    words = {lang: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text)[:100] for lang, text in samples.items()}
+    pairs = [(a, b) for a in words for b in words if a != b and a and b]
+    mixed = spark.createDataFrame([(i, " ".join(words[a] + words[b])) for i, (a, b) in enumerate(pairs)] + [(-1, None), (-2, " . ")],
+                                  "doc_id long, text string")
+    right, covered = 0, {}
+    for r in language_spans(mixed, field).collect():
+        own = [pairs[r.doc_id][place >= 100] for place in range(r.first_word, r.last_word + 1)]
+        right += own.count(r.lang)
+        covered.setdefault(r.doc_id, []).extend(range(r.first_word, r.last_word + 1))
+    assert all(sorted(places) == list(range(200)) for places in covered.values()) and len(covered) == len(pairs)
+    assert right > 0.9 * 200 * len(pairs)
+    assert language_spans(mixed, fit([])).count() == language_spans(mixed.limit(0), field).count() == 0
