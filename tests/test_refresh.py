@@ -4,7 +4,8 @@ from martwright.context import INCREMENTAL_REFRESH
 from martwright.operators.facts import merge_fact
 from martwright.plans.initial import initial_mart
 from martwright.plans.refresh import affected_lines, refresh, staged_fact_rows
-from martwright.plans.refresh_jobs import incremental_changes, merge_fact as merge_fact_job
+from martwright.plans.refresh_jobs import (incremental_changes, merge_fact as merge_fact_job, refresh_idempotence,
+                                           refresh_restart)
 from martwright.sources.tables import read_batches, read_table
 
 
@@ -36,3 +37,11 @@ def test_promotion_batch_changes_neither_merged_fact_nor_change_list(spark, odd_
     before = initial_mart(spark, odd_dir).star()["fact_sales"].select(rows.columns)
     changed = rows.exceptAll(before)
     assert changed.join(items, "order_item_id", "left_anti").join(orders, "order_id", "left_anti").count() == 0
+
+
+def test_interrupted_and_repeated_refreshes_change_nothing(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    tables = refresh_restart(spark, folder).collect()
+    assert len(tables) == 23 and all(r.row_count > 0 and r.differing_rows == 0 for r in tables)
+    again = refresh_idempotence(spark, folder).first()
+    assert again.rows_before == again.rows_after > 0 and again.rows_changed == 0
