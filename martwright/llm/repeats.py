@@ -2,12 +2,13 @@
 
 A suffix array puts equal strings side by side. Here only the places where a repeat can begin
 are compared: anchors, chosen by content so that any two equal strings of WIDTH bytes hold the
-same anchor at the same offset. Around anchors that occur more than once, every string of WIDTH
-bytes is looked up among the first occurrences of all such strings.
+same anchor at the same offset. Equal surroundings of an anchor repeat as a whole; where they
+differ, groups of neighbouring strings are compared, and single strings only where groups differ.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,14 @@ from martwright.session import shared_dir
 WIDTH = 100
 #: Bytes whose hash makes an anchor.
 GRAM = 36
+#: Bytes of a string that can stand before its anchor.
+BEFORE = WIDTH - GRAM
+#: Neighbouring strings that are compared as one before they are compared singly.
+STEP = 13
+#: Stands for a null id, which comes before all others.
+NO_ID = -(1 << 63)
+PLACE = pa.schema([("anchor", pa.int64()), ("context", pa.int64()), ("doc", pa.int64()), ("row", pa.int64()),
+                   ("place", pa.int32()), ("stop", pa.int32())])
 
 
 def anchors(chunk: Chunk, width: int = WIDTH, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray]:
@@ -46,41 +55,69 @@ def anchors(chunk: Chunk, width: int = WIDTH, gram: int = GRAM) -> tuple[np.ndar
     return found, hashes[found]
 
 
-def _context(chunk: Chunk, at: np.ndarray, width: int = WIDTH, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of the bytes that strings of ``width`` bytes around each anchor can reach."""
-    text = np.searchsorted(chunk.offsets, at, "right") - 1
-    return np.maximum(at + gram - width, chunk.offsets[text]), np.minimum(at + width, chunk.offsets[text + 1])
-
-
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """anchor, context, doc, row, start, stop of every anchor."""
+    """anchor, context, doc, row, place, stop: every anchor's place, and the end of the strings around it."""
     for batch in batches:
         for chunk in chunks(batch["text"]):
             at, hashes = anchors(chunk)
             if len(at):
-                start, stop = _context(chunk, at)
-                around = mix(hash_words(chunk.data, start, stop) + (at - start).astype(np.uint64))
                 text = np.searchsorted(chunk.offsets, at, "right") - 1
-                place = pa.array(chunk.first + text)
                 base = chunk.offsets[text]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(around.view(np.int64)), batch["doc"].take(place),
-                     batch["row"].take(place), pa.array(start - base, pa.int32()), pa.array(stop - base, pa.int32())],
-                    ["anchor", "context", "doc", "row", "start", "stop"])
+                start, stop = np.maximum(at - BEFORE, base), np.minimum(at + WIDTH, chunk.offsets[text + 1])
+                around = mix(hash_words(chunk.data, start, stop) + (at - start).astype(np.uint64))
+                yield _places(batch, chunk, text, hashes, around, at - base, stop - base)
+
+
+def _places(batch: pa.RecordBatch, chunk: Chunk, text: np.ndarray, anchor: np.ndarray, context: np.ndarray,
+            place: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
+    owner = pa.array(chunk.first + text)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(anchor.view(np.int64)), pa.array(context.view(np.int64)), batch["doc_id"].take(owner).fill_null(NO_ID),
+         batch["row"].take(owner), pa.array(place, pa.int32()), pa.array(stop, pa.int32())], PLACE.names)
+
+
+def _listed(batch: pa.RecordBatch) -> Iterator[tuple[Chunk, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each chunk with the text, place and stop of its listed parts; both count from the chunk's begin."""
+    for chunk in chunks(batch["text"]):
+        parts = batch["parts"].slice(chunk.first, chunk.texts)
+        text = np.repeat(np.arange(chunk.texts), parts.value_lengths().to_numpy())
+        place, stop = (parts.flatten().field(name).to_numpy() + chunk.offsets[text] for name in ("place", "stop"))
+        yield chunk, text, place, stop
+
+
+def _group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The strings around each listed anchor in groups of STEP neighbours: first their common bytes, then all their bytes.
+
+    Strings belong to a group by their distance from the anchor, so equal ones are in groups with equal common bytes.
+    """
+    near = np.arange(0, BEFORE + 1, STEP)
+    far = np.minimum(near + STEP - 1, BEFORE)
+    for batch in batches:
+        for chunk, text, at, _ in _listed(batch):
+            low, high = chunk.offsets[text][:, None], chunk.offsets[text + 1][:, None]
+            at = at[:, None]
+            start, stop = np.maximum(at - far, low), np.minimum(at - near + WIDTH, high)
+            some = stop - start >= WIDTH
+            if some.any():
+                common = hash_words(chunk.data, (at - near)[some], (at - far + WIDTH)[some])
+                whole = hash_words(chunk.data, start[some], stop[some])
+                group = np.broadcast_to(near, some.shape)[some].astype(np.uint64)
+                text, base = (np.broadcast_to(x, some.shape)[some] for x in (text[:, None], low))
+                yield _places(batch, chunk, text, mix(common + group), mix(whole + (at - start)[some].astype(np.uint64)),
+                              start[some] - base, stop[some] - base)
 
 
 def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Two hashes, doc, row, start of each string of WIDTH bytes in the listed parts of texts."""
+    """Each string of WIDTH bytes in the listed parts of texts, by two hashes."""
     for batch in batches:
-        for i, text in enumerate(batch["text"].to_pylist()):
-            data = np.frombuffer(text.encode(), np.uint8)
-            starts = np.unique(np.concatenate([np.arange(p["start"], p["stop"] - WIDTH + 1) for p in batch["parts"][i].as_py()]))
+        for chunk, _, place, stop in _listed(batch):
+            counts = stop - place - WIDTH + 1
+            starts = np.unique(np.repeat(place - np.cumsum(counts) + counts, counts) + np.arange(counts.sum()))
             if len(starts):
-                first, second = (hash_words(d, starts, starts + WIDTH).view(np.int64) for d in (data, data ^ np.uint8(0xA5)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(first), pa.array(second), pa.array(np.full(len(starts), batch["doc"][i].as_py())),
-                     pa.array(np.full(len(starts), batch["row"][i].as_py())), pa.array(starts, pa.int32())],
-                    ["anchor", "context", "doc", "row", "start"])
+                text = np.searchsorted(chunk.offsets, starts, "right") - 1
+                first, second = (hash_words(d, starts, starts + WIDTH) for d in (chunk.data, chunk.data ^ np.uint8(0xA5)))
+                base = chunk.offsets[text]
+                yield _places(batch, chunk, text, first, second, starts - base, starts - base + WIDTH)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +127,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = np.frombuffer((text or "").encode(), np.uint8)
             marks = np.zeros(len(data) + 1, np.int64)
             for part in batch["parts"][i].as_py() or ():
-                marks[part["start"]] += 1
+                marks[part["place"]] += 1
                 marks[part["stop"]] -= 1
             gone = np.cumsum(marks)[:-1] > 0
             spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
@@ -101,13 +138,18 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _later(places: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first place of each (anchor, context), and all other places."""
+    """Places to look at more closely, and all places but the first of each (anchor, context).
+
+    Only first places of a context can hold a string's first occurrence, and only where their
+    anchor has several contexts can it have others.
+    """
     first = places.groupBy("anchor", "context").agg(
-        F.min(F.struct("doc", "row", "start", "stop")).alias("first"), F.count("*").alias("n"))
+        F.min(F.struct("doc", "row", "place", "stop")).alias("first"), F.count("*").alias("n"))
     # One row a key on one side, so Spark can split the places of a frequent string over tasks.
     later = (places.join(first.where("n > 1").select("anchor", "context", "first"), ["anchor", "context"])
-             .where(F.struct("doc", "row", "start", "stop") != F.col("first")))
-    return first, later.select("row", "start", "stop")
+             .where(F.struct("doc", "row", "place", "stop") != F.col("first")))
+    mixed = first.groupBy("anchor").count().where("count > 1").select("anchor")
+    return first.join(mixed, "anchor").select("first.row", "first.place", "first.stop"), later.select("row", "place", "stop")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -118,24 +160,29 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     in the order of the table. Null texts are empty. Texts are judged as they came in. ``docs`` must
     be a stored table, as its rows are read again and told apart by their place.
     """
-    shared_dir(docs.sparkSession)
-    rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-(1 << 63)).cast("long")).alias("doc"),
-                       F.monotonically_increasing_id().alias("row"))
-    place = "anchor long, context long, doc long, row long, start int"
+    spark = docs.sparkSession
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    place = "anchor long, context long, doc long, row long, place int, stop int"
     # Most anchors occur once. They are told by their hashes alone, so only the others' places are kept.
-    marked = rows.select("text", "doc", "row").mapInArrow(_mark, f"{place}, stop int")
+    marked = rows.mapInArrow(_mark, place)
     repeated = marked.groupBy("anchor").count().where("count > 1").select("anchor")
-    marked = marked.join(repeated, "anchor", "left_semi").select("anchor", "context", "doc", "row", "start", "stop").checkpoint()
-    first, whole = _later(marked)
-    # Where an anchor stands in different surroundings, its strings are compared one by one.
-    mixed = first.groupBy("anchor").count().where("count > 1").select("anchor")
-    parts = (first.join(mixed, "anchor").select("first.*").where(F.col("stop") - F.col("start") >= WIDTH)
-             .groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("parts")))
-    strings = rows.join(parts, "row").select("text", "parts", "doc", "row").mapInArrow(_spell, place)
-    _, single = _later(strings.withColumn("stop", F.col("start") + WIDTH).checkpoint())
-    gone = (whole.where(F.col("stop") - F.col("start") >= WIDTH).unionByName(single)
-            .groupBy("row").agg(F.collect_set(F.struct("start", "stop")).alias("parts")))
-    return rows.join(gone, "row", "left").select("doc_id", "row", "text", "parts").mapInArrow(
+    folder = f"{shared_dir(spark)}/repeats-{uuid.uuid4().hex}"
+    marked.join(repeated, "anchor", "left_semi").write.parquet(folder)
+
+    def parts(places: DataFrame) -> DataFrame:
+        return places.groupBy("row").agg(F.collect_list(F.struct("place", "stop")).alias("parts"))
+
+    def closer(places: DataFrame, look) -> DataFrame:
+        # All joins with the texts need the same columns, so the texts are dealt out once.
+        return rows.join(parts(places), "row").select("doc_id", "text", "row", "parts").mapInArrow(look, place)
+
+    # Where an anchor has different surroundings, groups of strings are compared, and single strings at last.
+    differing, around = _later(spark.read.schema(place).parquet(folder))
+    differing, grouped = _later(closer(differing, _group))
+    _, single = _later(closer(differing, _spell))
+    around = around.withColumn("place", F.greatest(F.col("place") - BEFORE, F.lit(0))).where(F.col("stop") - F.col("place") >= WIDTH)
+    gone = parts(around.unionByName(grouped).unionByName(single))
+    return rows.join(gone, "row", "left").select("doc_id", "text", "row", "parts").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, row long")
 
 

@@ -120,7 +120,7 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     """A 64-bit hash of each word's bytes: equal words have equal hashes wherever they stand."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    size = int(ends[-1])
+    size = int(ends.max())
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data[:size]] * _powers(_BASE, size), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _powers(pow(_BASE, -1, 1 << 64), size)[starts])
