@@ -26,23 +26,39 @@ def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1))).cast("bigint")
 
 
-def fact_row_rules(tolerance: float = 0.01) -> dict[str, Column]:
-    """Conditional counts over fact rows; NULL comparisons do not count as failures."""
+def broken_fact_rules(tolerance: float = 0.01) -> dict[str, Column]:
+    """When a fact row breaks a rule, by the rule's name; a comparison with NULL breaks none."""
     tol = F.lit(tolerance).cast("decimal(10,4)")
-    any_null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in FACT_KEYS])
     return {
-        "fact_unknown_customer": _count_if(F.col("customer_key") == -1),
-        "fact_unknown_product": _count_if(F.col("product_key") == -1),
-        "negative_quantity": _count_if(F.col("quantity") <= 0),
-        "negative_net_amount": _count_if(F.col("net_amount") < 0),
-        "discount_greater_than_gross": _count_if(F.col("discount_amount") > F.col("gross_amount")),
-        "fact_sales_not_empty": F.when(F.count(F.lit(1)) == 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint"),
-        "fact_sales_no_null_keys": _count_if(any_null_key),
-        "net_amount_calculation": _count_if(
-            F.abs(F.col("net_amount") - (F.col("gross_amount") - F.col("discount_amount"))) > tol),
+        "fact_unknown_customer": F.col("customer_key") == -1,
+        "fact_unknown_product": F.col("product_key") == -1,
+        "negative_quantity": F.col("quantity") <= 0,
+        "negative_net_amount": F.col("net_amount") < 0,
+        "discount_greater_than_gross": F.col("discount_amount") > F.col("gross_amount"),
+        "fact_sales_no_null_keys": reduce(lambda a, b: a | b, [F.col(k).isNull() for k in FACT_KEYS]),
+        "net_amount_calculation": F.abs(F.col("net_amount") - (F.col("gross_amount") - F.col("discount_amount"))) > tol,
     }
 
 
+def fact_row_rules(tolerance: float = 0.01) -> dict[str, Column]:
+    """Conditional counts over fact rows."""
+    return {name: _count_if(broken) for name, broken in broken_fact_rules(tolerance).items()} | {
+        "fact_sales_not_empty": F.when(F.count(F.lit(1)) == 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint")}
+
+
+def failing_rows(fact: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Fact rows that break a rule, with the names of all rules that they break in ``broken_rules``.
+
+    Every row of a repeated order_item_id breaks fact_duplicated_order_item; NULL ids don't repeat.
+    """
+    repeated = (fact.where("order_item_id IS NOT NULL").groupBy("order_item_id").count().where("count > 1")
+                .select("order_item_id", F.lit(True).alias("_repeated")))
+    broken = broken_fact_rules(tolerance) | {"fact_duplicated_order_item": F.col("_repeated")}
+    names = F.array_compact(F.array(*[F.when(when, F.lit(name)) for name, when in broken.items()]))
+    return (fact.join(repeated, "order_item_id", "left").withColumn("broken_rules", names).drop("_repeated")
+            .where(F.size("broken_rules") > 0))
+
+
 def evaluate_row_rules(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     """One aggregate over ``df`` evaluating every rule, unpivoted to one row per rule."""
     wide = df.agg(*[expr.alias(name) for name, expr in rules.items()])

@@ -15,6 +15,7 @@ from martwright.operators.dimensions import keyed_promotions
 from martwright.operators.keys import dense_keys
 from martwright.operators.layout import cluster_layout
 from martwright.operators.promotions import CANDIDATE_COLUMNS, order_lines, promotion_candidates as candidates, resolve_promotions
+from martwright.operators.reconciliation import reconcile
 from martwright.operators.skew import hot_keys
 from martwright.plans.initial import FACT_CLUSTER_COLUMNS, GOLD, SILVER, ingest_bronze, initial_load, initial_mart
 from martwright.plans.report_jobs import STAR_LINES_SQL
@@ -78,10 +79,13 @@ def clean_order_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """Promotions that apply to each line; lines of hot products are spread over tasks."""
+    """Promotions that apply to each line."""
     use_utc(spark)
-    clean = {n: CLEANERS[n](read_table(spark, folder, n), INITIAL_LOAD)
-             for n in ("shop_orders", "order_items", "promotions")}
+    return candidates_of({n: CLEANERS[n](read_table(spark, folder, n), INITIAL_LOAD) for n in ("shop_orders", "order_items", "promotions")})
+
+
+def candidates_of(clean: dict[str, DataFrame]) -> DataFrame:
+    """Promotions that apply to each cleaned line; lines of hot products are spread over tasks."""
     return candidates(order_lines(clean["order_items"], clean["shop_orders"]), clean["promotions"],
                       hot_keys(clean["order_items"], "product_id"))
 
@@ -100,6 +104,13 @@ def promotion_resolution(spark: SparkSession, folder: str) -> DataFrame:
         "promotion_code", "discount_pct", "start_date", "end_date", "promotion_channel")
 
 
+def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order's own total beside the sum of its lines and its net sales; rows repeated exactly count once."""
+    use_utc(spark)
+    clean = {n: CLEANERS[n](read_table(spark, folder, n).distinct(), INITIAL_LOAD) for n in ("shop_orders", "order_items", "promotions")}
+    return reconcile(clean["shop_orders"], clean["order_items"], resolve_promotions(candidates_of(clean)))
+
+
 def sales_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return _silver(spark, folder, "sales_enriched").select(
         "order_item_id", "order_id", "order_date_key", "customer_id", "store_id", "channel", "payment_method",
@@ -434,3 +445,22 @@ UNION ALL SELECT 'gold', 'dim_payment_method',
 UNION ALL SELECT 'gold', 'dim_order_status', (SELECT count(DISTINCT status) + 1 FROM o WHERE status <> 'unknown')
 UNION ALL SELECT 'gold', 'fact_sales', (SELECT count(*) FROM fact)
 """
+
+ORDER_RECONCILIATION_SQL = """
+WITH o AS (SELECT DISTINCT order_id, total_amount, lower(trim(channel)) AS channel, CAST(timezone('UTC', order_date) AS DATE) AS d FROM shop_orders),
+     li AS (SELECT DISTINCT * FROM order_items),
+     win AS (SELECT order_item_id, p.discount_pct,
+                    row_number() OVER (PARTITION BY order_item_id
+                                       ORDER BY discount_pct DESC NULLS LAST, start_date DESC, promotion_id DESC NULLS LAST) AS place
+             FROM li JOIN o USING (order_id) JOIN promotions p ON li.product_id = p.product_id AND o.d BETWEEN p.start_date AND p.end_date
+                  AND lower(trim(p.channel)) IN (o.channel, 'all')),
+     priced AS (SELECT li.*, quantity * unit_price AS gross, coalesce(discount_pct, 0) AS pct
+                FROM li LEFT JOIN win ON li.order_item_id = win.order_item_id AND place = 1),
+     sums AS (SELECT order_id, CAST(sum(line_amount) AS DECIMAL(28,2)) AS lines_total,
+                     CAST(sum(round(gross - gross * pct * 0.01, 2)) AS DECIMAL(28,2)) AS net FROM priced GROUP BY ALL)
+SELECT coalesce(o.order_id, s.order_id) AS order_id, total_amount AS source_total, lines_total,
+       CASE WHEN o.order_id IS NOT NULL THEN net END AS net_sales, CAST(total_amount - lines_total AS DECIMAL(28,2)) AS difference,
+       CASE WHEN o.order_id IS NULL THEN 'no_order' WHEN s.order_id IS NULL THEN 'no_lines'
+            WHEN total_amount - lines_total IS NULL THEN 'unknown' WHEN total_amount = lines_total THEN 'match' ELSE 'mismatch' END AS status
+FROM o FULL JOIN sums s ON o.order_id = s.order_id
+"""

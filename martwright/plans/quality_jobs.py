@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.context import INITIAL_LOAD, RunContext
 from martwright.operators import quality as q
-from martwright.plans.initial import initial_mart
+from martwright.plans.initial import GOLD, initial_mart
 from martwright.plans.report_jobs import STAR_LINES_SQL
 from martwright.plans.single_tables import SingleTables
 from martwright.session import shared_dir
@@ -63,6 +63,14 @@ def dq_current_product_duplicates(spark: SparkSession, folder: str) -> DataFrame
     return q.current_duplicates(SingleTables(spark, folder).dimension("dim_product"), "product_id", "current_product_duplicates")
 
 
+def dq_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales lines behind each failed rule, to be corrected at the source; their fact rows are stored in a table of their own."""
+    rows = Warehouse.fresh(spark, "quarantine").write(q.failing_rows(_star(spark, folder)["fact_sales"]), GOLD, "fact_sales_quarantine",
+                                                      INITIAL_LOAD, "quarantine")
+    return (rows.select(F.explode("broken_rules").alias("rule_name"), "order_item_id")
+            .groupBy("rule_name", "order_item_id").agg(F.count("*").alias("fact_rows")))
+
+
 def dq_fact_not_empty(spark: SparkSession, folder: str) -> DataFrame:
     return _row_rule(spark, folder, "fact_sales_not_empty")
 
@@ -182,3 +190,16 @@ FROM (SELECT relationship,
              CASE WHEN relationship = 'date' THEN (SELECT count(*) FROM fact WHERE d IS NULL) ELSE 0 END AS failed
       FROM rel)
 """
+
+DQ_QUARANTINE_SQL = STAR_LINES_SQL + """
+, broken AS (
+    SELECT 'fact_unknown_customer' AS rule_name, order_item_id FROM fact WHERE dim_customer_id IS NULL
+    UNION ALL SELECT 'fact_unknown_product', order_item_id FROM fact WHERE known_product_id IS NULL
+    UNION ALL SELECT 'negative_quantity', order_item_id FROM fact WHERE quantity <= 0
+    UNION ALL SELECT 'negative_net_amount', order_item_id FROM fact WHERE net < 0
+    UNION ALL SELECT 'discount_greater_than_gross', order_item_id FROM fact WHERE discount > gross
+    UNION ALL SELECT 'net_amount_calculation', order_item_id FROM fact WHERE abs(net - (gross - discount)) > 0.01
+    UNION ALL SELECT 'fact_duplicated_order_item', order_item_id FROM fact
+              WHERE order_item_id IN (SELECT order_item_id FROM fact GROUP BY ALL HAVING count(*) > 1))
+SELECT rule_name, order_item_id, count(*) AS fact_rows FROM broken GROUP BY ALL
+"""

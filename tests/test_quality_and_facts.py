@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from martwright.context import INCREMENTAL_REFRESH, INITIAL_LOAD, RunContext
 from martwright.operators import quality as q
 from martwright.operators.facts import FACT_COLUMNS, FACT_KEYS, FACT_MEASURES, merge_fact
+from martwright.operators.reconciliation import reconcile
 
 FACT_SCHEMA = ("sales_key bigint, order_id bigint, order_item_id bigint, order_date_key int, customer_key bigint, "
                "product_key bigint, store_key bigint, promotion_key bigint, channel_key bigint, "
@@ -128,3 +129,15 @@ def test_star_query_groups_by_attributes_and_filters_on_dimensions(spark):
     kept = star_query(star, ["order_lines"], where=F.col("order_status_name") != "cancelled",
                       where_attributes=["order_status_name"]).first()
     assert kept.order_lines == 2
+
+
+def test_orders_reconcile_with_their_lines(spark):
+    orders = spark.createDataFrame([(1, D("30.00")), (2, D("9.00")), (3, None), (4, D("1.00"))],
+                                   "order_id long, total_amount decimal(14,2)")
+    lines = [(10, 1, "20.00", "20.00"), (11, 1, "10.00", "12.00"), (20, 2, "8.00", "8.00"), (30, 3, "5.00", None), (50, 5, None, "7.00")]
+    lines = spark.createDataFrame([(i, o, a and D(a), g and D(g)) for i, o, a, g in lines],
+                                  "order_item_id long, order_id long, source_line_amount decimal(14,2), gross_amount decimal(18,2)")
+    winners = spark.createDataFrame([(11, D("50.00")), (20, None)], "order_item_id long, discount_pct decimal(5,2)")
+    found = {r.order_id: r[1:] for r in reconcile(orders, lines, winners).collect()}
+    assert found == {1: (30, 30, 26, 0, "match"), 2: (9, 8, 8, 1, "mismatch"), 3: (None, 5, None, None, "unknown"),
+                     4: (1, None, None, None, "no_lines"), 5: (None, None, None, None, "no_order")}
