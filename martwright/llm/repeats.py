@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.words import Chunk, chunks, hash_words, mix
-from martwright.session import shared_dir
+from martwright.session import shared_dir, store
 
 #: Bytes of a repeated string.
 WIDTH = 100
@@ -27,6 +27,8 @@ GRAM = 36
 BEFORE = WIDTH - GRAM
 #: Neighbouring strings that are compared as one before they are compared singly.
 STEP = 13
+#: Bytes of remaining text that are handed on at once.
+CUT_BYTES = 1 << 23
 #: Stands for a null id, which comes before all others.
 NO_ID = -(1 << 63)
 PLACE = pa.schema([("anchor", pa.int64()), ("context", pa.int64()), ("doc", pa.int64()), ("row", pa.int64()),
@@ -122,19 +124,29 @@ def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id, n_bytes, n_removed, n_spans, kept (bytes) of each text without its listed parts."""
+    names = ["n_bytes", "n_removed", "n_spans", "kept"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     for batch in batches:
-        for i, text in enumerate(batch["text"].to_pylist()):
-            data = np.frombuffer((text or "").encode(), np.uint8)
-            marks = np.zeros(len(data) + 1, np.int64)
-            for part in batch["parts"][i].as_py() or ():
-                marks[part["place"]] += 1
-                marks[part["stop"]] -= 1
-            gone = np.cumsum(marks)[:-1] > 0
-            spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(i, 1), pa.array([len(data)], pa.int64()), pa.array([int(gone.sum())], pa.int64()),
-                 pa.array([spans], pa.int64()), pa.array([data[~gone].tobytes()], pa.binary()), batch["row"].slice(i, 1)],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "row"])
+        texts, first, held, found = batch["text"].cast(pa.binary()), 0, 0, []
+        for i, parts in enumerate(batch["parts"]):
+            data = texts[i].as_py() or b""
+            removed = spans = 0
+            if parts.is_valid:
+                whole = np.frombuffer(data, np.uint8)
+                place, stop = (parts.values.field(name).to_numpy() for name in ("place", "stop"))
+                marks = np.bincount(place, minlength=len(whole) + 1) - np.bincount(stop, minlength=len(whole) + 1)
+                gone = np.cumsum(marks)[:-1] > 0
+                removed, spans = int(gone.sum()), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
+                kept = whole[~gone].tobytes()
+            else:
+                kept = data
+            found.append((len(data), removed, spans, kept))
+            held += len(kept)
+            if held > CUT_BYTES or i == len(texts) - 1:
+                columns = [pa.array(x, t) for x, t in zip(zip(*found), types)]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(found)), *columns,
+                                                  batch["row"].slice(first, len(found))], ["doc_id", *names, "row"])
+                first, held, found = i + 1, 0, []
 
 
 def _later(places: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -164,24 +176,31 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
     place = "anchor long, context long, doc long, row long, place int, stop int"
     # Most anchors occur once. They are told by their hashes alone, so only the others' places are kept.
-    marked = rows.mapInArrow(_mark, place)
-    repeated = marked.groupBy("anchor").count().where("count > 1").select("anchor")
+    # The places of an anchor are compared in all columns, so that both sides of the join share one shuffle of them.
+    marked = rows.mapInArrow(_mark, place).repartition("anchor")
+    columns = [c for c in PLACE.names if c != "anchor"]
+    ends = [f(c).alias(f"{name}_{c}") for c in columns for name, f in (("least", F.min), ("most", F.max))]
+    repeated = marked.groupBy("anchor").agg(*ends).where(" OR ".join(f"least_{c} <> most_{c}" for c in columns)).select("anchor")
     folder = f"{shared_dir(spark)}/repeats-{uuid.uuid4().hex}"
-    marked.join(repeated, "anchor", "left_semi").write.parquet(folder)
+    kept = store(marked.join(repeated, "anchor").select(*PLACE.names), f"{folder}/anchors")
 
     def parts(places: DataFrame) -> DataFrame:
         return places.groupBy("row").agg(F.collect_list(F.struct("place", "stop")).alias("parts"))
 
-    def closer(places: DataFrame, look) -> DataFrame:
-        # All joins with the texts need the same columns, so the texts are dealt out once.
-        return rows.join(parts(places), "row").select("doc_id", "text", "row", "parts").mapInArrow(look, place)
+    def closer(places: DataFrame, look, name: str) -> DataFrame:
+        found = rows.join(parts(places), "row").select("doc_id", "text", "row", "parts").mapInArrow(look, place)
+        return store(found, f"{folder}/{name}")
 
     # Where an anchor has different surroundings, groups of strings are compared, and single strings at last.
-    differing, around = _later(spark.read.schema(place).parquet(folder))
-    differing, grouped = _later(closer(differing, _group))
-    _, single = _later(closer(differing, _spell))
+    # Each step is stored, so that its shuffle files are gone before the next one begins.
+    differing, around = _later(kept)
+    around = store(around, f"{folder}/later-anchors")
+    differing, grouped = _later(closer(differing, _group, "groups"))
+    grouped = store(grouped, f"{folder}/later-groups")
+    _, single = _later(closer(differing, _spell, "strings"))
+    single = store(single, f"{folder}/later-strings")
     around = around.withColumn("place", F.greatest(F.col("place") - BEFORE, F.lit(0))).where(F.col("stop") - F.col("place") >= WIDTH)
-    gone = parts(around.unionByName(grouped).unionByName(single))
+    gone = store(parts(around.unionByName(grouped).unionByName(single)), f"{folder}/gone")
     return rows.join(gone, "row", "left").select("doc_id", "text", "row", "parts").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, row long")
 

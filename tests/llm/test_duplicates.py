@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import defaultdict
 from itertools import combinations
 
@@ -49,6 +50,30 @@ def repeats_by_hand(docs, width=100):
     return sorted(found)
 
 
+def shuffle_files(spark):
+    """Name and bytes of each shuffle file on this machine's disk."""
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    found = (files.apply(i) for i in range(files.size()))
+    return {f.getName(): f.length() for f in found if f.getName().startswith("shuffle_")}
+
+
+def assert_steps_free_their_shuffles(spark, folder, work):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    most = sum(len((r.text or "").encode()) for r in docs.select("text").collect()) // 10
+    before = shuffle_files(spark)
+
+    def left():
+        return sum(size for name, size in shuffle_files(spark).items() if name not in before)
+
+    work(docs)
+    # Spark removes the files in the background.
+    for _ in range(50):
+        if left() < most:
+            break
+        time.sleep(0.1)
+    assert left() < most
+
+
 def test_groups_of_all_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
     assert sorted(map(tuple, document_groups(spark, sf001).collect())) == groups_by_hand(docs)
@@ -89,3 +114,7 @@ def test_repeats_of_odd_rows(spark):
     got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in remove_repeats(docs).collect()]
     assert sorted(got) == repeats_by_hand(rows)
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_repeats_leave_no_shuffle_files(spark, sf001):
+    assert_steps_free_their_shuffles(spark, sf001, remove_repeats)
