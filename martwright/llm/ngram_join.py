@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.components import connected_components
 from martwright.llm.words import chunks, distinct_shingles, mix
-from martwright.session import shared_dir
+from martwright.session import shared_dir, store
 
 #: Similar sets share at least 80 in 100 shingles of their union.
 SHARED, OF = 80, 100
@@ -251,8 +251,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     folder = f"{shared_dir(spark)}/groups-{uuid.uuid4().hex}"
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return store(frame, f"{folder}/{name}")
 
     rows = docs.select("doc_id", "text")
     described = rows.mapInArrow(_describe, "doc_id long, n_shingles long, node long, check long").drop("check").checkpoint()

@@ -118,3 +118,7 @@ def test_repeats_of_odd_rows(spark):
 
 def test_repeats_leave_no_shuffle_files(spark, sf001):
     assert_steps_free_their_shuffles(spark, sf001, remove_repeats)
+
+
+def test_groups_leave_no_shuffle_files(spark, sf001):
+    assert_steps_free_their_shuffles(spark, sf001, similar_groups)
