@@ -1,3 +1,4 @@
+import os
 from datetime import date
 
 from pyspark.sql import Window
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from martwright.context import INITIAL_LOAD
 from martwright.operators.dimensions import calendar_extend, calendar_span, lookup_initial, lookup_refresh
 from martwright.operators.keys import dense_keys
+from martwright.session import shared_dir
 
 
 def test_dense_keys_match_a_global_row_number_over_many_partitions(spark):
@@ -107,3 +109,15 @@ def test_cluster_layout_accepts_date_columns(spark):
                                 (3, None, date(2025, 1, 1))], "product_id bigint, start_date date, end_date date")
     out = cluster_layout(df, ["product_id", "start_date", "end_date"], partitions=2)
     assert sorted(out.collect()) == sorted(df.collect())
+
+
+def test_dense_keys_store_hashes_compressed(spark):
+    def stored():
+        folder = shared_dir(spark).removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+    before, rows = stored(), 50_000
+    keyed = dense_keys(spark.range(rows).withColumn("hash", F.sha2(F.col("id").cast("string"), 256)), ["id"], "key")
+    # A hash has 64 digits, which hold 32 bytes.
+    assert stored() - before < 60 * rows
+    assert keyed.where("key <> id + 1").isEmpty()
