@@ -121,3 +121,21 @@ def test_dense_keys_store_hashes_compressed(spark):
     # A hash has 64 digits, which hold 32 bytes.
     assert stored() - before < 60 * rows
     assert keyed.where("key <> id + 1").isEmpty()
+
+
+def test_small_tables_leave_the_large_side_where_it_lies(spark, monkeypatch):
+    from martwright.operators import skew
+    big = spark.range(0, 3000).select("id", F.when(F.col("id") < 2000, 7).otherwise(F.col("id") % 50).alias("k"))
+    small = spark.createDataFrame([(7, "a"), (7, "b"), (8, "c"), (None, "d")], "other int, name string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = {}
+        for values in (skew.SMALL_VALUES, 0):
+            monkeypatch.setattr(skew, "SMALL_VALUES", values)
+            joined = skew.salted_join(big, small, "k", "other", "left", [7], ["id"])
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            found["Exchange hashpartitioning" in plan] = sorted(map(str, joined.collect()))
+        assert found[False] == found[True]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
