@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.components import connected_components
 from martwright.llm.words import chunks, distinct_shingles, mix
-from martwright.session import shared_dir, store
+from martwright.session import passing_folder, shared_dir, store
 
 #: Similar sets share at least 80 in 100 shingles of their union.
 SHARED, OF = 80, 100
@@ -124,12 +124,14 @@ def _set_keys(text: np.ndarray, shingles: np.ndarray, texts: int) -> tuple[np.nd
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, n_shingles, node, check of each document."""
+    """doc_id, n_shingles, node, parities of each document."""
     for batch in batches:
-        parts = [_set_keys(*distinct_shingles(c), c.texts) for c in chunks(batch["text"])]
-        if parts:
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(np.concatenate(x)) for x in zip(*parts))],
-                                             ["doc_id", "n_shingles", "node", "check"])
+        for chunk in chunks(batch["text"]):
+            text, shingles = distinct_shingles(chunk)
+            sizes, nodes, _ = _set_keys(text, shingles, chunk.texts)
+            parities = pa.array([x.tobytes() for x in _parities(text, shingles, chunk.texts)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(chunk.first, chunk.texts), pa.array(sizes), pa.array(nodes), parities],
+                                             ["doc_id", "n_shingles", "node", "parities"])
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,23 +164,13 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(nodes), arrays], ["node", "shingles"]).filter(pa.array(wanted))
 
 
-def _parities(shingles: pa.ListArray) -> np.ndarray:
+def _parities(text: np.ndarray, shingles: np.ndarray, texts: int) -> np.ndarray:
     """Whether each of PARITIES buckets holds an odd number of a set's shingles, as packed bits."""
-    owner = np.repeat(np.arange(len(shingles)), np.diff(shingles.offsets.to_numpy()))
-    bucket = (mix(shingles.flatten().to_numpy().view(np.uint64)) % np.uint64(PARITIES)).astype(np.int64)
-    odd = np.bincount(owner * PARITIES + bucket, minlength=len(shingles) * PARITIES) & 1
+    bucket = (mix(shingles) % np.uint64(PARITIES)).astype(np.int64)
+    odd = np.bincount(text * PARITIES + bucket, minlength=texts * PARITIES) & 1
     return np.packbits(odd.astype(bool).reshape(-1, PARITIES), axis=1)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """node, parities of each set."""
-    for batch in batches:
-        for at in range(0, len(batch), 256):
-            part = batch.slice(at, 256)
-            bits = _parities(pa.concat_arrays([part["shingles"]]))
-            yield pa.RecordBatch.from_arrays([part["node"], pa.array([x.tobytes() for x in bits], pa.binary())], ["node", "parities"])
-
-
 def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs that their parities don't rule out: every bucket of unequal parity holds a shingle of only one set."""
     for batch in batches:
@@ -254,26 +246,26 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         return store(frame, f"{folder}/{name}")
 
     rows = docs.select("doc_id", "text")
-    described = rows.mapInArrow(_describe, "doc_id long, n_shingles long, node long, check long").drop("check").checkpoint()
-    sizes = described.where("n_shingles > 0").groupBy("node").agg(
-        F.max("n_shingles").alias("size"), F.min("doc_id").alias("doc_id"))
-    size_a, size_b = (sizes.select(F.col("node").alias(n), F.col("size").alias(f"size_{n}")) for n in "ab")
+    described = stored(rows.mapInArrow(_describe, "doc_id long, n_shingles long, node long, parities binary"), "described")
+    sizes = stored(described.where("n_shingles > 0").groupBy("node").agg(
+        F.max("n_shingles").alias("size"), F.min("doc_id").alias("doc_id"), F.first("parities").alias("parities")), "sizes")
+    of_a, of_b = (sizes.select(F.col("node").alias(n), F.col("size").alias(f"size_{n}"), F.col("parities").alias(x)) for n, x in ("ax", "by"))
     fits = F.least("size_a", "size_b") * OF >= F.greatest("size_a", "size_b") * SHARED
 
     def links_among(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = stored(pairs.join(size_a, "a").join(size_b, "b").where(fits), f"{name}-pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sizes, "node")
-        held = rows.join(wanted.select("doc_id", F.col("node").alias("wanted")), "doc_id").select("text", "wanted")
-        sets = stored(held.mapInArrow(_sets, "node long, shingles array<long>").dropDuplicates(["node"]), f"{name}-sets")
-        parities = sets.mapInArrow(_sketch, "node long, parities binary")
-        pairs = (pairs.join(parities.select(F.col("node").alias("a"), F.col("parities").alias("x")), "a")
-                 .join(parities.select(F.col("node").alias("b"), F.col("parities").alias("y")), "b")
-                 .mapInArrow(_may_link, "a long, b long, size_a long, size_b long"))
-        both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-                .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
-        common = F.size(F.array_intersect("x", "y"))
-        similar = common * OF >= (F.col("size_a") + F.col("size_b") - common) * SHARED
-        return stored(both.where(similar).select("a", "b"), f"{name}-links")
+        # Whole sets take as much room as the texts, so only those that the parities leave are built, and they go at once.
+        with passing_folder(spark) as passing:
+            left = pairs.join(of_a, "a").join(of_b, "b").where(fits).mapInArrow(_may_link, "a long, b long, size_a long, size_b long")
+            left = store(left, f"{passing}/pairs")
+            wanted = left.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sizes, "node")
+            wanted = store(wanted.select("doc_id", F.col("node").alias("wanted")), f"{passing}/wanted")
+            held = rows.join(wanted, "doc_id").select("text", "wanted")
+            sets = store(held.mapInArrow(_sets, "node long, shingles array<long>").dropDuplicates(["node"]), f"{passing}/sets")
+            both = (left.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+                    .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
+            common = F.size(F.array_intersect("x", "y"))
+            similar = common * OF >= (F.col("size_a") + F.col("size_b") - common) * SHARED
+            return stored(both.where(similar).select("a", "b"), f"{name}-links")
 
     # Similar sets share many signatures, so most meet through leaders, directly or through sets similar to both.
     marks = stored(_shared(rows.mapInArrow(_sign, "signature long, node long")), "marks")
@@ -294,7 +286,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         links = links.unionByName(links_among(_all_pairs(marks, sizes.select("node", "size")), "rest"))
         components = connected_components(links)
         break
-    classes = described.join(components, "node", "left").withColumn("_class", F.coalesce("component", "node"))
+    classes = described.drop("parities").join(components, "node", "left").withColumn("_class", F.coalesce("component", "node"))
     first = classes.where("n_shingles > 0").groupBy("_class").agg(F.min("doc_id").alias("_first"))
     found = F.when(F.col("n_shingles") > 0, F.col("_first")).otherwise(F.col("doc_id"))
     return classes.join(first, "_class", "left").select("doc_id", "n_shingles", found.alias("component_id"))

@@ -4,9 +4,11 @@ import re
 import time
 from collections import defaultdict
 from itertools import combinations
+from pathlib import Path
 
 from martwright.llm.ngram_join import document_groups, similar_groups
 from martwright.llm.repeats import document_repeats, remove_repeats
+from martwright.session import shared_dir
 
 
 def groups_by_hand(docs):
@@ -122,3 +124,12 @@ def test_repeats_leave_no_shuffle_files(spark, sf001):
 
 def test_groups_leave_no_shuffle_files(spark, sf001):
     assert_steps_free_their_shuffles(spark, sf001, similar_groups)
+
+
+def test_groups_keep_no_whole_sets(spark, sf001):
+    docs = f"{sf001}/documents.parquet"
+    shared = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(shared.rglob("*"))
+    similar_groups(spark.read.parquet(docs))
+    left = sum(p.stat().st_size for p in set(shared.rglob("*.parquet")) - before if p.is_file())
+    assert left < Path(docs).stat().st_size / 2
