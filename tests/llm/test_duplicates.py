@@ -7,6 +7,7 @@ from itertools import combinations
 from pathlib import Path
 
 from martwright.llm.ngram_join import document_groups, similar_groups
+from martwright.llm.passages import shared_passages
 from martwright.llm.repeats import document_repeats, remove_repeats
 from martwright.session import shared_dir
 
@@ -126,6 +127,10 @@ def test_groups_leave_no_shuffle_files(spark, sf001):
     assert_steps_free_their_shuffles(spark, sf001, similar_groups)
 
 
+def test_passages_leave_no_shuffle_files(spark, sf001):
+    assert_steps_free_their_shuffles(spark, sf001, shared_passages)
+
+
 def test_groups_keep_no_whole_sets(spark, sf001):
     docs = f"{sf001}/documents.parquet"
     shared = Path(shared_dir(spark).removeprefix("file:"))
