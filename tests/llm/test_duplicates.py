@@ -6,7 +6,7 @@ from collections import defaultdict
 from itertools import combinations
 from pathlib import Path
 
-from martwright.llm.ngram_join import document_groups, similar_groups
+from martwright.llm.ngram_join import DESCRIBED, _all_pairs, _describe, _sign, _unsettled, document_groups, similar_groups
 from martwright.llm.passages import shared_passages
 from martwright.llm.repeats import document_repeats, remove_repeats
 from martwright.session import shared_dir
@@ -103,6 +103,20 @@ def test_copies_that_only_resemble_their_original(spark):
     assert {(r.doc_id, r.component_id) for r in found} == {(d, 1 if d <= 2000 or d == 5000 else 3001) for d, _ in rows}
 
 
+def test_unlike_pages_of_one_template_make_no_pairs(spark):
+    # Made-up words for the test: 300 pages share 404 words and add 80 of their own, two of them nearly the same.
+    page = [f"w{i}" for i in range(404)]
+    rows = [(i, " ".join(page + [f"p{i}x{k}" for k in range(80)])) for i in range(300)]
+    rows.append((300, rows[0][1] + " end"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sizes = docs.mapInArrow(_describe, DESCRIBED).withColumnRenamed("n_shingles", "size")
+    marks = docs.mapInArrow(_sign, "signature long, node long")
+    left = _unsettled(marks, spark.createDataFrame([], "node long, component long"))
+    assert left.groupBy("signature").count().agg({"count": "max"}).first()[0] > 200
+    node = {r.doc_id: r.node for r in sizes.select("doc_id", "node").collect()}
+    assert [{r.a, r.b} for r in _all_pairs(left, sizes.select("node", "size", "parities")).collect()] == [{node[0], node[300]}]
+
+
 def test_repeats_of_all_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
     assert sorted(map(tuple, document_repeats(spark, sf001).collect())) == repeats_by_hand(docs)
